@@ -7,6 +7,7 @@ the driver.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -60,8 +61,14 @@ def fit_age_model(
     max_iter: int = REG_MAX_ITER,
     reg_param: float = REG_PARAM,
     elastic_net: float = ELASTIC_NET,
+    rows: int | None = None,
 ) -> AgeModel:
-    """Regress profile rating on age and age squared at date ``on`` (features standardized)."""
+    """Regress profile rating on age and age squared at date ``on`` (features standardized).
+
+    The normal-equation solver makes one distributed pass to aggregate the 3x3 summary
+    statistics and then solves the elastic net on the driver from them, so a fit costs one job
+    whatever the number of players. ``rows`` skips the count when the caller knows it.
+    """
     feats = age_features(profiles, on).join(profiles.select("Id", "rating"), "Id")
     data = VectorAssembler(inputCols=["age", "age_sq"], outputCol="features").transform(feats)
     lr = LinearRegression(
@@ -71,12 +78,27 @@ def fit_age_model(
         regParam=reg_param,
         elasticNetParam=elastic_net,
         standardization=True,
+        solver="normal",
     )
     model = lr.fit(data)
     coef = model.coefficients.toArray()
-    return AgeModel(
-        float(model.intercept), float(coef[0]), float(coef[1]), int(model.summary.numInstances)
-    )
+    n = rows if rows is not None else feats.count()
+    return AgeModel(float(model.intercept), float(coef[0]), float(coef[1]), int(n))
+
+
+def fit_age_models(
+    profiles: DataFrame, dates: list[str], parallelism: int = 8
+) -> dict[str, AgeModel]:
+    """One age model per date, fitted as concurrent Spark jobs over a cached training base."""
+    base = profiles.filter(F.col("birthDate").isNotNull()).select("Id", "birthDate", "rating")
+    base = base.persist()
+    try:
+        rows = base.count()
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(dates)))) as pool:
+            fits = pool.map(lambda d: (d, fit_age_model(base, d, rows=rows)), dates)
+            return dict(fits)
+    finally:
+        base.unpersist()
 
 
 def _nearest(rating: Column, centres: list[float]) -> Column:

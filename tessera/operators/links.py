@@ -103,13 +103,14 @@ def destination_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("node")).distinct()
 
 
-def rank_step(
+def rank_round(
     shares: DataFrame, dst_nodes: DataFrame, ranks: DataFrame, damping: float = DAMPING
 ) -> DataFrame:
-    """One damped round: every destination or ranked node gets
-    round5((1 - damping) + damping * sum of rank(src) * share over its inlinks).
+    """One damped round, keeping each node's previous rank: (node, rank, previous).
 
-    There is no division by the node count and the rank of sinks is not passed on.
+    Every destination or ranked node gets round5((1 - damping) + damping * S), where S sums
+    rank(src) * share over its inlinks. There is no division by the node count and the rank of
+    sinks is not passed on. ``previous`` is null for a node the input vector did not rank.
     ``shares`` comes from :func:`edge_shares`, ``dst_nodes`` from :func:`destination_nodes`.
     """
     r = ranks.select(F.col("node").alias("src"), F.col("rank"))
@@ -118,15 +119,23 @@ def rank_step(
         .groupBy(F.col("dst").alias("node"))
         .agg(F.sum(F.col("rank") * F.col("share")).alias("_s"))
     )
-    universe = dst_nodes.unionByName(ranks.select("node")).distinct()
+    universe = dst_nodes.join(ranks.select("node", F.col("rank").alias("previous")), "node", "full")
     return universe.join(received, "node", "left").select(
         "node",
         round5(F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias(
             "rank"
         ),
+        "previous",
     )
 
 
+def rank_step(
+    shares: DataFrame, dst_nodes: DataFrame, ranks: DataFrame, damping: float = DAMPING
+) -> DataFrame:
+    """The new vector (node, rank) of :func:`rank_round`."""
+    return rank_round(shares, dst_nodes, ranks, damping).select("node", "rank")
+
+
 def rank_convergence(old: DataFrame, new: DataFrame, tol: float = DEFAULT_TOL) -> DataFrame:
     """One row: nodes in ``new``, nodes whose change from ``old`` is below ``tol`` (a node
     missing from ``old`` counts as 1.0), and whether all settled."""

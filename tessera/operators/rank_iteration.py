@@ -3,14 +3,15 @@
 The parsed graph is written once as weighted (src, dst, share) rows and reused every round.
 Each round's vector is written to its own folder and read back, which cuts the lineage (a lost
 executor recomputes one round, not the whole history) and lets a stopped run resume from the
-newest saved round. Only one row per round, the convergence flag, reaches the driver.
+newest saved round. The convergence test rides along with the write as observed metrics, so a
+round is a single job and only two counts per round reach the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.links import (
@@ -19,7 +20,7 @@ from tessera.operators.links import (
     destination_nodes,
     edge_shares,
     initial_ranks,
-    rank_convergence,
+    rank_round,
     rank_step,
 )
 from tessera.sources.text import read_ranks, write_ranks
@@ -67,15 +68,23 @@ def pagerank(
     current, r, converged = ranks, start_round, False
     while r < max_iter:
         path = round_path(run_dir, r + 1)
-        write_ranks(rank_step(shares, dsts, current), path)
-        new = read_ranks(spark, path)
-        converged = bool(rank_convergence(current, new, tol).first()["converged"])
-        current, r = new, r + 1
+        converged = _write_round(rank_round(shares, dsts, current), path, tol)
+        current, r = read_ranks(spark, path), r + 1
         if converged or (stop_after is not None and r >= stop_after):
             break
     return RankRun(current, r, converged, round_path(run_dir, r))
 
 
+def _write_round(ranked: DataFrame, path: str, tol: float) -> bool:
+    """Write one round's vector and report whether every node moved by less than ``tol``
+    (a node without a previous rank counts as 1.0)."""
+    change = F.abs(F.coalesce("previous", F.lit(1.0)) - F.col("rank"))
+    obs = Observation("rank-round")
+    observed = ranked.observe(obs, F.count_if(change >= F.lit(tol)).alias("unsettled"))
+    write_ranks(observed.select("node", "rank"), path)
+    return int(obs.get["unsettled"]) == 0
+
+
 def fixed_rounds(
     spark: SparkSession, edges: DataFrame, run_dir: str, rounds: int
 ) -> DataFrame:

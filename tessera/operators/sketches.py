@@ -20,6 +20,7 @@ COUNTRY_PATTERN = r"\A[A-Z]{2}\z"
 KEY_PATTERN = r"\A[0-9]{16}\z"
 
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
+_DRAWING_SCHEMA = "struct<drawing: array<array<array<bigint>>>>"
 _STROKES_TYPES = ("ARRAY<ARRAY<ARRAY<BIGINT>>>", "ARRAY<ARRAY<ARRAY<VOID>>>")
 
 
@@ -48,22 +49,28 @@ def parse_drawings(lines: DataFrame) -> DataFrame:
     equal to 0 or 1, (4) ``key_id`` is sixteen digits, and (5) ``drawing`` is a non-empty list of
     strokes, each two integer lists of equal length.
     """
-    # Wrapping in [...] makes trailing text after the first object a parse error.
+    # Wrapping in [...] makes trailing text after the first object a parse error. The parsed
+    # value is its own column, so each line is parsed once and its fields read from it.
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    rec = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = (
-        variant_type(wrapped).startswith("ARRAY<OBJECT")
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    step1 = lines.select("line", wrapped.alias("_w"))
+    step2 = step1.select(
+        "line",
+        (
+            variant_type(F.col("_w")).startswith("ARRAY<OBJECT")
+            & F.try_variant_get("_w", "$[1]", "variant").isNull()
+        ).alias("_single"),
+        F.try_variant_get("_w", "$[0]", "variant").alias("_rec"),
     )
+    rec = F.col("_rec")
     word_v, country_v = variant_field(rec, "word"), variant_field(rec, "countrycode")
     recog_v, key_v, draw_v = (
         variant_field(rec, "recognized"),
         variant_field(rec, "key_id"),
         variant_field(rec, "drawing"),
     )
-    parsed = lines.select(
+    parsed = step2.select(
         "line",
-        single.alias("_single"),
+        "_single",
         variant_string(word_v).alias("word"),
         variant_string(country_v).alias("countrycode"),
         variant_type(recog_v).alias("_recog_type"),
@@ -71,7 +78,9 @@ def parse_drawings(lines: DataFrame) -> DataFrame:
         F.try_variant_get(recog_v, "$", "boolean").alias("_recog_bool"),
         variant_string(key_v).alias("key_id"),
         variant_type(draw_v).alias("_draw_type"),
-        F.try_variant_get(draw_v, "$", "array<array<array<bigint>>>").alias("drawing"),
+        # The variant type check above proves the strokes are integer lists; Jackson's reader
+        # turns them into arrays faster than a variant cast.
+        F.from_json("line", _DRAWING_SCHEMA)["drawing"].alias("drawing"),
         F.try_variant_get(rec, "$.timestamp", "string").alias("timestamp"),
     )
     rt = F.col("_recog_type")

@@ -17,6 +17,7 @@ from tessera.operators.football import events as ev
 from tessera.operators.football import metrics as mt
 from tessera.operators.football import models as md
 from tessera.plans.common import load
+from tessera.streaming import daily_merge as dm
 from tessera.session import new_run_dir
 from tessera.sources.schemas import FACT_COLUMNS, PLAYER_MATCH
 
@@ -91,6 +92,16 @@ def player_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_facts(spark, build_player_match_stats(spark, sf_dir))
 
 
+def incremental_player_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge every arrival day into a new stored fact table (running the last day twice, which
+    changes nothing) and read the table back."""
+    matches, events = load(spark, sf_dir, "matches"), load(spark, sf_dir, "match_events")
+    store = new_run_dir(spark, "daily-facts")
+    days = dm.arrival_days(matches, events)
+    dm.merge_days(spark, store, matches, events, days + days[-1:])
+    return dm.read_merged_facts(spark, store)
+
+
 def career_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.career_totals(facts(spark, sf_dir))
 

@@ -59,12 +59,11 @@ def ratings_at_request_dates(spark: SparkSession, sf_dir: str, r: DataFrame) ->
     wanted = members.select("Id", "date").distinct()
     dates = [row["date"] for row in wanted.select("date").distinct().collect()]
     prof = fb.profiles(spark, sf_dir)
-    coefs = []
-    for d in dates:
-        if not _is_calendar_date(d):
-            continue
-        m = md.fit_age_model(prof, d)
-        coefs.append((d, m.intercept, m.coef_age, m.coef_age_sq))
+    fitted = md.fit_age_models(
+        prof, sorted(d for d in dates if _is_calendar_date(d)),
+        spark.sparkContext.defaultParallelism,
+    )
+    coefs = [(d, m.intercept, m.coef_age, m.coef_age_sq) for d, m in fitted.items()]
     coef_df = spark.createDataFrame(
         coefs, "date string, intercept double, coef_age double, coef_age_sq double"
     )

@@ -1,0 +1,97 @@
+"""An append-only log of per-batch partial tables with a manifest of completed writes.
+
+Each micro-batch (or daily run) writes its partial tables to fresh folders and then appends one
+manifest row per table. A replayed batch writes new folders and new manifest rows with the same
+batch key; readers take exactly one completed write per (table, key), so a replay never counts
+twice and nothing is ever deleted or overwritten. Only folder names reach the driver.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+MANIFEST_SCHEMA = "table string, key string, path string"
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._entries: list[tuple[str, str, str]] | None = None
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def write(self, table: str, key: str, df: DataFrame, partition_by: str | None = None) -> str:
+        """Write one partial table for batch ``key`` to a fresh folder; returns the folder."""
+        if partition_by:
+            # Partitioned partials live under version=<key>-<id> so that several of them can be
+            # read together from the table folder with partition discovery.
+            path = f"{self.root}/{table}/version={key}-{uuid.uuid4().hex[:12]}"
+            df.write.partitionBy(partition_by).parquet(path)
+            return path
+        path = f"{self.root}/{table}/{key}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return path
+
+    def commit(self, entries: list[tuple[str, str, str]]) -> None:
+        """Record completed writes (table, key, path); only recorded writes are ever read."""
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.manifest_path)
+        if self._entries is not None:
+            self._entries.extend(entries)
+
+    def keys(self, table: str) -> list[str]:
+        return sorted(self._chosen(table))
+
+    def _manifest(self) -> list[tuple[str, str, str]]:
+        """The manifest, read once per log object; this object's own commits are added to it."""
+        if self._entries is None:
+            try:
+                m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+                self._entries = [(r["table"], r["key"], r["path"]) for r in m.collect()]
+            except Exception:
+                self._entries = []
+        return self._entries
+
+    def _chosen(self, table: str) -> dict[str, str]:
+        """One completed write per key: the least folder name among its commits."""
+        chosen: dict[str, str] = {}
+        for t, k, p in self._manifest():
+            if t == table and (k not in chosen or p < chosen[k]):
+                chosen[k] = p
+        return chosen
+
+    def read_partitioned(self, table: str, schema: StructType) -> DataFrame:
+        """Like :meth:`read` for partials written with ``partition_by``; ``schema`` includes the
+        partition column."""
+        chosen = self._chosen(table)
+        full = StructType(schema.fields + [StructField("version", StringType())])
+        if not chosen:
+            return self.spark.createDataFrame([], schema).withColumn("_key", F.lit(None).cast("string"))
+        df = (
+            self.spark.read.schema(full)
+            .option("basePath", f"{self.root}/{table}")
+            .parquet(*[chosen[k] for k in sorted(chosen)])
+        )
+        key = F.regexp_extract(F.col("version"), r"^(.*)-[0-9a-f]{12}$", 1)
+        return df.withColumn("_key", key).drop("version")
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """All completed partials of ``table``, one write per key, with the key as ``_key``."""
+        chosen = self._chosen(table)
+        if not chosen:
+            return self.spark.createDataFrame([], schema).withColumn("_key", F.lit(None).cast("string"))
+        paths = [chosen[k] for k in sorted(chosen)]
+        df = self.spark.read.schema(schema).parquet(*paths)
+        # Folder names are <key>-<12 hex digits>; the key is read back from the file path.
+        key = F.regexp_extract(
+            F.col("_metadata.file_path"), "/" + table + r"/([^/]+)-[0-9a-f]{12}/", 1
+        )
+        return df.withColumn("_key", key)
