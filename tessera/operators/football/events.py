@@ -17,6 +17,13 @@ PASS, DUEL, FREE_KICK, SHOT, FOUL, OWN_GOAL = 8, 1, 3, 10, 2, 102
 ACCURATE, NOT_ACCURATE, KEY_PASS, GOAL = 1801, 1802, 302, 101
 DUEL_LOST, DUEL_NEUTRAL, DUEL_WON = 701, 702, 703
 COUNTED_EVENTS = (PASS, DUEL, FREE_KICK, SHOT, FOUL, OWN_GOAL)
+# Counters aggregated per (matchId, playerId), in the order of counter_expressions().
+COUNTER_NAMES = [
+    "normal_pass", "accurate_normal_pass", "key_pass", "accurate_key_pass", "duels_lost",
+    "duels_neutral", "duels_won", "no_of_effective_freekicks", "total_no_of_freekicks",
+    "freekick_goals", "shot_on_target_and_goal", "shot_on_target_and_not_goal", "total_shots",
+    "shot_goals", "no_of_fouls", "no_of_own_goals",
+]
 
 
 def unique_headers(matches: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def facts_from_counters(lineup_rows: DataFrame, counters: DataFrame) -> DataFram
     c = counters.withColumnRenamed("playerId", "player_Id")
     joined = lineup_rows.join(c, ["matchId", "player_Id"], "left")
     zero = F.lit(0).cast("bigint")
-    cols = {n: F.coalesce(F.col(n), zero) for n in counter_expressions()}
+    cols = {n: F.coalesce(F.col(n), zero) for n in COUNTER_NAMES}
     cols["no_of_goals"] = cols["freekick_goals"] + cols["shot_goals"]
     cols["no_of_penalties_scored"] = zero
     cols["minutes_played"] = F.lit(90).cast("bigint")

@@ -110,15 +110,21 @@ def season_ratings(facts: DataFrame) -> DataFrame:
     )
 
 
+# Profile columns with their starting values and types.
 PROFILE_DEFAULTS = {
-    "no_of_fouls": F.lit(0).cast("bigint"),
-    "no_of_goals": F.lit(0).cast("bigint"),
-    "no_of_own_goals": F.lit(0).cast("bigint"),
-    "pass_accuracy": F.lit(0.0),
-    "shots_on_target": F.lit(0).cast("bigint"),
-    "no_of_matches_played": F.lit(0).cast("bigint"),
-    "rating": F.lit(0.5),
+    "no_of_fouls": (0, "bigint"),
+    "no_of_goals": (0, "bigint"),
+    "no_of_own_goals": (0, "bigint"),
+    "pass_accuracy": (0.0, "double"),
+    "shots_on_target": (0, "bigint"),
+    "no_of_matches_played": (0, "bigint"),
+    "rating": (0.5, "double"),
 }
+
+
+def _default(name: str) -> Column:
+    value, kind = PROFILE_DEFAULTS[name]
+    return F.lit(value).cast(kind)
 PLAYER_COLUMNS = [f.name for f in PLAYERS.fields]
 PROFILE_COLUMNS = PLAYER_COLUMNS + list(PROFILE_DEFAULTS)
 
@@ -126,7 +132,7 @@ PROFILE_COLUMNS = PLAYER_COLUMNS + list(PROFILE_DEFAULTS)
 def initial_profiles(players: DataFrame) -> DataFrame:
     """Players with zero totals and the neutral rating 0.5."""
     return players.select(
-        *PLAYER_COLUMNS, *[v.alias(k) for k, v in PROFILE_DEFAULTS.items()]
+        *PLAYER_COLUMNS, *[_default(k).alias(k) for k in PROFILE_DEFAULTS]
     )
 
 
@@ -153,5 +159,5 @@ def refresh_profiles(players: DataFrame, facts: DataFrame) -> DataFrame:
     seen = F.col("_seen").isNotNull()
     return joined.select(
         *PLAYER_COLUMNS,
-        *[F.when(seen, F.col(k)).otherwise(v).alias(k) for k, v in PROFILE_DEFAULTS.items()],
+        *[F.when(seen, F.col(k)).otherwise(_default(k)).alias(k) for k in PROFILE_DEFAULTS],
     )

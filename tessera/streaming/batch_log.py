@@ -1,20 +1,20 @@
 """An append-only log of per-batch partial tables with a manifest of completed writes.
 
-Each micro-batch (or daily run) writes its partial tables to fresh folders and then appends one
-manifest row per table. A replayed batch writes new folders and new manifest rows with the same
+Each micro-batch (or daily run) writes its partial tables to fresh folders and then records them
+in one small manifest file. A replayed batch writes new folders and new manifest rows with the same
 batch key; readers take exactly one completed write per (table, key), so a replay never counts
 twice and nothing is ever deleted or overwritten. Only folder names reach the driver.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-MANIFEST_SCHEMA = "table string, key string, path string"
 
 
 class BatchLog:
@@ -40,10 +40,25 @@ class BatchLog:
         return path
 
     def commit(self, entries: list[tuple[str, str, str]]) -> None:
-        """Record completed writes (table, key, path); only recorded writes are ever read."""
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.manifest_path)
+        """Record completed writes (table, key, path); only recorded writes are ever read.
+
+        The entries go to one small file written through the Hadoop file system under a hidden
+        name and then renamed into the manifest folder, so a reader sees all of them or none,
+        and recording costs no Spark job.
+        """
+        body = "".join(f"{t}\t{k}\t{p}\n" for t, k, p in entries)
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}.tsv"
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(self.manifest_path)
+        fs = folder.getFileSystem(conf)
+        tmp = jvm.org.apache.hadoop.fs.Path(folder, "." + name)
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
+        fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder, name))
         if self._entries is not None:
             self._entries.extend(entries)
 
@@ -53,11 +68,26 @@ class BatchLog:
     def _manifest(self) -> list[tuple[str, str, str]]:
         """The manifest, read once per log object; this object's own commits are added to it."""
         if self._entries is None:
-            try:
-                m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-                self._entries = [(r["table"], r["key"], r["path"]) for r in m.collect()]
-            except Exception:
-                self._entries = []
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            folder = jvm.org.apache.hadoop.fs.Path(self.manifest_path)
+            fs = folder.getFileSystem(conf)
+            self._entries = []
+            if fs.exists(folder):
+                names = sorted(
+                    st.getPath().getName() for st in fs.listStatus(folder)
+                    if st.getPath().getName().endswith(".tsv")
+                    and not st.getPath().getName().startswith(".")
+                )
+                for n in names:
+                    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, n))
+                    try:
+                        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                    finally:
+                        stream.close()
+                    for line in text.splitlines():
+                        t, k, p = line.split("\t")
+                        self._entries.append((t, k, p))
         return self._entries
 
     def _chosen(self, table: str) -> dict[str, str]:

@@ -41,7 +41,7 @@ LINEUP_SCHEMA = StructType(
         StructField("duration", StringType()),
     ]
 )
-COUNT_COLUMNS = list(ev.counter_expressions())
+COUNT_COLUMNS = ev.COUNTER_NAMES
 COUNTS_SCHEMA = StructType(
     [StructField("matchId", LongType()), StructField("playerId", LongType())]
     + [StructField(c, LongType()) for c in COUNT_COLUMNS]
