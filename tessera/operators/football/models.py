@@ -1,23 +1,23 @@
 """Rating models: an elastic-net quadratic of rating on age, and k-means over ratings.
 
-Both fit with MLlib on the executors; only coefficients and at most ``k`` cluster centres reach
-the driver.
+The regression aggregates its summary statistics in one Spark pass (for any number of dates) and
+solves the two-coefficient problem from them; k-means fits with MLlib. Only sums and at most
+``k`` cluster centres reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Model settings of the age regression and the rating clusters.
-REG_MAX_ITER, REG_PARAM, ELASTIC_NET = 10, 0.3, 0.8
+REG_PARAM, ELASTIC_NET = 0.3, 0.8
 CLUSTERS, CLUSTER_SEED = 5, 1
 FEW_MATCHES = 5
 
@@ -41,7 +41,7 @@ def age_features(players: DataFrame, on: dt.date | str | Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class AgeModel:
-    intercept: float
+    intercept: float | None
     coef_age: float
     coef_age_sq: float
     rows: int
@@ -52,53 +52,128 @@ class AgeModel:
             + F.lit(self.coef_age) * F.col("age")
             + F.lit(self.coef_age_sq) * F.col("age_sq")
         )
-        return features.select("Id", pred.alias("predicted_rating"))
+        return features.select("Id", pred.cast("double").alias("predicted_rating"))
+
+
+# Ages are differences of month counts; both sides are measured from this day so the power sums
+# below stay small numbers.
+_ORIGIN = dt.date(2000, 1, 1)
+
+
+def _month_position(year, month, day) -> float:
+    return 12.0 * year + month + day / 31.0
+
+
+def _shift(on: dt.date, birth_month_end_day: int) -> float:
+    """Age in months, less the player's own term, for a birth day group: 0 for ordinary birth
+    days, else the day number of a month-end birth (28-31)."""
+    s = _month_position(on.year, on.month, on.day) - _month_position(
+        _ORIGIN.year, _ORIGIN.month, _ORIGIN.day
+    )
+    on_month_end = (on + dt.timedelta(days=1)).month != on.month
+    if on_month_end and birth_month_end_day > 0:
+        s += (birth_month_end_day - on.day) / 31.0  # both month ends: no day fraction
+    return s / 12.0
+
+
+def age_moments(profiles: DataFrame) -> list[dict]:
+    """One Spark aggregation over the profiles with a birth date: per birth-day group, the count
+    and the sums of B^k (k <= 4), y, y^2, B*y and B^2*y, where B is the birth's month position
+    (from the origin) in years and y the rating. At most five rows reach the driver."""
+    b = F.col("birthDate")
+    pos = (
+        F.lit(12.0) * F.year(b) + F.month(b) + F.dayofmonth(b) / F.lit(31.0)
+        - F.lit(_month_position(_ORIGIN.year, _ORIGIN.month, _ORIGIN.day))
+    ) / F.lit(12.0)
+    group = F.when(F.last_day(b) == b, F.dayofmonth(b)).otherwise(F.lit(0))
+    base = profiles.filter(b.isNotNull()).select(
+        group.alias("g"), pos.alias("B"), F.col("rating").cast("double").alias("y")
+    )
+    B, y = F.col("B"), F.col("y")
+    rows = base.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(B ** k).alias(f"S{k}") for k in (1, 2, 3, 4)],
+        F.sum(y).alias("Y"), F.sum(y * y).alias("YY"),
+        F.sum(B * y).alias("T1"), F.sum(B * B * y).alias("T2"),
+    ).collect()
+    return [r.asDict() for r in rows]
+
+
+def _moments_at(groups: list[dict], on: dt.date) -> dict[str, float]:
+    """Sums over players of u, u^2, u^3, u^4, y, y^2, u*y, u^2*y with u = age at ``on``."""
+    out = dict.fromkeys(["n", "U1", "U2", "U3", "U4", "Y", "YY", "UY", "UUY"], 0.0)
+    for g in groups:
+        s, n = _shift(on, int(g["g"])), float(g["n"])
+        S1, S2, S3, S4 = g["S1"], g["S2"], g["S3"], g["S4"]
+        out["n"] += n
+        out["U1"] += n * s - S1
+        out["U2"] += n * s * s - 2 * s * S1 + S2
+        out["U3"] += n * s ** 3 - 3 * s * s * S1 + 3 * s * S2 - S3
+        out["U4"] += n * s ** 4 - 4 * s ** 3 * S1 + 6 * s * s * S2 - 4 * s * S3 + S4
+        out["Y"] += g["Y"]
+        out["YY"] += g["YY"]
+        out["UY"] += s * g["Y"] - g["T1"]
+        out["UUY"] += s * s * g["Y"] - 2 * s * g["T1"] + g["T2"]
+    return out
+
+
+def _elastic_net(m: dict[str, float], reg: float, l1: float, tol: float = 1e-13) -> AgeModel:
+    """Minimize (1/2n) sum (y - b0 - a*age - b*age^2)^2 + reg * (l1 * |w| + (1 - l1) / 2 * w^2),
+    w the coefficients on features scaled to unit (sample) standard deviation, by coordinate
+    descent on the 2x2 statistics."""
+    n = m["n"]
+    if n == 0:
+        return AgeModel(None, 0.0, 0.0, 0)
+    mu = [m["U1"] / n, m["U2"] / n]
+    ybar = m["Y"] / n
+    cov = [
+        [m["U2"] / n - mu[0] * mu[0], m["U3"] / n - mu[0] * mu[1]],
+        [m["U3"] / n - mu[0] * mu[1], m["U4"] / n - mu[1] * mu[1]],
+    ]
+    cy = [m["UY"] / n - mu[0] * ybar, m["UUY"] / n - mu[1] * ybar]
+    sd = [math.sqrt(max(cov[j][j], 0.0) * n / (n - 1)) if n > 1 else 0.0 for j in (0, 1)]
+    live = [j for j in (0, 1) if sd[j] > 0]
+    w = [0.0, 0.0]
+    for _ in range(100000):
+        delta = 0.0
+        for j in live:
+            rho = cy[j] / sd[j] - sum(cov[j][k] / (sd[j] * sd[k]) * w[k] for k in live if k != j)
+            shrunk = math.copysign(max(abs(rho) - reg * l1, 0.0), rho)
+            new = shrunk / (cov[j][j] / (sd[j] * sd[j]) + reg * (1 - l1))
+            delta = max(delta, abs(new - w[j]))
+            w[j] = new
+        if delta < tol:
+            break
+    coef = [w[j] / sd[j] if sd[j] > 0 else 0.0 for j in (0, 1)]
+    return AgeModel(ybar - coef[0] * mu[0] - coef[1] * mu[1], coef[0], coef[1], int(n))
+
+
+def fit_age_models(
+    profiles: DataFrame, dates: list, reg_param: float = REG_PARAM, elastic_net: float = ELASTIC_NET
+) -> dict:
+    """The age model at each date, from a single aggregation over the profiles.
+
+    Age at a date is the date's month position less the birth's (with a fixed correction for
+    month-end births), so every date's sums of age powers follow exactly from per-group power
+    sums of the birth positions; only those sums (at most five rows) reach the driver, where each
+    date's two-coefficient elastic net is solved.
+    """
+    groups = age_moments(profiles)
+    out = {}
+    for d in dates:
+        day = d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+        out[d] = _elastic_net(_moments_at(groups, day), reg_param, elastic_net)
+    return out
 
 
 def fit_age_model(
     profiles: DataFrame,
     on: dt.date | str,
-    max_iter: int = REG_MAX_ITER,
     reg_param: float = REG_PARAM,
     elastic_net: float = ELASTIC_NET,
-    rows: int | None = None,
 ) -> AgeModel:
-    """Regress profile rating on age and age squared at date ``on`` (features standardized).
-
-    The normal-equation solver makes one distributed pass to aggregate the 3x3 summary
-    statistics and then solves the elastic net on the driver from them, so a fit costs one job
-    whatever the number of players. ``rows`` skips the count when the caller knows it.
-    """
-    feats = age_features(profiles, on).join(profiles.select("Id", "rating"), "Id")
-    data = VectorAssembler(inputCols=["age", "age_sq"], outputCol="features").transform(feats)
-    lr = LinearRegression(
-        featuresCol="features",
-        labelCol="rating",
-        maxIter=max_iter,
-        regParam=reg_param,
-        elasticNetParam=elastic_net,
-        standardization=True,
-        solver="normal",
-    )
-    model = lr.fit(data)
-    coef = model.coefficients.toArray()
-    n = rows if rows is not None else feats.count()
-    return AgeModel(float(model.intercept), float(coef[0]), float(coef[1]), int(n))
-
-
-def fit_age_models(
-    profiles: DataFrame, dates: list[str], parallelism: int = 8
-) -> dict[str, AgeModel]:
-    """One age model per date, fitted as concurrent Spark jobs over a cached training base."""
-    base = profiles.filter(F.col("birthDate").isNotNull()).select("Id", "birthDate", "rating")
-    base = base.persist()
-    try:
-        rows = base.count()
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(dates)))) as pool:
-            fits = pool.map(lambda d: (d, fit_age_model(base, d, rows=rows)), dates)
-            return dict(fits)
-    finally:
-        base.unpersist()
+    """Regress profile rating on age and age squared at date ``on`` (features standardized)."""
+    return fit_age_models(profiles, [on], reg_param, elastic_net)[on]
 
 
 def _nearest(rating: Column, centres: list[float]) -> Column:

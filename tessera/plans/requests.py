@@ -50,7 +50,7 @@ def _is_calendar_date(text: str | None) -> bool:
 def ratings_at_request_dates(spark: SparkSession, sf_dir: str, r: DataFrame) -> DataFrame:
     """(Id, date, effective_rating) for every squad member at its request's date.
 
-    The age model is fitted once per distinct request date (only the dates reach the driver);
+    The age models of all distinct request dates come from one aggregation over the profiles;
     the coefficients are then joined to the members by date, so no player is paired with a date
     it was not asked about.
     """
@@ -59,10 +59,7 @@ def ratings_at_request_dates(spark: SparkSession, sf_dir: str, r: DataFrame) ->
     wanted = members.select("Id", "date").distinct()
     dates = [row["date"] for row in wanted.select("date").distinct().collect()]
     prof = fb.profiles(spark, sf_dir)
-    fitted = md.fit_age_models(
-        prof, sorted(d for d in dates if _is_calendar_date(d)),
-        spark.sparkContext.defaultParallelism,
-    )
+    fitted = md.fit_age_models(prof, sorted(d for d in dates if _is_calendar_date(d)))
     coefs = [(d, m.intercept, m.coef_age, m.coef_age_sq) for d, m in fitted.items()]
     coef_df = spark.createDataFrame(
         coefs, "date string, intercept double, coef_age double, coef_age_sq double"

@@ -91,7 +91,7 @@ def test_exact_quadratic_is_recovered_without_penalty(spark):
          for i, b in enumerate(births)],
         "Id bigint, birthDate date, rating double",
     )
-    m = md.fit_age_model(prof, on, reg_param=0.0, elastic_net=0.0, max_iter=100)
+    m = md.fit_age_model(prof, on, reg_param=0.0, elastic_net=0.0)
     assert m.coef_age == pytest.approx(0.03, abs=1e-6)
     assert m.coef_age_sq == pytest.approx(-0.0005, abs=1e-7)
     assert rating is not None
@@ -107,3 +107,22 @@ def test_effective_rating_rule(spark, data_root):
     for i, p in prof.items():
         want = means[clusters[i]] if p["no_of_matches_played"] < 5 else pred.get(i)
         assert eff[i] == pytest.approx(want) if want is not None else eff[i] is None
+
+
+def test_age_model_uses_the_same_age_as_the_features(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(7)
+    births = [dt.date(1980, 1, 31), dt.date(1984, 2, 29), dt.date(1990, 6, 30), dt.date(1991, 4, 1)]
+    births += [dt.date(1975 + rnd.randrange(25), rnd.randrange(1, 13), rnd.randrange(1, 29)) for _ in range(60)]
+    prof = spark.createDataFrame(
+        [(i, b, rnd.random()) for i, b in enumerate(births)], "Id bigint, birthDate date, rating double"
+    )
+    for on in (dt.date(2019, 6, 1), dt.date(2019, 2, 28), dt.date(2020, 4, 30)):
+        feats = md.age_features(prof, on).join(prof.select("Id", "rating"), "Id").collect()
+        x = np.array([[1.0, r["age"], r["age_sq"]] for r in feats])
+        y = np.array([r["rating"] for r in feats])
+        want = np.linalg.lstsq(x, y, rcond=None)[0]
+        m = md.fit_age_model(prof, on, reg_param=0.0, elastic_net=0.0)
+        assert [m.intercept, m.coef_age, m.coef_age_sq] == pytest.approx(list(want), rel=1e-5, abs=1e-7)
