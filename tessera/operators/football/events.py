@@ -224,3 +224,13 @@ def duplicate_event_ids(match_events: DataFrame) -> DataFrame:
 def append_matches(player_match: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Append fact rows, keeping duplicates."""
     return player_match.unionByName(new_rows.select(*FACT_COLUMNS))
+
+
+def select_match(player_match: DataFrame, date, label: str, player_id: int | None = None) -> DataFrame:
+    """Fact rows of one match, identified by date and label, or of one player in it."""
+    out = player_match.filter(
+        (F.col("match_date") == F.lit(date).cast("date")) & (F.col("label") == F.lit(label))
+    )
+    if player_id is not None:
+        out = out.filter(F.col("player_Id") == F.lit(player_id))
+    return out

@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import shapes as sh
 from tessera.operators import sketches as sk
 from tessera.plans.common import load
+from tessera.session import new_run_dir
+from tessera.sources.text import (
+    mean_lines,
+    pair_count_lines,
+    write_country_counts,
+    write_lines,
+)
 
 WORD = "cat"
 FAR_START_K = 100.0
@@ -18,13 +25,20 @@ def drawing_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sketch_recognition_counts(spark: SparkSession, sf_dir: str, word: str = WORD) -> DataFrame:
-    return sk.recognition_counts(load(spark, sf_dir, "drawings"), word)
+    """The two counts; also written as two text lines."""
+    counts = sk.recognition_counts(load(spark, sf_dir, "drawings"), word)
+    path = new_run_dir(spark, "recognition-counts")
+    write_lines(pair_count_lines(counts), path)
+    return counts
 
 
 def sketch_far_start_by_country(
     spark: SparkSession, sf_dir: str, word: str = WORD, k: float = FAR_START_K
 ) -> DataFrame:
-    return sk.far_start_by_country(load(spark, sf_dir, "drawings"), word, k)
+    """Counts per country; also written as country,count lines sorted by country."""
+    counts = sk.far_start_by_country(load(spark, sf_dir, "drawings"), word, k)
+    write_country_counts(counts, new_run_dir(spark, "far-start"))
+    return counts
 
 
 def drawing_weekend_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +66,10 @@ def approx_distinct_keys_by_country(spark: SparkSession, sf_dir: str) -> DataFra
 
 
 def sketch_mean_strokes(spark: SparkSession, sf_dir: str, word: str = WORD) -> DataFrame:
-    return sh.mean_strokes(load(spark, sf_dir, "shape_stats"), word)
+    """Means per group; also written recognized first, each to five decimal places."""
+    means = sh.mean_strokes(load(spark, sf_dir, "shape_stats"), word)
+    write_lines(mean_lines(means), new_run_dir(spark, "mean-strokes"))
+    return means
 
 
 def shapes_stats_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,6 +79,9 @@ def shapes_stats_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sketch_short_unrecognized_by_country(
     spark: SparkSession, sf_dir: str, word: str = WORD, k: int = SHORT_STROKES_K
 ) -> DataFrame:
-    return sh.short_unrecognized_by_country(
+    """Counts per country; also written as sorted country,count lines, or 0 when empty."""
+    counts = sh.short_unrecognized_by_country(
         load(spark, sf_dir, "shapes"), load(spark, sf_dir, "shape_stats"), word, k
     )
+    write_country_counts(counts, new_run_dir(spark, "short-unrecognized"), empty_as_zero=True)
+    return counts

@@ -7,9 +7,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from tessera.sources.schemas import RANKS
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files (newline-delimited JSON sketches, tab-separated links) as one ``line``
+    column, one row per line."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = False
+) -> DataFrame:
+    """Header CSV: every column as text by default, inferred types with ``infer``, or a
+    declared ``schema`` (columns are then matched by name, as exports may reorder them)."""
+    reader = spark.read.option("header", "true")
+    if schema is None:
+        return reader.option("inferSchema", str(infer).lower()).csv(path)
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    raw = reader.option("inferSchema", "false").csv(path)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields.fields])
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a one-column string DataFrame as text lines."""
     lines.write.mode("errorifexists").text(path)
@@ -47,9 +68,8 @@ def country_count_lines(counts: DataFrame, count_col: str = "drawings") -> DataF
 def write_country_counts(counts: DataFrame, path: str, empty_as_zero: bool = False) -> None:
     """Write sorted ``country,count`` lines; with ``empty_as_zero`` an empty result is one ``0``."""
     lines = country_count_lines(counts)
-    if empty_as_zero:
-        zero = counts.sparkSession.range(1).select(F.lit("0").alias("value"))
-        lines = lines.unionByName(zero.join(lines.limit(1), how="left_anti"))
+    if empty_as_zero and counts.isEmpty():
+        lines = counts.sparkSession.range(1).select(F.lit("0").alias("value"))
     write_lines(lines, path)
 
 

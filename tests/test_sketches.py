@@ -138,3 +138,27 @@ def test_join_keeps_shapes_without_stats(tables):
     rows = sh.join_shapes(shapes, stats).collect()
     assert len(rows) == 6
     assert [r for r in rows if r["key_id"] == "0000000000000005"][0]["recognized"] is None
+
+
+def test_text_layouts(spark, lines, tables, scratch):
+    from tessera.sources.text import (
+        mean_lines, pair_count_lines, read_lines, write_country_counts, write_lines,
+    )
+    shapes, stats = tables
+    write_lines(pair_count_lines(sk.recognition_counts(lines, "cat")), f"{scratch}/a")
+    assert [r["line"] for r in read_lines(spark, f"{scratch}/a").collect()] == ["4", "1"]
+    write_country_counts(sh.short_unrecognized_by_country(shapes, stats, "cat", 1), f"{scratch}/b", empty_as_zero=True)
+    assert [r["line"] for r in read_lines(spark, f"{scratch}/b").collect()] == ["0"]
+    write_country_counts(sk.far_start_by_country(lines, "cat", 5.0), f"{scratch}/c")
+    assert sorted(r["line"] for r in read_lines(spark, f"{scratch}/c").collect()) == ["DE,1", "US,1"]
+    assert [r["value"] for r in mean_lines(sh.mean_strokes(stats, "cat")).collect()] == ["3.00000", "2.00000"]
+
+
+def test_csv_reader_keeps_text_and_casts_by_name(spark, scratch):
+    from tessera.sources.text import read_csv_table
+    with open(f"{scratch}/s.csv", "w") as f:
+        f.write("Total_Strokes,key_id,recognized\n3,0001,True\nNA,0002,junk\n")
+    as_text = read_csv_table(spark, f"{scratch}/s.csv").collect()
+    assert as_text[0]["key_id"] == "0001"
+    typed = read_csv_table(spark, f"{scratch}/s.csv", "key_id string, Total_Strokes bigint").collect()
+    assert [tuple(r) for r in typed] == [("0001", 3), ("0002", None)]
