@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +40,17 @@ def round_path(run_dir: str, r: int) -> str:
 
 
 def prepare_graph(spark: SparkSession, edges: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the weighted edges and the destination set once; return them read back."""
+    """Write the weighted edges and the destination set once and return them read back.
+
+    The weighted edges are hash-partitioned by source and kept (memory, then disk), so every
+    round joins them to the rank vector by shuffling only the node-sized vector, never the
+    edges; a lost executor recomputes its part from the written table.
+    """
     shares_path, dst_path = f"{run_dir}/graph-shares", f"{run_dir}/graph-destinations"
     edge_shares(edges).select("src", "dst", "share").write.parquet(shares_path)
     destination_nodes(edges).write.parquet(dst_path)
-    return spark.read.parquet(shares_path), spark.read.parquet(dst_path)
+    shares = spark.read.parquet(shares_path).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    return shares, spark.read.parquet(dst_path)
 
 
 def pagerank(
@@ -61,7 +68,16 @@ def pagerank(
     less than ``tol``, at least one round and at most ``max_iter`` counted from the first round
     overall. ``start_round`` is the number of the round ``ranks`` holds when resuming;
     ``stop_after`` ends this run early after that round, as an interrupted job would."""
+    owned = graph is None
     shares, dsts = graph if graph is not None else prepare_graph(spark, edges, run_dir)
+    try:
+        return _iterate(spark, edges, run_dir, shares, dsts, tol, max_iter, ranks, start_round, stop_after)
+    finally:
+        if owned:
+            shares.unpersist()
+
+
+def _iterate(spark, edges, run_dir, shares, dsts, tol, max_iter, ranks, start_round, stop_after) -> RankRun:
     if ranks is None:
         write_ranks(initial_ranks(edges), round_path(run_dir, 0))
         ranks = read_ranks(spark, round_path(run_dir, 0))
@@ -90,12 +106,15 @@ def fixed_rounds(
 ) -> DataFrame:
     """Exactly ``rounds`` damped rounds from the initial vector, each rounded before the next."""
     shares, dsts = prepare_graph(spark, edges, run_dir)
-    write_ranks(initial_ranks(edges), round_path(run_dir, 0))
-    current = read_ranks(spark, round_path(run_dir, 0))
-    for r in range(1, rounds + 1):
-        write_ranks(rank_step(shares, dsts, current), round_path(run_dir, r))
-        current = read_ranks(spark, round_path(run_dir, r))
-    return current
+    try:
+        write_ranks(initial_ranks(edges), round_path(run_dir, 0))
+        current = read_ranks(spark, round_path(run_dir, 0))
+        for r in range(1, rounds + 1):
+            write_ranks(rank_step(shares, dsts, current), round_path(run_dir, r))
+            current = read_ranks(spark, round_path(run_dir, r))
+        return current
+    finally:
+        shares.unpersist()
 
 
 def status_path(run_dir: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tessera.session import new_run_dir
 from tessera.sources.text import adjacency_lines, read_ranks, write_lines, write_ranks
 
 FIXED_ROUNDS = 3
+log = logging.getLogger(__name__)
 RESUME_AFTER = 3
 
 
@@ -70,8 +73,11 @@ def rank_convergence_check(spark: SparkSession, sf_dir: str, tol: float = lk.DEF
 
 
 def converged_run(spark: SparkSession, sf_dir: str) -> ri.RankRun:
+    """Iterate to convergence, report the rounds run, and write the final node,rank lines
+    ordered by node."""
     run_dir = new_run_dir(spark, "rank")
     run = ri.pagerank(spark, edges(spark, sf_dir), run_dir)
+    log.info("rank iteration in %s: %d rounds, converged=%s", run_dir, run.rounds, run.converged)
     write_ranks(run.ranks, f"{run_dir}/final", ordered=True)
     return run
 
