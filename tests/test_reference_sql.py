@@ -4,7 +4,16 @@ import os
 
 import pytest
 
-from tessera.plans import football, football_sql, links, links_sql, requests, sketches, sketches_sql
+from tessera.plans import (
+    football,
+    football_sql,
+    links,
+    links_sql,
+    requests,
+    requests_sql,
+    sketches,
+    sketches_sql,
+)
 from tests.compare import diff, duck, duck_rows, spark_rows
 
 PLANS = {
@@ -12,8 +21,9 @@ PLANS = {
     **{n: getattr(links, n) for n in links_sql.QUERIES},
     **{n: getattr(sketches, n) for n in sketches_sql.QUERIES},
     "match_facts_with_names": requests.match_facts_with_names,
+    **{n: getattr(requests, n) for n in requests_sql.QUERIES},
 }
-SQL = {**football_sql.QUERIES, **links_sql.QUERIES, **sketches_sql.QUERIES}
+SQL = {**football_sql.QUERIES, **links_sql.QUERIES, **sketches_sql.QUERIES, **requests_sql.QUERIES}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
