@@ -170,11 +170,17 @@ def match_results(matches: DataFrame) -> DataFrame:
     return out.withColumn("winner", winner)
 
 
-def league_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """Played, won, drawn, lost, goals for and against and points per team over all headers."""
-    entries = unique_headers(matches).select(F.map_values("teamsData").alias("e"))
+def league_table(matches: DataFrame, teams: DataFrame, by_season: bool = False) -> DataFrame:
+    """Played, won, drawn, lost, goals for and against and points per team over all headers,
+    or per (season, team) with ``by_season`` (a season runs from 1 July to 30 June)."""
+    d = match_date()
+    season = (F.year(d) - F.when(F.month(d) < 7, 1).otherwise(0)).cast("int")
+    entries = unique_headers(matches).select(
+        season.alias("season"), F.map_values("teamsData").alias("e")
+    )
     a, b = F.col("e")[0], F.col("e")[1]
     sides = entries.select(
+        "season",
         F.inline(
             F.array(
                 F.struct(a["teamId"].alias("teamId"), a["score"].alias("gf"), b["score"].alias("ga")),
@@ -182,7 +188,8 @@ def league_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
             )
         )
     )
-    table = sides.groupBy("teamId").agg(
+    keys = ["season", "teamId"] if by_season else ["teamId"]
+    table = sides.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("played"),
         F.count_if(F.col("gf") > F.col("ga")).alias("won"),
         F.count_if(F.col("gf") == F.col("ga")).alias("drawn"),
@@ -192,7 +199,7 @@ def league_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
     )
     names = teams.select(F.col("Id").alias("teamId"), "name")
     return table.join(names, "teamId", "left").select(
-        "teamId", "name", "played", "won", "drawn", "lost", "goals_for", "goals_against",
+        *keys, "name", "played", "won", "drawn", "lost", "goals_for", "goals_against",
         (F.col("won") * 3 + F.col("drawn")).alias("points"),
     )
 

@@ -6,7 +6,7 @@ its denominator is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import ratio
@@ -161,3 +161,40 @@ def refresh_profiles(players: DataFrame, facts: DataFrame) -> DataFrame:
         *PLAYER_COLUMNS,
         *[F.when(seen, F.col(k)).otherwise(_default(k)).alias(k) for k in PROFILE_DEFAULTS],
     )
+
+
+def rating_form(facts: DataFrame, matches: int = 5) -> DataFrame:
+    """Each fact row with the player's mean rating over their last ``matches`` matches up to and
+    including it (ordered by date, then label), and how many matches that mean covers.
+
+    The window is partitioned by player, so its size is one career, never a share of the feed.
+    """
+    w = (
+        Window.partitionBy("player_Id")
+        .orderBy("match_date", "label")
+        .rowsBetween(-(matches - 1), Window.currentRow)
+    )
+    return match_ratings(facts).select(
+        *KEY, "rating",
+        F.avg("rating").over(w).alias("form_rating"),
+        F.count(F.lit(1)).over(w).alias("form_matches"),
+    )
+
+
+def top_scorers(facts: DataFrame, players: DataFrame, top: int = 10) -> DataFrame:
+    """Per season, the ``top`` players by goals (ties by player id), numbered from 1.
+
+    The row-number filter is planned as a group limit applied before the shuffle, so each task
+    sends at most ``top`` rows per season.
+    """
+    goals = facts.groupBy("player_Id", season_of(F.col("match_date")).alias("season")).agg(
+        F.sum("no_of_goals").cast("bigint").alias("goals"), F.count(F.lit(1)).alias("matches")
+    )
+    w = Window.partitionBy("season").orderBy(F.col("goals").desc(), F.col("player_Id"))
+    ranked = goals.withColumn("position", F.row_number().over(w).cast("int")).filter(
+        F.col("position") <= top
+    )
+    names = players.select(F.col("Id").alias("player_Id"), F.col("name"))
+    return ranked.join(names, "player_Id", "left").select(
+        "season", "position", "player_Id", "name", "goals", "matches"
+    )

@@ -114,6 +114,10 @@ def league_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ev.league_table(load(spark, sf_dir, "matches"), load(spark, sf_dir, "teams"))
 
 
+def season_league_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ev.league_table(load(spark, sf_dir, "matches"), load(spark, sf_dir, "teams"), by_season=True)
+
+
 def orphan_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ev.orphan_events(load(spark, sf_dir, "matches"), load(spark, sf_dir, "match_events"))
 
@@ -168,6 +172,14 @@ def player_season_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.season_ratings(facts(spark, sf_dir))
 
 
+def player_rating_form(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mt.rating_form(facts(spark, sf_dir))
+
+
+def season_top_scorers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return mt.top_scorers(facts(spark, sf_dir), load(spark, sf_dir, "players"))
+
+
 def initial_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.initial_profiles(load(spark, sf_dir, "players"))
 

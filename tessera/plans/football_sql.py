@@ -369,7 +369,53 @@ SELECT f.match_date, f.label, f.player_Id, f.team_Id, p.name AS player_name, t.n
        f.no_of_goals, f.no_of_own_goals, f.yellow_card, f.red_card
 FROM facts f LEFT JOIN players p ON p.Id = f.player_Id LEFT JOIN teams t ON t.Id = f.team_Id"""
 
+SEASON_LEAGUE_TABLE = "WITH " + _HEADERS + """,
+e AS (
+  SELECT CAST(year(CAST(substr(dateutc, 1, 10) AS DATE))
+              - CASE WHEN month(CAST(substr(dateutc, 1, 10) AS DATE)) < 7 THEN 1 ELSE 0 END AS INTEGER) AS season,
+         map_values(teamsData) AS v
+  FROM headers
+),
+sides AS (
+  SELECT season, v[1].teamId AS teamId, v[1].score AS gf, v[2].score AS ga FROM e
+  UNION ALL
+  SELECT season, v[2].teamId, v[2].score, v[1].score FROM e
+),
+t AS (
+  SELECT season, teamId, count(*) AS played, count_if(gf > ga) AS won, count_if(gf = ga) AS drawn,
+         count_if(gf < ga) AS lost, coalesce(sum(gf), 0) AS goals_for,
+         coalesce(sum(ga), 0) AS goals_against
+  FROM sides GROUP BY season, teamId
+)
+SELECT t.season, t.teamId, teams.name, CAST(played AS BIGINT) AS played, CAST(won AS BIGINT) AS won,
+  CAST(drawn AS BIGINT) AS drawn, CAST(lost AS BIGINT) AS lost,
+  CAST(goals_for AS BIGINT) AS goals_for, CAST(goals_against AS BIGINT) AS goals_against,
+  CAST(3 * won + drawn AS BIGINT) AS points
+FROM t LEFT JOIN teams ON teams.Id = t.teamId
+"""
+
+PLAYER_RATING_FORM = "WITH " + _RATED + """
+SELECT match_date, label, player_Id, CAST(rating AS DOUBLE) AS rating,
+  CAST(avg(rating) OVER w AS DOUBLE) AS form_rating, CAST(count(*) OVER w AS BIGINT) AS form_matches
+FROM rated
+WINDOW w AS (PARTITION BY player_Id ORDER BY match_date, label ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+SEASON_TOP_SCORERS = "WITH " + _FACTS + """,
+g AS (
+  SELECT player_Id,
+    CAST(year(match_date) - CASE WHEN month(match_date) < 7 THEN 1 ELSE 0 END AS INTEGER) AS season,
+    sum(no_of_goals) AS goals, count(*) AS matches
+  FROM facts GROUP BY ALL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY season ORDER BY goals DESC, player_Id) AS position FROM g)
+SELECT season, CAST(position AS INTEGER) AS position, r.player_Id, p.name, CAST(goals AS BIGINT) AS goals,
+       CAST(matches AS BIGINT) AS matches
+FROM r LEFT JOIN players p ON p.Id = r.player_Id WHERE position <= 10"""
+
 QUERIES = {
+    "season_league_table": SEASON_LEAGUE_TABLE,
+    "player_rating_form": PLAYER_RATING_FORM,
+    "season_top_scorers": SEASON_TOP_SCORERS,
     "match_lineups": MATCH_LINEUPS,
     "starter_events": STARTER_EVENTS,
     "pass_counts": PASS_COUNTS,
