@@ -10,6 +10,7 @@ round is a single job and only two counts per round reach the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,6 @@ from tessera.operators.links import (
     edge_shares,
     initial_ranks,
     rank_round,
-    rank_step,
 )
 from tessera.sources.text import read_ranks, write_ranks
 
@@ -39,18 +39,50 @@ def round_path(run_dir: str, r: int) -> str:
     return f"{run_dir}/round-{r:04d}"
 
 
-def prepare_graph(spark: SparkSession, edges: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
+HOT_FANOUT = 16
+
+
+class Graph(NamedTuple):
+    shares: DataFrame  # (src, dst, share, salt), partitioned by (src, salt) and kept
+    dsts: DataFrame  # distinct destinations
+    hot: DataFrame  # (node, slots) for salted sources
+
+
+def prepare_graph(
+    spark: SparkSession, edges: DataFrame, run_dir: str, hot_degree: int | None = None,
+    fanout: int = HOT_FANOUT,
+) -> Graph:
     """Write the weighted edges and the destination set once and return them read back.
 
-    The weighted edges are hash-partitioned by source and kept (memory, then disk), so every
-    round joins them to the rank vector by shuffling only the node-sized vector, never the
-    edges; a lost executor recomputes its part from the written table.
+    The weighted edges are hash-partitioned by (source, salt) and kept (memory, then disk), so
+    every round joins them to the rank vector by shuffling only the node-sized vector, never the
+    edges. Sources with more than ``hot_degree`` distinct destinations are salted by destination
+    over ``fanout`` slots, so a hub's edges spread over many tasks; each round replicates only
+    those sources' rank rows. By default a source is hot when it holds more than a
+    1/(4 x shuffle partitions) share of all edges. A lost executor recomputes its part from the
+    written table.
     """
     shares_path, dst_path = f"{run_dir}/graph-shares", f"{run_dir}/graph-destinations"
-    edge_shares(edges).select("src", "dst", "share").write.parquet(shares_path)
+    hot_path = f"{run_dir}/graph-hot-sources"
+    shares = edge_shares(edges)
+    if hot_degree is None:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot_degree = max(1, shares.count() // (4 * parts))
+    degree = shares.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    salt = F.when(F.col("_deg") > hot_degree, F.pmod(F.xxhash64("dst"), F.lit(fanout))).otherwise(0)
+    shares.join(degree, "src").select(
+        "src", "dst", "share", salt.cast("int").alias("salt")
+    ).write.parquet(shares_path)
+    degree.filter(F.col("_deg") > hot_degree).select(
+        F.col("src").alias("node"), F.lit(fanout).alias("slots")
+    ).write.parquet(hot_path)
     destination_nodes(edges).write.parquet(dst_path)
-    shares = spark.read.parquet(shares_path).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    return shares, spark.read.parquet(dst_path)
+    weighted = (
+        spark.read.parquet(shares_path)
+        .repartition("src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return Graph(weighted, spark.read.parquet(dst_path), spark.read.parquet(hot_path))
 
 
 def pagerank(
@@ -62,29 +94,29 @@ def pagerank(
     ranks: DataFrame | None = None,
     start_round: int = 0,
     stop_after: int | None = None,
-    graph: tuple[DataFrame, DataFrame] | None = None,
+    graph: Graph | None = None,
 ) -> RankRun:
     """Run damped rounds from ``ranks`` (default: 1.0 per source) until every node changes by
     less than ``tol``, at least one round and at most ``max_iter`` counted from the first round
     overall. ``start_round`` is the number of the round ``ranks`` holds when resuming;
     ``stop_after`` ends this run early after that round, as an interrupted job would."""
     owned = graph is None
-    shares, dsts = graph if graph is not None else prepare_graph(spark, edges, run_dir)
+    g = graph if graph is not None else prepare_graph(spark, edges, run_dir)
     try:
-        return _iterate(spark, edges, run_dir, shares, dsts, tol, max_iter, ranks, start_round, stop_after)
+        return _iterate(spark, edges, run_dir, g, tol, max_iter, ranks, start_round, stop_after)
     finally:
         if owned:
-            shares.unpersist()
+            g.shares.unpersist()
 
 
-def _iterate(spark, edges, run_dir, shares, dsts, tol, max_iter, ranks, start_round, stop_after) -> RankRun:
+def _iterate(spark, edges, run_dir, g: Graph, tol, max_iter, ranks, start_round, stop_after) -> RankRun:
     if ranks is None:
         write_ranks(initial_ranks(edges), round_path(run_dir, 0))
         ranks = read_ranks(spark, round_path(run_dir, 0))
     current, r, converged = ranks, start_round, False
     while r < max_iter:
         path = round_path(run_dir, r + 1)
-        converged = _write_round(rank_round(shares, dsts, current), path, tol)
+        converged = _write_round(rank_round(g.shares, g.dsts, current, hot=g.hot), path, tol)
         current, r = read_ranks(spark, path), r + 1
         if converged or (stop_after is not None and r >= stop_after):
             break
@@ -105,16 +137,16 @@ def fixed_rounds(
     spark: SparkSession, edges: DataFrame, run_dir: str, rounds: int
 ) -> DataFrame:
     """Exactly ``rounds`` damped rounds from the initial vector, each rounded before the next."""
-    shares, dsts = prepare_graph(spark, edges, run_dir)
+    g = prepare_graph(spark, edges, run_dir)
     try:
         write_ranks(initial_ranks(edges), round_path(run_dir, 0))
         current = read_ranks(spark, round_path(run_dir, 0))
         for r in range(1, rounds + 1):
-            write_ranks(rank_step(shares, dsts, current), round_path(run_dir, r))
+            write_ranks(rank_round(g.shares, g.dsts, current, hot=g.hot).select("node", "rank"), round_path(run_dir, r))
             current = read_ranks(spark, round_path(run_dir, r))
         return current
     finally:
-        shares.unpersist()
+        g.shares.unpersist()
 
 
 def status_path(run_dir: str) -> str:

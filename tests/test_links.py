@@ -128,3 +128,14 @@ def test_approx_node_count_within_two_percent(spark, data_root):
     row = plans.approx_node_count(spark, folder).first()
     assert row["edges"] == e.count()
     assert abs(row["nodes"] - exact_nodes) <= 0.02 * exact_nodes
+
+
+def test_salted_hubs_give_the_same_ranks(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    e = plans.edges(spark, folder)
+    plain = ri.pagerank(spark, e, new_run_dir(spark, "t-plain"), graph=None)
+    graph = ri.prepare_graph(spark, e, new_run_dir(spark, "t-salted"), hot_degree=3, fanout=4)
+    assert graph.hot.count() > 0
+    salted = ri.pagerank(spark, e, new_run_dir(spark, "t-salted-run"), graph=graph)
+    assert ranks_dict(plain.ranks) == ranks_dict(salted.ranks)
+    assert plain.rounds == salted.rounds
