@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tessera.operators.links import (
     DEFAULT_MAX_ITER,
     DEFAULT_TOL,
-    destination_nodes,
     edge_shares,
     initial_ranks,
     rank_round,
@@ -65,20 +64,20 @@ def prepare_graph(
     shares_path, dst_path = f"{run_dir}/graph-shares", f"{run_dir}/graph-destinations"
     hot_path = f"{run_dir}/graph-hot-sources"
     shares = edge_shares(edges)
+    degree = shares.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    shares.join(degree, "src").select("src", "dst", "share", "degree").write.parquet(shares_path)
+    written = spark.read.parquet(shares_path)
+    written.select(F.col("dst").alias("node")).distinct().write.parquet(dst_path)
     if hot_degree is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hot_degree = max(1, shares.count() // (4 * parts))
-    degree = shares.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    salt = F.when(F.col("_deg") > hot_degree, F.pmod(F.xxhash64("dst"), F.lit(fanout))).otherwise(0)
-    shares.join(degree, "src").select(
-        "src", "dst", "share", salt.cast("int").alias("salt")
-    ).write.parquet(shares_path)
-    degree.filter(F.col("_deg") > hot_degree).select(
-        F.col("src").alias("node"), F.lit(fanout).alias("slots")
-    ).write.parquet(hot_path)
-    destination_nodes(edges).write.parquet(dst_path)
+        hot_degree = max(1, written.count() // (4 * parts))
+    hot = F.col("degree") > hot_degree
+    written.filter(hot).select(F.col("src").alias("node"), F.lit(fanout).alias("slots")).distinct().write.parquet(
+        hot_path
+    )
+    salt = F.when(hot, F.pmod(F.xxhash64("dst"), F.lit(fanout))).otherwise(0).cast("int")
     weighted = (
-        spark.read.parquet(shares_path)
+        written.select("src", "dst", "share", salt.alias("salt"))
         .repartition("src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

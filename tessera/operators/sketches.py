@@ -110,14 +110,20 @@ def parse_drawings(lines: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Accept raw lines or records already parsed by :func:`parse_drawings`."""
+    return lines if "valid" in lines.columns else parse_drawings(lines)
+
+
 def drawing_validation(lines: DataFrame) -> DataFrame:
     """Each raw line with its validity under the five record rules."""
-    return parse_drawings(lines).select("line", "valid")
+    return _parsed(lines).select("line", "valid")
 
 
 def valid_drawings(lines: DataFrame) -> DataFrame:
-    """Only the valid records, typed: key_id, word, countrycode, recognized, timestamp, drawing."""
-    return parse_drawings(lines).filter("valid").drop("valid")
+    """Only the valid records, typed: line, key_id, word, countrycode, recognized, timestamp,
+    drawing. ``lines`` may be raw lines or the output of :func:`parse_drawings`."""
+    return _parsed(lines).filter("valid").drop("valid")
 
 
 def with_weekend(drawings: DataFrame) -> DataFrame:

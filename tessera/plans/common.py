@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
 
 def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return read_table(spark, sf_dir, name)
+
+
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the work folder and read it back, so a result that is both
+    written in a text layout and returned is computed only once."""
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

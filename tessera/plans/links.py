@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import links as lk
 from tessera.operators import rank_iteration as ri
-from tessera.plans.common import load
+from tessera.plans.common import load, materialize
 from tessera.session import new_run_dir
 from tessera.sources.text import adjacency_lines, read_ranks, write_lines, write_ranks
 
@@ -30,9 +30,10 @@ def link_adjacency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Adjacency lists; also writes the ``src<TAB>list`` lines and the initial rank vector."""
     e = edges(spark, sf_dir)
     run_dir = new_run_dir(spark, "adjacency")
-    adj = lk.adjacency(e)
+    adj = materialize(spark, lk.adjacency(e), "adjacency-table").orderBy("src")
     write_lines(adjacency_lines(adj), f"{run_dir}/adjacency")
-    write_ranks(lk.initial_ranks(e), f"{run_dir}/initial-ranks", ordered=True)
+    ranks = adj.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
+    write_ranks(ranks, f"{run_dir}/initial-ranks", ordered=True)
     return adj
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import shapes as sh
 from tessera.operators import sketches as sk
-from tessera.plans.common import load
+from tessera.plans.common import load, materialize
 from tessera.session import new_run_dir
 from tessera.sources.text import (
     mean_lines,
@@ -16,18 +17,31 @@ from tessera.sources.text import (
 )
 
 WORD = "cat"
+
+_STORED: dict[str, str] = {}
+
+
+def parsed_drawings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every raw line parsed and validated once, stored as a typed table and read back; the
+    sketch queries read this table instead of parsing the JSON text again."""
+    path = _STORED.get(sf_dir)
+    if path is None:
+        path = new_run_dir(spark, "parsed-drawings")
+        sk.parse_drawings(load(spark, sf_dir, "drawings")).write.parquet(path)
+        _STORED[sf_dir] = path
+    return spark.read.parquet(path)
 FAR_START_K = 100.0
 SHORT_STROKES_K = 3
 
 
 def drawing_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sk.drawing_validation(load(spark, sf_dir, "drawings"))
+    return sk.drawing_validation(parsed_drawings(spark, sf_dir))
 
 
 def sketch_recognition_counts(spark: SparkSession, sf_dir: str, word: str = WORD) -> DataFrame:
     """The two counts; also written as two text lines."""
-    counts = sk.recognition_counts(load(spark, sf_dir, "drawings"), word)
-    path = new_run_dir(spark, "recognition-counts")
+    counts = materialize(spark, sk.recognition_counts(parsed_drawings(spark, sf_dir), word), "recognition-counts")
+    path = new_run_dir(spark, "recognition-counts-lines")
     write_lines(pair_count_lines(counts), path)
     return counts
 
@@ -36,40 +50,42 @@ def sketch_far_start_by_country(
     spark: SparkSession, sf_dir: str, word: str = WORD, k: float = FAR_START_K
 ) -> DataFrame:
     """Counts per country; also written as country,count lines sorted by country."""
-    counts = sk.far_start_by_country(load(spark, sf_dir, "drawings"), word, k)
-    write_country_counts(counts, new_run_dir(spark, "far-start"))
+    counts = materialize(
+        spark, sk.far_start_by_country(parsed_drawings(spark, sf_dir), word, k), "far-start"
+    ).orderBy("countrycode")
+    write_country_counts(counts, new_run_dir(spark, "far-start-lines"))
     return counts
 
 
 def drawing_weekend_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sk.weekend_flags(load(spark, sf_dir, "drawings"))
+    return sk.weekend_flags(parsed_drawings(spark, sf_dir))
 
 
 def drawing_start_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sk.start_distances(load(spark, sf_dir, "drawings"))
+    return sk.start_distances(parsed_drawings(spark, sf_dir))
 
 
 def word_country_recognition_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sk.word_country_recognition(load(spark, sf_dir, "drawings"))
+    return sk.word_country_recognition(parsed_drawings(spark, sf_dir))
 
 
 def drawing_stroke_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sk.stroke_quantiles(load(spark, sf_dir, "drawings"))
+    return sk.stroke_quantiles(parsed_drawings(spark, sf_dir))
 
 
 def drawing_key_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sk.key_duplicates(load(spark, sf_dir, "drawings"))
+    return sk.key_duplicates(parsed_drawings(spark, sf_dir))
 
 
 def approx_distinct_keys_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sk.approx_distinct_keys(load(spark, sf_dir, "drawings"))
+    return sk.approx_distinct_keys(parsed_drawings(spark, sf_dir))
 
 
 def sketch_mean_strokes(spark: SparkSession, sf_dir: str, word: str = WORD) -> DataFrame:
     """Means per group; also written recognized first, each to five decimal places."""
-    means = sh.mean_strokes(load(spark, sf_dir, "shape_stats"), word)
-    write_lines(mean_lines(means), new_run_dir(spark, "mean-strokes"))
-    return means
+    means = materialize(spark, sh.mean_strokes(load(spark, sf_dir, "shape_stats"), word), "mean-strokes")
+    write_lines(mean_lines(means), new_run_dir(spark, "mean-strokes-lines"))
+    return means.orderBy(F.col("recognized").desc())
 
 
 def shapes_stats_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,8 +96,12 @@ def sketch_short_unrecognized_by_country(
     spark: SparkSession, sf_dir: str, word: str = WORD, k: int = SHORT_STROKES_K
 ) -> DataFrame:
     """Counts per country; also written as sorted country,count lines, or 0 when empty."""
-    counts = sh.short_unrecognized_by_country(
-        load(spark, sf_dir, "shapes"), load(spark, sf_dir, "shape_stats"), word, k
-    )
-    write_country_counts(counts, new_run_dir(spark, "short-unrecognized"), empty_as_zero=True)
+    counts = materialize(
+        spark,
+        sh.short_unrecognized_by_country(
+            load(spark, sf_dir, "shapes"), load(spark, sf_dir, "shape_stats"), word, k
+        ),
+        "short-unrecognized",
+    ).orderBy(F.col("countrycode").asc_nulls_first())
+    write_country_counts(counts, new_run_dir(spark, "short-unrecognized-lines"), empty_as_zero=True)
     return counts

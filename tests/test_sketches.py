@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import shapes as sh
 from tessera.operators import sketches as sk
@@ -162,3 +163,29 @@ def test_csv_reader_keeps_text_and_casts_by_name(spark, scratch):
     assert as_text[0]["key_id"] == "0001"
     typed = read_csv_table(spark, f"{scratch}/s.csv", "key_id string, Total_Strokes bigint").collect()
     assert [tuple(r) for r in typed] == [("0001", 3), ("0002", None)]
+
+
+def test_approximate_queries_against_exact_counts(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from tessera.plans import sketches as plans
+
+    folder = os.path.join(data_root, "sf0.01")
+    valid = sk.valid_drawings(plans.parsed_drawings(spark, folder)).select(
+        "word", "countrycode", "key_id", F.size("drawing").alias("n")
+    ).collect()
+    keys, strokes = defaultdict(set), defaultdict(list)
+    for r in valid:
+        keys[r["countrycode"]].add(r["key_id"])
+        strokes[r["word"]].append(r["n"])
+    est = {r["countrycode"]: r["distinct_keys"] for r in plans.approx_distinct_keys_by_country(spark, folder).collect()}
+    assert set(est) == set(keys)
+    assert all(abs(est[c] - len(k)) <= 0.05 * len(k) for c, k in keys.items())
+    for r in plans.drawing_stroke_quantiles(spark, folder).collect():
+        xs = strokes[r["word"]]
+        assert r["drawings"] == len(xs)
+        for q, f in ((r["median_strokes"], 0.5), (r["p90_strokes"], 0.9)):
+            assert q in xs
+            assert sum(x < q for x in xs) / len(xs) <= f + 0.01
+            assert sum(x <= q for x in xs) / len(xs) >= f - 0.01
