@@ -11,6 +11,7 @@ from tessera.operators.football import metrics as mt
 from tessera.sources.schemas import FACT_COLUMNS, MATCH_EVENTS, MATCHES, PLAYER_MATCH
 
 
+# Match headers and events below are made up for the test.
 def header(spark, wy, label, home, away, lineup_home, lineup_away, date="2018-03-10 15:00:00"):
     def team(tid, side, score, lu):
         return {

@@ -10,6 +10,7 @@ from tessera.plans import links as plans
 from tessera.session import new_run_dir
 from tessera.sources.text import adjacency_lines, read_ranks, write_ranks
 
+# Small made-up graphs.
 SAMPLE = ["1\t2", "1\t3", "1\t4", "2\t3", "2\t4", "3\t1", "4\t1", "4\t3"]
 # Parallel edge, self-loop, a sink (10) and a node without inlinks (3).
 AWKWARD = ["1\t2", "1\t2", "1\t10", "2\t2", "2\t10", "3\t1"]
