@@ -104,7 +104,42 @@ FROM routed r LEFT JOIN directory d ON d.name = r.name
   LEFT JOIN players p ON p.Id = d.Id LEFT JOIN totals t ON t.player_Id = d.Id
 WHERE r.kind = 'player'"""
 
+MATCH_REPORT_RESPONSES = "WITH " + _PARSED + ", " + _FACTS + """,
+named AS (
+  SELECT f.*, p.name AS player_name, t.name AS team_name
+  FROM facts f LEFT JOIN players p ON p.Id = f.player_Id LEFT JOIN teams t ON t.Id = f.team_Id
+),
+per_match AS (
+  SELECT match_date, label, any_value(duration) AS duration, any_value(venue) AS venue,
+    any_value(gameweek) AS gameweek,
+    coalesce(list_sort(list({'name': player_name, 'team': team_name, 'number_of_goals': no_of_goals})
+      FILTER (WHERE no_of_goals > 0), 'ASC', 'NULLS FIRST'), []) AS goals,
+    coalesce(list_sort(list({'name': player_name, 'team': team_name, 'number_of_goals': no_of_own_goals})
+      FILTER (WHERE no_of_own_goals > 0), 'ASC', 'NULLS FIRST'), []) AS own_goals,
+    coalesce(list_sort(list(player_name) FILTER (WHERE yellow_card > 0 AND player_name IS NOT NULL),
+      'ASC', 'NULLS FIRST'), []) AS yellow_cards,
+    coalesce(list_sort(list(player_name) FILTER (WHERE red_card > 0 AND player_name IS NOT NULL),
+      'ASC', 'NULLS FIRST'), []) AS red_cards
+  FROM named GROUP BY match_date, label
+),
+scored AS (
+  SELECT *,
+    trim(split_part(split_part(label, ',', 1), '-', 1)) AS home,
+    trim(substr(split_part(label, ',', 1), strpos(split_part(label, ',', 1), '-') + 1)) AS away,
+    TRY_CAST(trim(split_part(substr(label, strpos(label, ',') + 1), '-', 1)) AS BIGINT) AS hg,
+    TRY_CAST(trim(substr(substr(label, strpos(label, ',') + 1),
+                         strpos(substr(label, strpos(label, ',') + 1), '-') + 1)) AS BIGINT) AS ag
+  FROM per_match
+)
+SELECT r.request_id, CASE WHEN s.label IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+  CASE WHEN s.label IS NOT NULL THEN r.date END AS date, s.duration,
+  CASE WHEN s.hg > s.ag THEN s.home WHEN s.hg < s.ag THEN s.away END AS winner,
+  s.venue, s.gameweek, s.goals, s.own_goals, s.yellow_cards, s.red_cards
+FROM routed r LEFT JOIN scored s ON strftime(s.match_date, '%Y-%m-%d') = r.date AND s.label = r.label
+WHERE r.kind = 'match'"""
+
 QUERIES = {
+    "match_report_responses": MATCH_REPORT_RESPONSES,
     "parse_requests": PARSE_REQUESTS,
     "request_routing": REQUEST_ROUTING,
     "resolve_player_names": RESOLVE_PLAYER_NAMES,
