@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,15 +114,60 @@ class BatchLog:
         key = F.regexp_extract(F.col("version"), r"^(.*)-[0-9a-f]{12}$", 1)
         return df.withColumn("_key", key).drop("version")
 
+    def _compacted(self, table: str) -> tuple[str | None, set[str]]:
+        """The newest compaction of ``table`` and the batch keys it covers."""
+        entries = [(k, p) for t, k, p in self._manifest() if t == f"{table}@compact"]
+        if not entries:
+            return None, set()
+        newest = max(p for _, p in entries)
+        return newest, {k for k, p in entries if p == newest}
+
+    def _live(self, table: str) -> dict[str, str]:
+        _, covered = self._compacted(table)
+        return {k: p for k, p in self._chosen(table).items() if k not in covered}
+
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """All completed partials of ``table``, one write per key, with the key as ``_key``."""
-        chosen = self._chosen(table)
-        if not chosen:
+        """All completed partials of ``table``, one write per key, with the key as ``_key``:
+        the newest compaction plus the partials written after it."""
+        newest, _ = self._compacted(table)
+        live = self._live(table)
+        frames = []
+        if newest is not None:
+            full = StructType(schema.fields + [StructField("_key", StringType())])
+            frames.append(self.spark.read.schema(full).parquet(newest))
+        if live:
+            paths = [live[k] for k in sorted(live)]
+            df = self.spark.read.schema(schema).parquet(*paths)
+            # Folder names are <key>-<12 hex digits>; the key is read back from the file path.
+            key = F.regexp_extract(
+                F.col("_metadata.file_path"), "/" + table + r"/([^/]+)-[0-9a-f]{12}/", 1
+            )
+            frames.append(df.withColumn("_key", key))
+        if not frames:
             return self.spark.createDataFrame([], schema).withColumn("_key", F.lit(None).cast("string"))
-        paths = [chosen[k] for k in sorted(chosen)]
-        df = self.spark.read.schema(schema).parquet(*paths)
-        # Folder names are <key>-<12 hex digits>; the key is read back from the file path.
-        key = F.regexp_extract(
-            F.col("_metadata.file_path"), "/" + table + r"/([^/]+)-[0-9a-f]{12}/", 1
-        )
-        return df.withColumn("_key", key)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def compact(
+        self,
+        table: str,
+        schema: StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        min_partials: int = 16,
+    ) -> bool:
+        """Fold the newest compaction and the partials after it into one new compaction once
+        ``min_partials`` partials have accumulated. ``combine`` maps the rows read (with
+        ``_key``) to the rows kept (with ``_key``) and must give readers the same result. Older
+        folders stay in place; the manifest marks which keys the new compaction covers."""
+        _, covered = self._compacted(table)
+        live = self._live(table)
+        if len(live) < min_partials:
+            return False
+        folded = combine(self.read(table, schema))
+        key = f"c{time.time_ns():020d}"
+        path = f"{self.root}/{table}@compact/{key}-{uuid.uuid4().hex[:12]}"
+        folded.write.parquet(path)
+        self.commit([(f"{table}@compact", k, path) for k in sorted(covered | set(live))])
+        return True

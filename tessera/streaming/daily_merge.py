@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.operators.football import events as ev
 from tessera.sources.schemas import FACT_COLUMNS, PLAYER_MATCH
 from tessera.streaming.batch_log import BatchLog
-from tessera.streaming.feed import COUNTS_SCHEMA, LINEUP_SCHEMA, stream_facts
+from tessera.streaming.feed import COUNTS_SCHEMA, LINEUP_SCHEMA, compact_log, stream_facts
 
 
 def received_on(df: DataFrame, day: dt.date) -> DataFrame:
@@ -44,7 +44,7 @@ def arrival_days(matches: DataFrame, match_events: DataFrame) -> list[dt.date]:
 
 def merge_day(
     spark: SparkSession, store_dir: str, matches: DataFrame, match_events: DataFrame,
-    day: dt.date, log: BatchLog | None = None,
+    day: dt.date, log: BatchLog | None = None, compact_after: int = 16,
 ) -> bool:
     """Merge the rows received on ``day``; returns False when that day was merged before.
 
@@ -71,6 +71,7 @@ def merge_day(
     version = f"v{time.time_ns():020d}"
     path = log.write("facts", version, facts.hint("rebalance", "match_date"), partition_by="match_date")
     log.commit([("facts", version, path), ("days", key, path)])
+    compact_log(log, compact_after)
     return True
 
 
@@ -86,9 +87,11 @@ def read_merged_facts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def merge_days(
     spark: SparkSession, store_dir: str, matches: DataFrame, match_events: DataFrame,
-    days: list[dt.date] | None = None,
+    days: list[dt.date] | None = None, compact_after: int = 16,
 ) -> int:
     """Merge each day in turn (all arrival days by default); returns the number merged."""
     todo = days if days is not None else arrival_days(matches, match_events)
     log = BatchLog(spark, f"{store_dir}/log")
-    return sum(merge_day(spark, store_dir, matches, match_events, d, log) for d in todo)
+    return sum(
+        merge_day(spark, store_dir, matches, match_events, d, log, compact_after) for d in todo
+    )

@@ -77,24 +77,42 @@ def split_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, events
 
 
-def stream_facts(log: BatchLog) -> DataFrame:
-    """The maintained fact table: lineups of each header once, joined to summed partial counts."""
-    lineups = log.read("lineups", LINEUP_SCHEMA)
+def first_lineups(lineups: DataFrame) -> DataFrame:
+    """Lineup rows of each match from its first logged header only (with ``_key``)."""
     first = lineups.groupBy("matchId").agg(F.min("_key").alias("_key"))
-    lu = lineups.join(first, ["matchId", "_key"], "left_semi").drop("_key")
-    counts = (
-        log.read("counts", COUNTS_SCHEMA)
-        .groupBy("matchId", "playerId")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+    return lineups.join(first, ["matchId", "_key"], "left_semi")
+
+
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """Partial counts added up per (matchId, playerId), keyed by the newest batch folded in."""
+    return counts.groupBy("matchId", "playerId").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS], F.max("_key").alias("_key")
     )
+
+
+def newest_deltas(deltas: DataFrame) -> DataFrame:
+    """Each match's deltas from its newest version only (with ``_key``)."""
+    newest = deltas.groupBy("match_date", "label").agg(F.max("_key").alias("_key"))
+    return deltas.join(newest, ["match_date", "label", "_key"], "left_semi")
+
+
+def compact_log(log: BatchLog, min_partials: int = 16) -> None:
+    """Fold accumulated partials so reads stay bounded as batches or days add up."""
+    log.compact("lineups", LINEUP_SCHEMA, first_lineups, min_partials)
+    log.compact("counts", COUNTS_SCHEMA, summed_counts, min_partials)
+    log.compact("deltas", DELTAS_SCHEMA, newest_deltas, min_partials)
+
+
+def stream_facts(log: BatchLog) -> DataFrame:
+    """The maintained fact table: lineups of each header once, joined to summed partial counts."""
+    lu = first_lineups(log.read("lineups", LINEUP_SCHEMA)).drop("_key")
+    counts = summed_counts(log.read("counts", COUNTS_SCHEMA)).drop("_key")
     return ev.facts_from_counters(lu, counts)
 
 
 def stream_deltas(log: BatchLog) -> DataFrame:
     """Each match's newest version of its chemistry deltas."""
-    d = log.read("deltas", DELTAS_SCHEMA)
-    newest = d.groupBy("match_date", "label").agg(F.max("_key").alias("_key"))
-    return d.join(newest, ["match_date", "label", "_key"], "left_semi").drop("_key")
+    return newest_deltas(log.read("deltas", DELTAS_SCHEMA)).drop("_key")
 
 
 class FeedProcessor:
@@ -105,10 +123,12 @@ class FeedProcessor:
         log: BatchLog,
         players: DataFrame | None = None,
         prior: DataFrame | None = None,
+        compact_after: int = 16,
     ):
         self.log = log
         self.players = players
         self.prior = prior
+        self.compact_after = compact_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         key = f"b{batch_id:010d}"
@@ -122,6 +142,7 @@ class FeedProcessor:
             self.log.commit(entries)
             if self.players is not None:
                 self._rerate(key, headers, events)
+            compact_log(self.log, self.compact_after)
         finally:
             batch.unpersist()
 
@@ -151,10 +172,12 @@ def start_feed_stream(
     prior: DataFrame | None = None,
     trigger: str = TRIGGER,
     max_files_per_trigger: int | None = None,
+    compact_after: int = 16,
 ) -> StreamingQuery:
-    """Start the feed query; with ``players`` and ``prior`` it also maintains pair chemistry."""
+    """Start the feed query; with ``players`` and ``prior`` it also maintains pair chemistry.
+    Logged partials are folded together once ``compact_after`` of them accumulate."""
     log = BatchLog(spark, state_dir)
-    processor = FeedProcessor(log, players, prior)
+    processor = FeedProcessor(log, players, prior, compact_after)
     return (
         read_feed(spark, landing, max_files_per_trigger)
         .writeStream.foreachBatch(processor)
@@ -170,8 +193,7 @@ def read_stream_facts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_stream_chemistry(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest chemistry table written by the stream."""
-    log = BatchLog(spark, state_dir)
-    keys = log.keys("chemistry")
-    if not keys:
+    chosen = BatchLog(spark, state_dir)._chosen("chemistry")
+    if not chosen:
         return spark.createDataFrame([], PRIOR_CHEMISTRY)
-    return log.read("chemistry", PRIOR_CHEMISTRY).filter(F.col("_key") == keys[-1]).drop("_key")
+    return spark.read.schema(PRIOR_CHEMISTRY).parquet(chosen[max(chosen)])

@@ -40,7 +40,7 @@ def test_stream_equals_batch_across_restart_and_late_headers(spark, small, scrat
     for i, part in enumerate((first, second)):
         deliver(part, f"{landing}/d{i}", 3)
         q = feed.start_feed_stream(spark, f"{landing}/*", state, ckpt, players, prior,
-                                   trigger="1 second", max_files_per_trigger=2)
+                                   trigger="1 second", max_files_per_trigger=2, compact_after=2)
         try:
             q.processAllAvailable()
         finally:
@@ -93,3 +93,14 @@ def test_partial_days_hold_events_until_header(spark, small, scratch):
     extra, missing = diff(spark_rows(dm.read_merged_facts(spark, scratch)),
                           spark_rows(ev.player_match_stats(matches, events)))
     assert not extra and not missing
+
+
+def test_compaction_keeps_results(spark, small, scratch):
+    matches, events, _ = small
+    days = dm.arrival_days(matches, events)
+    dm.merge_days(spark, scratch, matches, events, days, compact_after=2)
+    log = feed.BatchLog(spark, f"{scratch}/log")
+    assert log._compacted("counts")[0] is not None
+    extra, missing = diff(spark_rows(dm.read_merged_facts(spark, scratch)),
+                          spark_rows(ev.player_match_stats(matches, events)))
+    assert not extra and not missing
