@@ -99,10 +99,12 @@ class BatchLog:
                 chosen[k] = p
         return chosen
 
-    def read_partitioned(self, table: str, schema: StructType) -> DataFrame:
+    def read_partitioned(
+        self, table: str, schema: StructType, since: str | None = None
+    ) -> DataFrame:
         """Like :meth:`read` for partials written with ``partition_by``; ``schema`` includes the
-        partition column."""
-        chosen = self._chosen(table)
+        partition column. With ``since``, only keys from ``since`` on are read."""
+        chosen = {k: p for k, p in self._chosen(table).items() if since is None or k >= since}
         full = StructType(schema.fields + [StructField("version", StringType())])
         if not chosen:
             return self.spark.createDataFrame([], schema).withColumn("_key", F.lit(None).cast("string"))

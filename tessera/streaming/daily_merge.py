@@ -72,19 +72,42 @@ def merge_day(
     path = log.write("facts", version, facts.hint("rebalance", "match_date"), partition_by="match_date")
     log.commit([("facts", version, path), ("days", key, path)])
     compact_log(log, compact_after)
+    _fold_versions(spark, log, compact_after)
     return True
 
 
-def read_merged_facts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored fact table: for each match_date, the rows of its newest version."""
-    log = BatchLog(spark, f"{store_dir}/log")
+def _latest_full(log: BatchLog) -> str | None:
+    full = log.keys("facts@full")
+    return full[-1] if full else None
+
+
+def _current_facts(spark: SparkSession, log: BatchLog) -> DataFrame:
     if not log.keys("facts"):
         return spark.createDataFrame([], PLAYER_MATCH)
-    rows = log.read_partitioned("facts", PLAYER_MATCH)
+    rows = log.read_partitioned("facts", PLAYER_MATCH, since=_latest_full(log))
     newest = rows.groupBy("match_date").agg(F.max("_key").alias("_key"))
     return rows.join(newest, ["match_date", "_key"], "left_semi").select(*FACT_COLUMNS)
 
 
+def _fold_versions(spark: SparkSession, log: BatchLog, every: int) -> None:
+    """Once ``every`` partial versions follow the latest full one, write the current table as a
+    new full version; readers then skip everything older."""
+    since = _latest_full(log)
+    pending = [k for k in log.keys("facts") if since is None or k > since]
+    if len(pending) < every:
+        return
+    version = f"v{time.time_ns():020d}"
+    facts = _current_facts(spark, log)
+    path = log.write("facts", version, facts.hint("rebalance", "match_date"), partition_by="match_date")
+    log.commit([("facts", version, path), ("facts@full", version, path)])
+
+
+def read_merged_facts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored fact table: for each match_date, the rows of its newest version since the
+    latest full version."""
+    return _current_facts(spark, BatchLog(spark, f"{store_dir}/log"))
+
+
 def merge_days(
     spark: SparkSession, store_dir: str, matches: DataFrame, match_events: DataFrame,
     days: list[dt.date] | None = None, compact_after: int = 16,

@@ -101,6 +101,7 @@ def test_compaction_keeps_results(spark, small, scratch):
     dm.merge_days(spark, scratch, matches, events, days, compact_after=2)
     log = feed.BatchLog(spark, f"{scratch}/log")
     assert log._compacted("counts")[0] is not None
+    assert log.keys("facts@full")
     extra, missing = diff(spark_rows(dm.read_merged_facts(spark, scratch)),
                           spark_rows(ev.player_match_stats(matches, events)))
     assert not extra and not missing
