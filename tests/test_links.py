@@ -140,3 +140,13 @@ def test_salted_hubs_give_the_same_ranks(spark, data_root):
     salted = ri.pagerank(spark, e, new_run_dir(spark, "t-salted-run"), graph=graph)
     assert ranks_dict(plain.ranks) == ranks_dict(salted.ranks)
     assert plain.rounds == salted.rounds
+
+
+def test_resume_after_convergence_returns_the_final_vector(spark):
+    e = edges_of(spark, SAMPLE)
+    first_dir = new_run_dir(spark, "t-stop")
+    stopped = ri.pagerank(spark, e, first_dir, tol=0.9, stop_after=3)
+    assert stopped.converged and stopped.rounds == 1
+    ri.save_status(spark, stopped, first_dir)
+    resumed = ri.resume(spark, e, first_dir, new_run_dir(spark, "t-resume"))
+    assert resumed.rounds == 1 and ranks_dict(resumed.ranks) == ranks_dict(stopped.ranks)

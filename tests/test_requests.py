@@ -128,3 +128,45 @@ def test_match_reports_lists_are_sorted_and_never_null(spark, data_root):
             for c in ("goals", "own_goals", "yellow_cards", "red_cards"):
                 assert r[c] is not None
             assert r["goals"] == sorted(r["goals"], key=lambda g: (g["name"] or "", g["team"] or "", g["number_of_goals"]))
+
+
+def test_strength_and_chances_against_python(spark, data_root):
+    """Team strength and chances recomputed in plain Python from the same inputs."""
+    import math
+
+    from tessera.plans import football
+
+    folder = os.path.join(data_root, "sf0.01")
+    routed = plans.routed(spark, folder)
+    preds = [r for r in routed.collect() if r["kind"] == "prediction"]
+    players = spark.read.parquet(os.path.join(folder, "players.parquet")).collect()
+    by_name = {}
+    for p in sorted(players, key=lambda p: p["Id"]):
+        by_name.setdefault(p["name"], p)
+    chem = {(r["player_1"], r["player_2"]): r["chemistry"] for r in football.chemistry(spark, folder).collect()}
+    eff = {(r["Id"], r["date"]): r["effective_rating"] for r in
+           plans.ratings_at_request_dates(spark, folder, routed).collect()}
+    got = {r["request_id"]: r for r in plans.win_prediction_responses(spark, folder).collect()}
+    for req in preds:
+        sides = []
+        for team in (req["team1"], req["team2"]):
+            members = [(k, v) for k, v in (team or {}).items() if k != "name"]
+            sides.append(members)
+        resolved = [[(k, by_name.get(v)) for k, v in m] for m in sides]
+        if any(p is None for m in resolved for _, p in m):
+            assert got[req["request_id"]]["status"] == "not_found"
+            continue
+        strengths, valid = [], []
+        for m in resolved:
+            roles = [p["role"] for _, p in m]
+            ok = roles.count("GK") == 1 and roles.count("DF") >= 3 and roles.count("MD") >= 2 and roles.count("FW") >= 1
+            total = 0.0
+            for k, p in m:
+                c = sum(chem.get((p["Id"], q["Id"]), 0.5) for k2, q in m if k2 != k)
+                total += c / 10 * (eff.get((p["Id"], req["date"])) or 0.0)
+            strengths.append(total / 11 if ok else 0.0)
+            valid.append(ok)
+        chance = math.trunc(round(50 + 50 * (strengths[0] - strengths[1]), 9))
+        out = got[req["request_id"]]
+        assert out["status"] == ("ok" if all(valid) else "invalid_squad")
+        assert abs(out["team1_winning_chance"] - chance) <= 0 and out["team2_winning_chance"] == 100 - chance
