@@ -126,7 +126,7 @@ def received_rank(shares: DataFrame, ranks: DataFrame, hot: DataFrame | None = N
 
 
 def rank_round(
-    shares: DataFrame, dst_nodes: DataFrame, ranks: DataFrame, damping: float = DAMPING,
+    shares: DataFrame, dst_nodes: DataFrame | None, ranks: DataFrame, damping: float = DAMPING,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """One damped round, keeping each node's previous rank: (node, rank, previous).
@@ -135,10 +135,12 @@ def rank_round(
     rank(src) * share over its inlinks. There is no division by the node count and the rank of
     sinks is not passed on. ``previous`` is null for a node the input vector did not rank.
     ``shares`` comes from :func:`edge_shares`, ``dst_nodes`` from :func:`destination_nodes`;
-    ``hot`` lists salted sources when ``shares`` carries a salt column.
+    ``hot`` lists salted sources when ``shares`` carries a salt column. ``dst_nodes`` may be
+    None when ``ranks`` already ranks every destination (any vector made by a round does).
     """
     received = received_rank(shares, ranks, hot)
-    universe = dst_nodes.join(ranks.select("node", F.col("rank").alias("previous")), "node", "full")
+    previous = ranks.select("node", F.col("rank").alias("previous"))
+    universe = previous if dst_nodes is None else dst_nodes.join(previous, "node", "full")
     return universe.join(received, "node", "left").select(
         "node",
         round5(F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias(

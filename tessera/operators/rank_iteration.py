@@ -115,7 +115,10 @@ def _iterate(spark, edges, run_dir, g: Graph, tol, max_iter, ranks, start_round,
     current, r, converged = ranks, start_round, False
     while r < max_iter:
         path = round_path(run_dir, r + 1)
-        converged = _write_round(rank_round(g.shares, g.dsts, current, hot=g.hot), path, tol)
+        # A vector made by a round ranks every destination already; only the first round from
+        # the seed vector needs the destination set.
+        dsts = g.dsts if r == 0 else None
+        converged = _write_round(rank_round(g.shares, dsts, current, hot=g.hot), path, tol)
         current, r = read_ranks(spark, path), r + 1
         if converged or (stop_after is not None and r >= stop_after):
             break
@@ -141,7 +144,11 @@ def fixed_rounds(
         write_ranks(initial_ranks(edges), round_path(run_dir, 0))
         current = read_ranks(spark, round_path(run_dir, 0))
         for r in range(1, rounds + 1):
-            write_ranks(rank_round(g.shares, g.dsts, current, hot=g.hot).select("node", "rank"), round_path(run_dir, r))
+            dsts = g.dsts if r == 1 else None
+            write_ranks(
+                rank_round(g.shares, dsts, current, hot=g.hot).select("node", "rank"),
+                round_path(run_dir, r),
+            )
             current = read_ranks(spark, round_path(run_dir, r))
         return current
     finally:
