@@ -186,7 +186,3 @@ def resume(
     if converged or rounds >= max_iter:
         return RankRun(saved, rounds, converged, round_path(saved_dir, rounds))
     return pagerank(spark, edges, run_dir, tol, max_iter, ranks=saved, start_round=rounds)
-
-
-def final_vector(run: RankRun) -> DataFrame:
-    return run.ranks.select("node", F.col("rank"))

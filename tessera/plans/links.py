@@ -11,7 +11,7 @@ from tessera.operators import links as lk
 from tessera.operators import rank_iteration as ri
 from tessera.plans.common import load, materialize
 from tessera.session import new_run_dir
-from tessera.sources.text import adjacency_lines, read_ranks, write_lines, write_ranks
+from tessera.sources.text import adjacency_lines, write_lines, write_ranks
 
 FIXED_ROUNDS = 3
 log = logging.getLogger(__name__)
@@ -104,7 +104,3 @@ def pagerank_resumed(spark: SparkSession, sf_dir: str, stop_after: int = RESUME_
     ri.save_status(spark, stopped, first_dir)
     resumed = ri.resume(spark, e, first_dir, new_run_dir(spark, "rank-resumed"))
     return resumed.ranks
-
-
-def saved_ranks(spark: SparkSession, path: str) -> DataFrame:
-    return read_ranks(spark, path).select("node", F.col("rank"))

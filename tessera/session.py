@@ -41,13 +41,6 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, reusing the session's folder when it has one."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(work_root(spark), "rdd-checkpoints"))
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the work root for one run of one job (not created here)."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

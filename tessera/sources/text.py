@@ -90,7 +90,7 @@ def mean_lines(means: DataFrame) -> DataFrame:
 
 def read_request_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per request file: request_id (the file name) and body (the whole text)."""
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("request_id"), F.col("value").alias("body")
     )
     return raw

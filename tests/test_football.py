@@ -191,3 +191,12 @@ def test_best_pairs_order_and_limit(spark):
     got = [(r["position"], r["player_1"], r["player_2"]) for r in
            ch.best_pairs_per_team(facts, chem).orderBy("position").collect()]
     assert got == [(1, 4, 5), (2, 3, 5), (3, 3, 4), (4, 2, 5), (5, 2, 4)]
+
+
+def test_select_match_and_append(spark, feed):
+    matches, events = feed
+    facts = ev.player_match_stats(matches, events)
+    one = ev.select_match(facts, "2018-03-10", "Home - Away, 10 - 2", 12).collect()
+    assert [r["player_Id"] for r in one] == [12]
+    assert ev.select_match(facts, "2018-03-11", "Home - Away, 10 - 2").count() == 0
+    assert ev.append_matches(facts, facts).count() == 2 * facts.count()

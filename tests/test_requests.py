@@ -170,3 +170,16 @@ def test_strength_and_chances_against_python(spark, data_root):
         out = got[req["request_id"]]
         assert out["status"] == ("ok" if all(valid) else "invalid_squad")
         assert abs(out["team1_winning_chance"] - chance) <= 0 and out["team2_winning_chance"] == 100 - chance
+
+
+def test_request_files_are_read_whole(spark, scratch):
+    from tessera.sources.text import read_request_files
+
+    for name, body in (("a.json", BODIES["pred"]), ("b.json", BODIES["player"])):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(body)
+    got = {r["request_id"]: r["body"] for r in read_request_files(spark, scratch).collect()}
+    assert got == {"a.json": BODIES["pred"], "b.json": BODIES["player"]}
+    kinds = {r["request_id"]: r["kind"] for r in
+             rq.route_requests(rq.parse_requests(read_request_files(spark, scratch))).collect()}
+    assert kinds == {"a.json": "prediction", "b.json": "player"}
