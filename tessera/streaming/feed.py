@@ -103,11 +103,15 @@ def compact_log(log: BatchLog, min_partials: int = 16) -> None:
     log.compact("deltas", DELTAS_SCHEMA, newest_deltas, min_partials)
 
 
-def stream_facts(log: BatchLog) -> DataFrame:
-    """The maintained fact table: lineups of each header once, joined to summed partial counts."""
-    lu = first_lineups(log.read("lineups", LINEUP_SCHEMA)).drop("_key")
-    counts = summed_counts(log.read("counts", COUNTS_SCHEMA)).drop("_key")
-    return ev.facts_from_counters(lu, counts)
+def stream_facts(log: BatchLog, match_ids: DataFrame | None = None) -> DataFrame:
+    """The maintained fact table: lineups of each header once, joined to summed partial counts.
+    With ``match_ids`` (a matchId column), only those matches are read and summed."""
+    lineups, counts = log.read("lineups", LINEUP_SCHEMA), log.read("counts", COUNTS_SCHEMA)
+    if match_ids is not None:
+        lineups = lineups.join(match_ids, "matchId", "left_semi")
+        counts = counts.join(match_ids, "matchId", "left_semi")
+    lu = first_lineups(lineups).drop("_key")
+    return ev.facts_from_counters(lu, summed_counts(counts).drop("_key"))
 
 
 def stream_deltas(log: BatchLog) -> DataFrame:
@@ -152,9 +156,12 @@ class FeedProcessor:
             .unionByName(events.select("matchId"))
             .distinct()
         )
+        # Deltas are versioned per (match_date, label), so every match sharing a touched match's
+        # date and label is re-rated with it; only those matches' partials are read and summed.
         lineups = self.log.read("lineups", LINEUP_SCHEMA)
         keys = lineups.join(touched, "matchId", "left_semi").select("match_date", "label").distinct()
-        facts = stream_facts(self.log).join(keys, ["match_date", "label"], "left_semi")
+        ids = lineups.join(keys, ["match_date", "label"], "left_semi").select("matchId").distinct()
+        facts = stream_facts(self.log, ids)
         snapshot = mt.initial_profiles(self.players)
         deltas = ch.chemistry_deltas(ch.rating_changes(facts, snapshot)).select(*DELTAS_SCHEMA.names)
         entries = [("deltas", key, self.log.write("deltas", key, deltas))]
