@@ -29,6 +29,9 @@ def work_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    if not root:
+        # A folder set with SparkContext.setCheckpointDir serves the same purpose.
+        root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
