@@ -138,7 +138,34 @@ SELECT r.request_id, CASE WHEN s.label IS NULL THEN 'not_found' ELSE 'ok' END AS
 FROM routed r LEFT JOIN scored s ON strftime(s.match_date, '%Y-%m-%d') = r.date AND s.label = r.label
 WHERE r.kind = 'match'"""
 
+ANSWER_REQUESTS = "WITH " + _PARSED + ", " + _FACTS + """,
+side_checks AS (
+  SELECT m.request_id, m.side,
+    count_if(d.Id IS NULL) AS unknown, count_if(d.role = 'GK') AS gk, count_if(d.role = 'DF') AS df,
+    count_if(d.role = 'MD') AS md, count_if(d.role = 'FW') AS fw
+  FROM members m LEFT JOIN directory d ON d.name = m.member WHERE m.entry <> 'name'
+  GROUP BY m.request_id, m.side
+),
+pred_status AS (
+  SELECT r.request_id,
+    CASE WHEN coalesce(max(c.unknown), 0) > 0 THEN 'not_found'
+         WHEN count(c.side) = 2 AND bool_and(c.gk = 1 AND c.df >= 3 AND c.md >= 2 AND c.fw >= 1) THEN 'ok'
+         ELSE 'invalid_squad' END AS status
+  FROM routed r LEFT JOIN side_checks c ON c.request_id = r.request_id
+  WHERE r.kind = 'prediction' GROUP BY r.request_id
+),
+match_keys AS (SELECT DISTINCT strftime(match_date, '%Y-%m-%d') AS d, label FROM facts)
+SELECT r.request_id, r.kind,
+  CASE r.kind
+    WHEN 'prediction' THEN p.status
+    WHEN 'player' THEN CASE WHEN r.name IN (SELECT name FROM directory) THEN 'ok' ELSE 'not_found' END
+    WHEN 'match' THEN CASE WHEN EXISTS (SELECT 1 FROM match_keys k WHERE k.d = r.date AND k.label = r.label)
+                           THEN 'ok' ELSE 'not_found' END
+    ELSE r.kind END AS status
+FROM routed r LEFT JOIN pred_status p ON p.request_id = r.request_id"""
+
 QUERIES = {
+    "answer_requests": ANSWER_REQUESTS,
     "match_report_responses": MATCH_REPORT_RESPONSES,
     "parse_requests": PARSE_REQUESTS,
     "request_routing": REQUEST_ROUTING,
