@@ -425,6 +425,8 @@ QUERIES = {
     "foul_counts": FOUL_COUNTS,
     "own_goal_counts": OWN_GOAL_COUNTS,
     "player_match_stats": PLAYER_MATCH_STATS,
+    # The daily merges end with exactly the batch fact table.
+    "incremental_player_match_stats": PLAYER_MATCH_STATS,
     "career_totals": CAREER_TOTALS,
     "match_results": MATCH_RESULTS,
     "league_table": LEAGUE_TABLE,

@@ -34,7 +34,11 @@ def folder(request, data_root):
     return path
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
+# Checked against the batch table in test_streaming, where it runs on the smallest tables.
+SLOW = {"incremental_player_match_stats"}
+
+
+@pytest.mark.parametrize("name", sorted(set(SQL) - SLOW))
 def test_query_matches_reference_sql(spark, folder, name):
     con = duck(folder)
     got = spark_rows(PLANS[name](spark, folder), 5)
