@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import free_name, read_documents, without
-from tessera.llm.windows import Sketch, Windows, without_later_occurrences
+from tessera.llm.windows import Windows, without_later_occurrences
 
 
 def _words(text: bytes) -> np.ndarray:
@@ -29,7 +29,7 @@ def _kept(text: bytes, spans: np.ndarray) -> tuple[int, bytes]:
     return len(words), b" ".join(chain.from_iterable(words[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
 
 
-def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", out: str = "cut", sketch: Sketch | None = None) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", out: str = "cut") -> DataFrame:
     """Find every word covered by a window of ``length`` consecutive words that also occurs in a
     document with a smaller id. Words are what ASCII white space separates, unchanged. Windows are
     judged on the input, and repeats within one document stay.
@@ -40,7 +40,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     are never compared with each other. An empty table gives an empty result.
     """
     windows = Windows(length, _words, lambda tokens: tokens, "uint64")
-    return without_later_occurrences(without(docs, [out]), windows, ["doc"], sketch or Sketch(), _kept, id_col, text_col, out)
+    return without_later_occurrences(without(docs, [out]), windows, ["doc"], _kept, id_col, text_col, out)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

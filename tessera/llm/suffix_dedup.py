@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import free_name, read_documents, without
-from tessera.llm.windows import Sketch, Windows, without_later_occurrences
+from tessera.llm.windows import Windows, without_later_occurrences
 
 _CODES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -33,7 +33,7 @@ def _kept(text: bytes, spans: np.ndarray) -> tuple[int, bytes]:
     return len(text), b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
 
 
-def cut_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", out: str = "cut", sketch: Sketch | None = None) -> DataFrame:
+def cut_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", out: str = "cut") -> DataFrame:
     """Find every byte covered by a ``length``-byte string that also starts earlier: in a document
     with a smaller id, or in the same one further ahead. Strings never cross documents and are
     judged on the input; the earlier and the later string may overlap.
@@ -45,7 +45,7 @@ def cut_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id
     the text. An empty table gives an empty result.
     """
     windows = Windows(length, _bytes, lambda tokens: _CODES[tokens], "uint8")
-    return without_later_occurrences(without(docs, [out]), windows, ["doc", "rev", "start"], sketch or Sketch(), _kept, id_col, text_col, out)
+    return without_later_occurrences(without(docs, [out]), windows, ["doc", "rev", "start"], _kept, id_col, text_col, out)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

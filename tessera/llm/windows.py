@@ -108,9 +108,18 @@ class Sketch:
     A cell remembers no more than the operators ask: whether it was hit once or more often, and
     whether all hits had the same tag."""
 
-    bits: int = 28
+    bits: int
     depth: int = 2
-    slice_bits: int = 20
+
+    @staticmethod
+    def sized(hits: int, most_bits: int = 27) -> Sketch:
+        """Four cells for each expected hit, within a fixed size: what reaches the tasks is never
+        more than 64 MB. Beyond that, more unique rows are grouped, with the same result."""
+        return Sketch(min(most_bits, max(12, (4 * hits).bit_length())))
+
+    @property
+    def slice_bits(self) -> int:
+        return self.bits - 8
 
     def cells(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
         for row in range(self.depth):
@@ -163,8 +172,9 @@ class Sketch:
                     "mixed": pa.array([np.packbits(mixed).tobytes()], pa.binary()),
                 })
 
-        slices = self.depth << (self.bits - self.slice_bits)
-        rows = blobs.repartition(slices // 8 or 1, "slice").mapInArrow(merged, "slice int, repeated binary, mixed binary")
+        slices = self.depth << 8
+        tasks = (self.depth << self.bits >> 22) or 1  # each holds counts for 4 million cells
+        rows = blobs.repartition(tasks, "slice").mapInArrow(merged, "slice int, repeated binary, mixed binary")
         maps = np.zeros((2, slices, size // 8), np.uint8)
         for row in rows.collect():  # at most two bits for each cell
             maps[0, row.slice] = np.frombuffer(row.repeated, np.uint8)
@@ -185,13 +195,15 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def later_occurrences(docs: DataFrame, windows: Windows, order: list[str], sketch: Sketch) -> DataFrame:
+def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> DataFrame:
     """Spans of ``docs`` (columns ``doc``, ``rev``, ``body``: id, version, UTF-8 bytes) covered by
     windows that also occur at a smaller ``order``, some of ``doc``, ``rev`` and ``start``.
 
     Returns ``doc``, ``rev``, ``start`` and ``size`` in tokens; spans may overlap.
     """
     n = windows.length
+    size = docs.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    sketch = Sketch.sized(3 * size // n)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,6 +234,7 @@ def later_occurrences(docs: DataFrame, windows: Windows, order: list[str], sketc
 
     runs = store(docs.select("doc", "rev", "body").mapInArrow(
         listed, "doc long, rev long, start long, count int, anchor long, digest long, tokens binary"), "repeated-runs")
+    maps.destroy()
 
     own = F.struct(*order)
     same = ["anchor", "digest", "count"]
@@ -253,6 +266,7 @@ def later_occurrences(docs: DataFrame, windows: Windows, order: list[str], sketc
     rows = heads.mapInArrow(single, "doc long, rev long, start long, digit_1 long, digit_2 long")
     digits = ["digit_1", "digit_2"]
     rows = store(rows, "repeated-windows")
+    inner.destroy()
     shared = rows.join(rows.groupBy(digits).agg(F.min(own).alias("first")), digits)
     return copied.unionByName(shared.where(own > F.col("first")).select("doc", "rev", "start", F.lit(n).alias("size")))
 
@@ -268,7 +282,7 @@ def merged_spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def without_later_occurrences(
-    docs: DataFrame, windows: Windows, order: list[str], sketch: Sketch,
+    docs: DataFrame, windows: Windows, order: list[str],
     kept: Callable[[bytes, np.ndarray], tuple[int, bytes]], id_col: str, text_col: str, out: str,
 ) -> DataFrame:
     """``docs`` with a column ``out``: the number of tokens ``total``, the bytes ``kept`` that
@@ -276,7 +290,7 @@ def without_later_occurrences(
     doc, rev = free_name(docs, "_doc"), free_name(docs, "_rev")
     body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     keyed = docs.withColumns({doc: id_key(id_col), rev: F.coalesce(text_key(text_col), F.lit(0))})
-    found = later_occurrences(keyed.select(F.col(doc).alias("doc"), F.col(rev).alias("rev"), body.alias("body")), windows, order, sketch)
+    found = later_occurrences(keyed.select(F.col(doc).alias("doc"), F.col(rev).alias("rev"), body.alias("body")), windows, order)
     place, start, size = (free_name(docs, x) for x in ("_spans", "_start", "_size"))
     spans = found.groupBy(F.col("doc").alias(doc), F.col("rev").alias(rev)).agg(
         F.collect_list(F.struct(F.col("start").alias(start), F.col("size").cast("bigint").alias(size))).alias(place))

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
 from tessera.llm.suffix_dedup import cut_repeated_bytes, remove_repeated_bytes
-from tessera.llm.windows import Sketch
 
 SCHEMA = "doc_id bigint, text string, cut string, _doc int"
-SMALL = Sketch(bits=12, depth=2, slice_bits=8)
 
 
 def made_up_rows(seed: int) -> list[tuple]:
@@ -54,7 +52,7 @@ def brute_words(rows, length):
 def test_cut_equals_brute_force(spark, cut, brute, length, seed):
     rows = made_up_rows(seed)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    got = cut(docs, length, sketch=SMALL)
+    got = cut(docs, length)
     assert sorted(got.columns) == sorted(docs.columns)
     want = brute(rows, length)
     for r in got.select("doc_id", "_doc", "cut.*").collect():
