@@ -8,8 +8,8 @@ A corpus has about as many windows as tokens, far too many to shuffle. Three ste
 2. A count-min sketch counts the anchors. Every task sketches its own rows, the sketches are merged
    slice by slice, and what reaches the tasks again is one bit for each cell, of fixed size. Runs
    whose anchor was seen once are left out. Counts are never too low, so no repeat is lost.
-3. Equal runs hold equal windows and are settled as one row. Only where different runs share an
-   anchor are the windows themselves listed, sketched once more, and grouped exactly.
+3. The runs that are left meet by anchor. Equal runs hold equal windows and are settled as one row;
+   only where different runs share an anchor are the windows themselves listed and compared.
 """
 
 from __future__ import annotations
@@ -103,18 +103,16 @@ class Windows:
 
 @dataclass(frozen=True)
 class Sketch:
-    """Count-min sketch with ``depth`` rows of ``2**bits`` cells, cut into slices to be merged.
+    """Count-min sketch with two rows of ``2**bits`` cells, cut into slices to be merged.
 
-    A cell remembers no more than the operators ask: whether it was hit once or more often, and
-    whether all hits had the same tag."""
+    It tells whether a hash occurs more than once, and whether it does with different tags."""
 
     bits: int
-    depth: int = 2
 
     @staticmethod
     def sized(hits: int, most_bits: int = 27) -> Sketch:
         """Four cells for each expected hit, within a fixed size: what reaches the tasks is never
-        more than 64 MB. Beyond that, more unique rows are grouped, with the same result."""
+        more than 48 MB. Beyond that, more unique rows are grouped, with the same result."""
         return Sketch(min(most_bits, max(12, (4 * hits).bit_length())))
 
     @property
@@ -122,30 +120,28 @@ class Sketch:
         return self.bits - 8
 
     def cells(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        for row in range(self.depth):
-            yield (_mixed(hashes + _U(row)) >> _U(64 - self.bits)) + _U(row << self.bits)
+        for row in range(2):
+            hashes = _mixed(hashes)
+            yield (hashes >> _U(64 - self.bits)) + _U(row << self.bits)
 
     def blobs(self, hashes: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
-        """The sketch of one batch: for each slice the cells that were hit, with their tags. Two
-        hits stand for any number of equal ones."""
-        tags = tags.astype(np.uint16).astype(_U)
-        where = np.concatenate([c << _U(16) | tags for c in self.cells(hashes)])
-        where.sort()
-        where = where[np.concatenate([[True, True], where[2:] != where[:-2]])[: len(where)]]
-        slices = (where >> _U(16 + self.slice_bits)).astype(np.int64)
-        cuts = np.flatnonzero(np.concatenate([[True], slices[1:] != slices[:-1]])) if len(where) else np.zeros(0, int)
-        inner = (where >> _U(16) & _U((1 << self.slice_bits) - 1)).astype(np.uint32)
-        tags = (where & _U(0xFFFF)).astype(np.uint16)
-        ends = np.append(cuts[1:], len(where))
-        return pa.RecordBatch.from_pydict({
-            "slice": pa.array(slices[cuts], pa.int32()),
-            "cells": pa.array([inner[a:b].tobytes() for a, b in zip(cuts, ends, strict=False)], pa.binary()),
-            "tags": pa.array([tags[a:b].tobytes() for a, b in zip(cuts, ends, strict=False)], pa.binary()),
-        })
+        """The sketch of one batch: for each slice the cells that were hit and, in the first row,
+        the tags."""
+        out: tuple[list, list, list] = ([], [], [])
+        for row, where in enumerate(self.cells(hashes)):
+            order = np.argsort(where)
+            where = where[order]
+            slices = (where >> _U(self.slice_bits)).astype(np.int64)
+            inner = (where & _U((1 << self.slice_bits) - 1)).astype(np.uint32)
+            cuts = np.flatnonzero(np.concatenate([[True], slices[1:] != slices[:-1]]))
+            for a, b in zip(cuts, np.append(cuts[1:], len(where)), strict=True):
+                for column, value in zip(out, (slices[a], inner[a:b].tobytes(), None if row else tags[order[a:b]].tobytes()), strict=True):
+                    column.append(value)
+        return pa.RecordBatch.from_arrays([pa.array(out[0], pa.int32()), *(pa.array(x, pa.binary()) for x in out[1:])], ["slice", "cells", "tags"])
 
     def merge(self, blobs: DataFrame) -> Broadcast:
         """Add up the partition sketches. Sent to all tasks: a bit for each cell that was hit more
-        than once, and a bit for each that was hit with different tags."""
+        than once, and a bit for each of the first row that was hit with different tags."""
         size = 1 << self.slice_bits
 
         def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,46 +149,92 @@ class Sketch:
             for batch in batches:
                 for k, cells, tags in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     if k not in state:
-                        state[k] = np.zeros(size, np.uint16), np.zeros(size, np.uint8), np.zeros(size, bool)
+                        state[k] = np.zeros(size if tags else 0, _U), np.zeros(size, np.uint8), np.zeros(size if tags else 0, bool)
                     tag, count, mixed = state[k]
-                    at, new = np.frombuffer(cells, np.uint32), np.frombuffer(tags, np.uint16)
-                    again = np.concatenate([[False], at[1:] == at[:-1]])
-                    twice = at[again]
-                    mixed[twice[new[again] != new[np.flatnonzero(again) - 1]]] = True
-                    count[twice] = 2
-                    at, new = at[~again], new[~again]
-                    known = count[at] > 0
-                    mixed[at[known & (tag[at] != new)]] = True
-                    tag[at] = new
-                    count[at] = np.minimum(count[at] + 1, 2)
+                    at = np.frombuffer(cells, np.uint32)
+                    heads = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+                    times, once = np.diff(np.append(heads, len(at))), at[heads]
+                    if tags:
+                        new = np.frombuffer(tags, _U)
+                        mixed[at[new != np.repeat(new[heads], times)]] = True
+                        mixed[once[(count[once] > 0) & (tag[once] != new[heads])]] = True
+                        tag[once] = new[heads]
+                    count[once] = np.minimum(count[once] + times, 2)
             for k, (_, count, mixed) in state.items():
-                yield pa.RecordBatch.from_pydict({
-                    "slice": pa.array([k], pa.int32()),
-                    "repeated": pa.array([np.packbits(count > 1).tobytes()], pa.binary()),
-                    "mixed": pa.array([np.packbits(mixed).tobytes()], pa.binary()),
-                })
-
-        slices = self.depth << 8
-        tasks = (self.depth << self.bits >> 22) or 1  # each holds counts for 4 million cells
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([np.packbits(x).tobytes()], pa.binary()) for x in (count > 1, mixed))], ["slice", "repeated", "mixed"])
+
+        tasks = (2 << self.bits >> 22) or 1  # each holds the state of 4 million cells
         rows = blobs.repartition(tasks, "slice").mapInArrow(merged, "slice int, repeated binary, mixed binary")
-        maps = np.zeros((2, slices, size // 8), np.uint8)
+        maps = np.zeros((3, 256, size // 8), np.uint8)
         for row in rows.collect():  # at most two bits for each cell
-            maps[0, row.slice] = np.frombuffer(row.repeated, np.uint8)
-            maps[1, row.slice] = np.frombuffer(row.mixed, np.uint8)
-        return blobs.sparkSession.sparkContext.broadcast(maps.reshape(2, -1))
+            maps[row.slice >> 8, row.slice & 255] = np.frombuffer(row.repeated, np.uint8)
+            if row.mixed:
+                maps[2, row.slice] = np.frombuffer(row.mixed, np.uint8)
+        return blobs.sparkSession.sparkContext.broadcast(maps.reshape(3, -1))
 
     def look_up(self, maps: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are estimated repeated, and which with different tags."""
-        repeated, mixed = np.ones(len(hashes), bool), np.ones(len(hashes), bool)
-        for cells in self.cells(hashes):
-            byte, bit = cells >> _U(3), (_U(7) - (cells & _U(7))).astype(np.uint8)
-            repeated &= (maps[0][byte] >> bit & 1).astype(bool)
-            mixed &= (maps[1][byte] >> bit & 1).astype(bool)
-        return repeated, mixed & repeated
+        first, second = (c & _U((1 << self.bits) - 1) for c in self.cells(hashes))
+
+        def hit(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+            return (bits[cells >> _U(3)] >> (_U(7) - (cells & _U(7))).astype(np.uint8) & 1).astype(bool)
+
+        repeated = hit(maps[0], first) & hit(maps[1], second)
+        return repeated, repeated & hit(maps[2], first)
+
 
+#: Runs with one anchor that are compared in one task; of more, each part is settled first.
+TOGETHER = 4096
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+
+def _later(keys: list[np.ndarray], order: list[np.ndarray]) -> np.ndarray:
+    """Which rows have an equal row (by ``keys``) that comes before them (by ``order``)."""
+    by = np.lexsort([*reversed(order), *reversed(keys)])
+    new = np.concatenate([[True], np.any([k[by][1:] != k[by][:-1] for k in keys], axis=0)]) if len(by) else np.zeros(0, bool)
+    first = by[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    out = np.zeros(len(by), bool)
+    out[by] = np.any([o[by] != o[first] for o in order], axis=0)
+    return out
+
+
+def _settle(windows: Windows, order: list[str], runs: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Compare the given runs, which hold all of their anchors or a whole part of them. Gives spans
+    that are covered by later occurrences. Of anchors in several parts it also gives what was first
+    in this part, with two digits that name it."""
+    n = windows.length
+    names = ["doc", "rev", "start", "count", "anchor", "digest", "parts"]
+    col = {name: runs.column(name).to_numpy() for name in names}
+    none = np.zeros(0, np.int64)
+
+    def rows(doc, rev, start, size, digits=(none, none)) -> pa.RecordBatch:
+        digits = [pa.array(d, pa.int64()) if len(d) else pa.nulls(len(doc), pa.int64()) for d in digits]
+        return pa.RecordBatch.from_arrays([*(pa.array(x.astype(np.int64)) for x in (doc, rev, start, size)), *digits], ["doc", "rev", "start", "size", "digit_1", "digit_2"])
+
+    later = _later([col["anchor"], col["digest"]], [col[o] for o in order])
+    whole = [col["doc"], col["rev"], col["start"], col["count"] + n - 1]
+    yield rows(*(x[later] for x in whole))
+    # Runs that differ may still share windows; an equal run need not be looked at again.
+    listed = ~later & runs.column("tokens").is_valid().to_numpy()
+    alone = ~later & ~listed & (col["parts"] > 1)
+    if alone.any():
+        yield rows(*(x[alone] for x in whole), (col["anchor"][alone], col["digest"][alone]))
+    at = np.flatnonzero(listed)
+    if not len(at):
+        return
+    tokens = np.frombuffer(b"".join(runs.column("tokens").take(at).to_pylist()), windows.dtype)
+    count = col["count"][at].astype(np.int64)
+    begin = np.cumsum(count + n - 1) - (count + n - 1)
+    run = np.repeat(np.arange(len(at)), count)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    digits = [d[begin[run] + step].view(np.int64) for d in windows.digests(tokens)]
+    place = {"doc": col["doc"][at][run], "rev": col["rev"][at][run], "start": col["start"][at][run] + step}
+    later = _later(digits, [place[o] for o in order])
+    new = later & np.concatenate([[True], ~later[:-1] | (run[1:] != run[:-1])])
+    last = later & np.concatenate([~later[1:] | (run[1:] != run[:-1]), [True]])
+    yield rows(*(p[new] for p in place.values()), step[last] - step[new] + n)
+    rest = ~later & (col["parts"][at][run] > 1)
+    if rest.any():
+        yield rows(*(p[rest] for p in place.values()), np.full(rest.sum(), n), [d[rest] for d in digits])
 
 
 def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> DataFrame:
@@ -211,8 +253,7 @@ def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> Da
             if found:
                 yield sketch.blobs(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
-    blob = "slice int, cells binary, tags binary"
-    maps = sketch.merge(docs.select("body").mapInArrow(sketched, blob))
+    maps = sketch.merge(docs.select("body").mapInArrow(sketched, "slice int, cells binary, tags binary"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,49 +267,40 @@ def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> Da
                         rows.append((np.full(len(at), doc), np.full(len(at), rev), starts[at] + low, counts[at], anchors[at].view(np.int64), digests[at].view(np.int64)))
                         bodies += [tokens[s : s + c + n - 1].tobytes() if m else None for s, c, m in zip(starts[at], counts[at], mixed[at], strict=True)]
             if rows:
-                doc, rev, start, count, anchor, digest = (np.concatenate(x) for x in zip(*rows, strict=True))
-                yield pa.RecordBatch.from_pydict({
-                    "doc": doc, "rev": rev, "start": start.astype(np.int64), "count": count.astype(np.int32),
-                    "anchor": anchor, "digest": digest, "tokens": pa.array(bodies, pa.binary()),
-                })
+                columns = [pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(bodies, pa.binary())], ["doc", "rev", "start", "count", "anchor", "digest", "tokens"])
 
     runs = store(docs.select("doc", "rev", "body").mapInArrow(
-        listed, "doc long, rev long, start long, count int, anchor long, digest long, tokens binary"), "repeated-runs")
+        listed, "doc long, rev long, start long, count long, anchor long, digest long, tokens binary"), "repeated-runs")
     maps.destroy()
 
-    own = F.struct(*order)
-    same = ["anchor", "digest", "count"]
-    firsts = runs.groupBy(*same).agg(F.min(own).alias("first"))
-    known = runs.join(firsts, same)
-    copied = known.where(own > F.col("first")).select("doc", "rev", "start", (F.col("count") + n - 1).alias("size"))
-    # Runs that differ may still share windows; of equal runs, the first one stands for all.
-    heads = store(known.where((own == F.col("first")) & F.col("tokens").isNotNull()).select("doc", "rev", "start", "tokens"), "differing-runs")
+    # An anchor in very many runs is compared in parts, which are brought together below.
+    crowded = store(runs.groupBy("anchor").count().where(F.col("count") > TOGETHER).select(
+        "anchor", F.ceil(F.col("count") / TOGETHER).alias("parts")), "crowded-anchors")
+    dealt = runs.join(crowded, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("doc", "rev", "start"), "parts"))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
         for batch in batches:
-            found = [windows.digests(np.frombuffer(x, windows.dtype)) for x in batch.column(0).to_pylist()]
-            if found:
-                first, second = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield sketch.blobs(first + second, first)
-
-    inner = sketch.merge(heads.select("tokens").mapInArrow(counted, blob))
-
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, rev, start, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                first, second = windows.digests(np.frombuffer(tokens, windows.dtype))
-                at = np.flatnonzero(sketch.look_up(inner.value, first + second)[0])
-                rows.append((np.full(len(at), doc), np.full(len(at), rev), at + start, first[at].view(np.int64), second[at].view(np.int64)))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)], ["doc", "rev", "start", "digit_1", "digit_2"])
-
-    rows = heads.mapInArrow(single, "doc long, rev long, start long, digit_1 long, digit_2 long")
-    digits = ["digit_1", "digit_2"]
-    rows = store(rows, "repeated-windows")
-    inner.destroy()
-    shared = rows.join(rows.groupBy(digits).agg(F.min(own).alias("first")), digits)
-    return copied.unionByName(shared.where(own > F.col("first")).select("doc", "rev", "start", F.lit(n).alias("size")))
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest is not None else table
+            group = [table.column(c).to_numpy() for c in ("anchor", "part")]
+            ends = np.flatnonzero(np.any([g[1:] != g[:-1] for g in group], axis=0))
+            cut = int(ends[-1]) + 1 if len(ends) else 0  # the last group may go on
+            if cut:
+                yield from _settle(windows, order, table.slice(0, cut))
+            rest = table.slice(cut)
+        if rest is not None:
+            yield from _settle(windows, order, rest)
+
+    spans = store(dealt.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
+        settled, "doc long, rev long, start long, size long, digit_1 long, digit_2 long"), "repeated-spans")
+    digits, own, place = ["digit_1", "digit_2"], F.struct(*order), ["doc", "rev", "start", "size"]
+    parts = spans.where(F.col("digit_1").isNotNull())
+    firsts = parts.groupBy(digits).agg(F.min(own).alias("first"))
+    across = parts.join(firsts, digits).where(own > F.col("first"))
+    return spans.where(F.col("digit_1").isNull()).select(place).union(across.select(place))
 
 
 def merged_spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -289,7 +321,9 @@ def without_later_occurrences(
     ``kept(text, spans)`` leaves, and the removed ``spans`` of tokens."""
     doc, rev = free_name(docs, "_doc"), free_name(docs, "_rev")
     body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    keyed = docs.withColumns({doc: id_key(id_col), rev: F.coalesce(text_key(text_col), F.lit(0))})
+    # Only where an id is not unique does a row need its text's hash as well.
+    several = docs.agg(F.count_distinct(id_key(id_col)) < F.count("*")).first()[0]
+    keyed = docs.withColumns({doc: id_key(id_col), rev: F.coalesce(text_key(text_col), F.lit(0)) if several else F.lit(0).cast("bigint")})
     found = later_occurrences(keyed.select(F.col(doc).alias("doc"), F.col(rev).alias("rev"), body.alias("body")), windows, order)
     place, start, size = (free_name(docs, x) for x in ("_spans", "_start", "_size"))
     spans = found.groupBy(F.col("doc").alias(doc), F.col("rev").alias(rev)).agg(

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import windows
 from tessera.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
 from tessera.llm.suffix_dedup import cut_repeated_bytes, remove_repeated_bytes
 
@@ -47,9 +48,11 @@ def brute_words(rows, length):
     return out
 
 
-@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("seed", range(2))
 @pytest.mark.parametrize(("cut", "brute", "length"), [(cut_repeated_bytes, brute_bytes, 20), (cut_repeated_passages, brute_words, 6)])
-def test_cut_equals_brute_force(spark, cut, brute, length, seed):
+@pytest.mark.parametrize("together", [4096, 2])
+def test_cut_equals_brute_force(spark, monkeypatch, cut, brute, length, seed, together):
+    monkeypatch.setattr(windows, "TOGETHER", together)  # 2: nearly all anchors are compared in parts
     rows = made_up_rows(seed)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     got = cut(docs, length)
