@@ -75,8 +75,8 @@ def judged(docs: DataFrame, text_col: str = "text", groups: tuple[str, ...] = ("
     rows = store(text_measures(docs, text_col).withColumn("base_failed", failed), "text-measures")
     keys = [F.coalesce(F.concat(F.lit("="), F.col(g).cast("string")), F.lit("")).alias(f"_by_{g}") for g in groups]
     names = [f"_by_{g}" for g in groups]
-    quartiles = rows.where("not base_failed").select(*keys, *(m.alias(k) for k, m in measures.items())).groupBy(names).agg(
-        *(F.percentile_approx(k, [0.25, 0.5, 0.75], 1000).alias(f"_limit_{k}") for k in measures))
+    quartiles = store(rows.where("not base_failed").select(*keys, *(m.alias(k) for k, m in measures.items())).groupBy(names).agg(
+        *(F.percentile_approx(k, [0.25, 0.5, 0.75], 1000).alias(f"_limit_{k}") for k in measures)), "quartiles")
     limit = lambda k: F.col(f"_limit_{k}")[1] + F.greatest(spread * (F.col(f"_limit_{k}")[2] - F.col(f"_limit_{k}")[0]), F.lit(LEAST_SPREAD[k]))
     within = F.lit(True)
     for k, m in measures.items():
