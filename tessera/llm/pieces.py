@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +43,16 @@ def _spaced(text: Column) -> Column:
     return F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
 
 
-def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int], carried: str) -> DataFrame:
-    """``words`` has distinct values in ``word`` and a column ``carried``; adds ``ids``, the pieces of
-    the split with the highest sum of scores. Of equal splits, the one whose last piece is shortest
-    stays."""
+def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> DataFrame:
+    """``words`` has the column ``word`` and no row twice; adds ``ids``, the pieces of the split with
+    the highest sum of scores. Of equal splits, the one whose last piece is shortest stays."""
+    own = words.columns
     longest, least = pieces.agg(F.max(F.length("piece")), F.min("score")).first()
     ends = F.sequence(F.lit(1), F.length("word"))
     spans = F.flatten(F.transform(ends, lambda e: F.transform(
         F.sequence(F.lit(1), F.least(e, F.lit(longest))), lambda n: F.struct(e.alias("end"), n.alias("size")))))
-    parts = words.select("word", carried, F.explode(spans).alias("span")).select(
-        "word", carried, "span", F.expr("substring(word, span.end - span.size + 1, span.size)").alias("piece"))
+    parts = words.select(*own, F.explode(spans).alias("span")).select(
+        *own, "span", F.expr("substring(word, span.end - span.size + 1, span.size)").alias("piece"))
     found = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or span.size = 1")
     digits = F.hex(F.encode("piece", "UTF-8"))
     spelled = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.get(
@@ -58,14 +60,14 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int], carri
     edge = F.struct(
         "span.end", "span.size", F.coalesce("score", least - 10 * F.length(digits)).alias("score"),
         F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids"))
-    lattice = found.groupBy("word").agg(F.first(carried).alias(carried), F.sort_array(F.collect_list(edge)).alias("edges"))
+    lattice = found.groupBy(own).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     # Element e of the state is the best split of the first e characters.
     fold = """aggregate(edges, array(struct(0D as score, cast(array() as array<int>) as ids)), (best, e) -> case
         when size(best) = e.end then array_append(best, struct(best[e.end - e.size].score + e.score as score, concat(best[e.end - e.size].ids, e.ids) as ids))
         when best[e.end - e.size].score + e.score > best[e.end].score then array_append(slice(best, 1, e.end),
             struct(best[e.end - e.size].score + e.score as score, concat(best[e.end - e.size].ids, e.ids) as ids))
         else best end, best -> element_at(best, -1).ids)"""
-    return lattice.select("word", carried, F.expr(fold).alias("ids"))
+    return lattice.select(*own, F.expr(fold).alias("ids"))
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK) -> DataFrame:
@@ -80,8 +82,31 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     each = F.array_distinct(F.regexp_extract_all(_spaced(F.col("text")), F.lit(WORD), F.lit(0)))
     pairs = texts.where("text != ''").select("block", F.explode(each).alias("word"))
-    words = pairs.distinct().groupBy("word").agg(F.collect_list("block").alias("blocks"))
-    known = encode_words(words, pieces, byte_ids, "blocks").select(F.explode("blocks").alias("block"), "word", "ids")
+    # A bit for each block that has the word; 64 blocks share one row.
+    words = pairs.groupBy("word", F.expr("block div 64").alias("blocks")).agg(F.bit_or(F.expr("shiftleft(1L, block % 64)")).alias("bits"))
+
+    def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Word lists for each block, compressed."""
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(map(len, held)) > 200_000):
+                table = pa.Table.from_batches(held).sort_by("word")
+                held.clear()
+                blocks, bits = table.column("blocks").to_numpy(), table.column("bits").to_numpy()
+                out = []
+                for group in np.unique(blocks):
+                    for bit in range(64):
+                        if len(at := np.flatnonzero((blocks == group) & (bits >> bit & 1 == 1))):
+                            sink = pa.BufferOutputStream()
+                            part = table.select(["word", "ids"]).take(at).combine_chunks()
+                            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                                stream.write_table(part)
+                            out.append((int(group) * 64 + bit, sink.getvalue().to_pybytes()))
+                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int32()), pa.array([x[1] for x in out], pa.binary())], ["block", "words"])
+
+    known = encode_words(words, pieces, byte_ids).mapInArrow(bundled, "block int, words binary")
 
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
@@ -90,7 +115,10 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     pattern = re.compile(WORD, re.DOTALL)
 
-    def assembled(rows: pa.Table, words: pa.Table) -> pa.Table:
+    def assembled(rows: pa.Table, bundles: pa.Table) -> pa.Table:
+        lists = [pa.ipc.open_stream(b).read_all() for b in bundles.column("words").to_pylist()]
+        words = pa.concat_tables([pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))}), *(
+            t.cast(pa.schema([("word", pa.string()), ("ids", pa.list_(pa.int32()))])) for t in lists)]).combine_chunks()
         ids = words.column("ids").combine_chunks()
         starts, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
         place = {w: i for i, w in enumerate(words.column("word").to_pylist())}

@@ -15,7 +15,7 @@ def test_round_trip(spark):
     texts += ["".join(rng.choices(["the ", "ing", " de", "é", "\n", "ß7", "Qu", " "], k=rng.randint(1, 200))) for _ in range(30)]
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1), (5, texts[5], 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, block int")
-    out = pieces.encode(docs, pieces.model_path(), block_bytes=4000)
+    out = pieces.encode(docs, pieces.model_path(), block_bytes=400)
     got = out.withColumn("text", pieces.decode(F.col("token_ids"), pieces.model_path())).collect()
     assert sorted((str(r.doc_id), str(r.text)) for r in got) == sorted((str(r[0]), str(r[1])) for r in rows)
     model = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
@@ -31,7 +31,7 @@ def test_best_split(spark):
     words = spark.createDataFrame([("".join(rng.choices("abc", k=rng.randint(1, 9))), i) for i in range(80)], "word string, n int").dropDuplicates(["word"])
     names = {i: p for i, p in enumerate(scores)}
     unknown = min(scores.values()) - 20
-    for r in pieces.encode_words(words, table, list(range(1000, 1256)), "n").collect():
+    for r in pieces.encode_words(words, table, list(range(1000, 1256))).collect():
         split = [names.get(i) or chr(i - 1000) for i in r.ids]
         assert "".join(split) == r.word
         assert sum(scores.get(p, unknown) for p in split) == brute_count(r.word, scores, unknown)[0]
