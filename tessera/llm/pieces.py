@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,20 +55,49 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> Da
     parts = words.select(*own, F.explode(spans).alias("span")).select(
         *own, "span", F.expr("substring(word, span.end - span.size + 1, span.size)").alias("piece"))
     found = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or span.size = 1")
-    digits = F.hex(F.encode("piece", "UTF-8"))
-    spelled = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.get(
-        F.lit(byte_ids), F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int")))
-    edge = F.struct(
-        "span.end", "span.size", F.coalesce("score", least - 10 * F.length(digits)).alias("score"),
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids"))
-    lattice = found.groupBy(own).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    edges = found.select(*own, "span.end", "span.size", "id", "score")
+    listed = ", ".join(f"`{c}` {t}" for c, t in words.dtypes)
+    lattice = edges.mapInArrow(_gathered, f"{listed}, edges array<struct<end: int, size: int, id: int, score: double>>")
+
+    def option(edge: Column) -> Column:
+        digits = F.hex(F.encode(F.substring("word", edge["end"], F.lit(1)), "UTF-8"))
+        spelled = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.get(
+            F.lit(byte_ids), F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int")))
+        return F.struct(edge["end"].alias("end"), edge["size"].alias("size"), F.coalesce(edge["score"], least - 10 * F.length(digits)).alias("score"),
+                        F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(spelled).alias("ids"))
+
     # Element e of the state is the best split of the first e characters.
     fold = """aggregate(edges, array(struct(0D as score, cast(array() as array<int>) as ids)), (best, e) -> case
         when size(best) = e.end then array_append(best, struct(best[e.end - e.size].score + e.score as score, concat(best[e.end - e.size].ids, e.ids) as ids))
         when best[e.end - e.size].score + e.score > best[e.end].score then array_append(slice(best, 1, e.end),
             struct(best[e.end - e.size].score + e.score as score, concat(best[e.end - e.size].ids, e.ids) as ids))
         else best end, best -> element_at(best, -1).ids)"""
-    return lattice.select(*own, F.expr(fold).alias("ids"))
+    return lattice.withColumn("edges", F.transform("edges", option)).select(*own, F.expr(fold).alias("ids"))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each word with the list of its edges. The broadcast join leaves the edges of a
+    word together and in order, so they need no shuffle or sort."""
+    rest: pa.Table | None = None
+    for batch in chain(batches, [None]):
+        tables = [t for t in (rest, None if batch is None else pa.Table.from_batches([batch])) if t is not None and len(t)]
+        if not tables:
+            continue
+        table = pa.concat_tables(tables).combine_chunks()
+        word = table.column("word").combine_chunks()
+        new = pc.not_equal(word.slice(1), word.slice(0, len(word) - 1)).to_numpy(zero_copy_only=False)
+        for name in ("blocks", "bits"):
+            if name in table.column_names:
+                new |= np.diff(table.column(name).to_numpy()) != 0
+        starts = np.concatenate([[0], np.flatnonzero(new) + 1])
+        cut = int(starts[-1]) if batch is not None else len(table)  # the last word may go on
+        rest = table.slice(cut)
+        starts = starts[:-1] if batch is not None else starts
+        if len(starts):
+            edges = table.select(["end", "size", "id", "score"]).slice(0, cut).to_struct_array().combine_chunks()
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, cut), pa.int32()), edges)
+            own = table.drop_columns(["end", "size", "id", "score"]).take(starts).combine_chunks()
+            yield from own.append_column("edges", lists).to_batches()
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK) -> DataFrame:
