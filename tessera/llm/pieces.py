@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from tessera.llm.common import read_documents
 
 SPACE = "▁"
-#: A word takes the space before it. Longer words are cut, so the lattice of one is never large.
-WORD = f"{SPACE}?[^{SPACE}]{{1,24}}|{SPACE}"
+_MARKS = r"\x00-@\[-`{-~"
+#: A word takes the space before it. Letters are apart from ASCII marks and digits, which pieces
+#: hardly ever mix. Longer words are cut, so the lattice of one is never large.
+WORD = f"{SPACE}?[^{SPACE}{_MARKS}]{{1,24}}|{SPACE}?[{_MARKS}]{{1,24}}|{SPACE}"
 #: Bytes of text in one block.
-BLOCK = 48 << 20
+BLOCK = 24 << 20
 
 
 def read_pieces(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[int]]:
