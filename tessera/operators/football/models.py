@@ -8,6 +8,7 @@ solves the two-coefficient problem from them; k-means fits with MLlib. Only sums
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -117,10 +118,29 @@ def _moments_at(groups: list[dict], on: dt.date) -> dict[str, float]:
     return out
 
 
-def _elastic_net(m: dict[str, float], reg: float, l1: float, tol: float = 1e-13) -> AgeModel:
+def _best_signs(cov: list[list[float]], cy: list[float], l1: float, l2: float) -> list[float]:
+    """Minimizes w'(cov)w / 2 - cy'w + l1 * |w| + l2 * w'w / 2 for at most two coefficients. With the
+    signs given this is a linear system, so the best of all sign patterns is the exact answer."""
+    best, least = [0.0] * len(cy), 0.0
+    for signs in itertools.product((-1, 0, 1), repeat=len(cy)):
+        on = [j for j, s in enumerate(signs) if s]
+        a = [[cov[j][k] + (l2 if j == k else 0.0) for k in on] for j in on]
+        c = [cy[j] - l1 * signs[j] for j in on]
+        det = a[0][0] * a[1][1] - a[0][1] * a[1][0] if len(on) == 2 else a[0][0] if on else 0.0
+        if det <= 0:
+            continue
+        found = [(c[0] * a[1][1] - c[1] * a[0][1]) / det, (c[1] * a[0][0] - c[0] * a[1][0]) / det] if len(on) == 2 else [c[0] / det]
+        if all(x * signs[j] >= 0 for x, j in zip(found, on, strict=True)):
+            loss = -sum(x * y for x, y in zip(found, c, strict=True)) / 2
+            if loss < least:
+                least, best = loss, [found[on.index(j)] if j in on else 0.0 for j in range(len(cy))]
+    return best
+
+
+def _elastic_net(m: dict[str, float], reg: float, l1: float) -> AgeModel:
     """Minimize (1/2n) sum (y - b0 - a*age - b*age^2)^2 + reg * (l1 * |w| + (1 - l1) / 2 * w^2),
-    w the coefficients on features scaled to unit (sample) standard deviation, by coordinate
-    descent on the 2x2 statistics."""
+    w the coefficients on features scaled to unit (sample) standard deviation, from the
+    2x2 statistics."""
     n = m["n"]
     if n == 0:
         return AgeModel(None, 0.0, 0.0, 0)
@@ -133,17 +153,8 @@ def _elastic_net(m: dict[str, float], reg: float, l1: float, tol: float = 1e-13)
     cy = [m["UY"] / n - mu[0] * ybar, m["UUY"] / n - mu[1] * ybar]
     sd = [math.sqrt(max(cov[j][j], 0.0) * n / (n - 1)) if n > 1 else 0.0 for j in (0, 1)]
     live = [j for j in (0, 1) if sd[j] > 0]
-    w = [0.0, 0.0]
-    for _ in range(100000):
-        delta = 0.0
-        for j in live:
-            rho = cy[j] / sd[j] - sum(cov[j][k] / (sd[j] * sd[k]) * w[k] for k in live if k != j)
-            shrunk = math.copysign(max(abs(rho) - reg * l1, 0.0), rho)
-            new = shrunk / (cov[j][j] / (sd[j] * sd[j]) + reg * (1 - l1))
-            delta = max(delta, abs(new - w[j]))
-            w[j] = new
-        if delta < tol:
-            break
+    w = _best_signs([[cov[j][k] / (sd[j] * sd[k]) for k in live] for j in live], [cy[j] / sd[j] for j in live], reg * l1, reg * (1 - l1))
+    w = [w[live.index(j)] if j in live else 0.0 for j in (0, 1)]
     coef = [w[j] / sd[j] if sd[j] > 0 else 0.0 for j in (0, 1)]
     return AgeModel(ybar - coef[0] * mu[0] - coef[1] * mu[1], coef[0], coef[1], int(n))
 
@@ -188,7 +199,7 @@ def _nearest(rating: Column, centres: list[float]) -> Column:
 
 
 def cluster_ratings(
-    profiles: DataFrame, k: int = CLUSTERS, seed: int = CLUSTER_SEED, max_refine: int = 100
+    profiles: DataFrame, k: int = CLUSTERS, seed: int = CLUSTER_SEED
 ) -> DataFrame:
     """Id, rating and cluster: a k-means partition of the ratings.
 
@@ -201,13 +212,14 @@ def cluster_ratings(
     vec = VectorAssembler(inputCols=["rating"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
     centres = sorted({float(c[0]) for c in model.clusterCenters()})
-    for _ in range(max_refine):
+    sizes: list[int] = []
+    while True:
+        # Each round lowers the spread, so the sizes settle; sums of floats may differ in the last place.
         assigned = pts.withColumn("cluster", _nearest(F.col("rating"), centres))
-        rows = assigned.groupBy("cluster").agg(F.avg("rating").alias("m")).collect()
-        means = sorted({float(r["m"]) for r in rows})
-        if means == centres:
+        rows = sorted(assigned.groupBy("cluster").agg(F.avg("rating").alias("m"), F.count("*").alias("n")).collect(), key=lambda r: r["m"])
+        before, centres, sizes = (centres, sizes), [float(r["m"]) for r in rows], [r["n"] for r in rows]
+        if sizes == before[1] and all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(centres, before[0], strict=True)):
             break
-        centres = means
     return pts.withColumn("cluster", _nearest(F.col("rating"), centres).cast("int"))
 
 

@@ -13,7 +13,8 @@ from tessera.functions.columns import variant_field, variant_string, variant_typ
 from tessera.operators.football import metrics
 
 # A JSON string literal, or a comma followed only by white space and a closing brace/bracket.
-TRAILING_COMMA = r'("(?:[^"\\]|\\.)*")|,(\s*[}\]])'
+# Possessive repeats need no stack, however long the text.
+TRAILING_COMMA = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|,(\s*[}\]])'
 ROLES = ("GK", "DF", "MD", "FW")
 PREDICTION, PLAYER, MATCH, MALFORMED, UNSUPPORTED = (
     "prediction", "player", "match", "malformed", "unsupported",
@@ -168,7 +169,9 @@ def team_strength(
     # A one-member squad has no partner rows; it still counts with zero chemistry.
     singles = a.join(per_player.select("request_id", "side", "entry"), ["request_id", "side", "entry"], "left_anti")
     per_player = per_player.unionByName(singles.withColumn("_chem", F.lit(0.0)))
-    rated = per_player.join(effective_at, ["Id", "date"], "left")
+    at = effective_at.select(F.col("Id").alias("_Id"), F.col("date").alias("_date"), "effective_rating")
+    same = (F.col("Id") == F.col("_Id")) & F.col("date").eqNullSafe(F.col("_date"))
+    rated = per_player.join(at, same, "left")
     sums = rated.groupBy("request_id", "side").agg(
         F.sum(F.col("_chem") / F.lit(10.0) * F.col("effective_rating")).alias("_s")
     )
@@ -221,7 +224,8 @@ def player_reports(routed: DataFrame, players: DataFrame, facts: DataFrame) -> D
     """Biography, career fouls/goals/own goals and pass and shot percentages per player request."""
     reqs = routed.filter(F.col("kind") == PLAYER).select("request_id", "name")
     directory = player_directory(players).select("name", "Id")
-    totals = facts.groupBy(F.col("player_Id").alias("Id")).agg(
+    asked = reqs.join(directory, "name").select(F.col("Id").alias("player_Id")).distinct()
+    totals = facts.join(asked, "player_Id", "left_semi").groupBy(F.col("player_Id").alias("Id")).agg(
         F.sum("no_of_fouls").cast("bigint").alias("fouls"),
         F.sum("no_of_goals").cast("bigint").alias("goals"),
         F.sum("no_of_own_goals").cast("bigint").alias("own_goals"),
@@ -272,7 +276,8 @@ def match_reports(routed: DataFrame, named: DataFrame, results: DataFrame) -> Da
         "request_id", "date", "label",
         F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("match_date"),
     )
-    per_match = named.groupBy("match_date", "label").agg(
+    asked = reqs.select("match_date", "label").distinct()
+    per_match = named.join(asked, ["match_date", "label"], "left_semi").groupBy("match_date", "label").agg(
         F.first("duration").alias("duration"),
         F.first("venue").alias("venue"),
         F.first("gameweek").alias("gameweek"),
@@ -293,6 +298,18 @@ def match_reports(routed: DataFrame, named: DataFrame, results: DataFrame) -> Da
     )
 
 
+def with_results(
+    answers: DataFrame, predictions: DataFrame, reports: DataFrame, matches: DataFrame
+) -> DataFrame:
+    """``answers`` with each request's own result; the columns of other kinds and of failures are
+    null."""
+    for name, result in (("prediction", predictions), ("player_report", reports), ("match_report", matches)):
+        own = F.struct(*[c for c in result.columns if c not in ("request_id", "status")])
+        result = result.where("status = 'ok'").select("request_id", own.alias(name))
+        answers = answers.join(result, "request_id", "left")
+    return answers
+
+
 def answer_statuses(
     routed: DataFrame, predictions: DataFrame, reports: DataFrame, matches: DataFrame
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,6 @@ def round_path(run_dir: str, r: int) -> str:
     return f"{run_dir}/round-{r:04d}"
 
 
-HOT_FANOUT = 16
-
-
 class Graph(NamedTuple):
     shares: DataFrame  # (src, dst, share, salt), partitioned by (src, salt) and kept
     dsts: DataFrame  # distinct destinations
@@ -48,17 +46,15 @@ class Graph(NamedTuple):
 
 
 def prepare_graph(
-    spark: SparkSession, edges: DataFrame, run_dir: str, hot_degree: int | None = None,
-    fanout: int = HOT_FANOUT,
+    spark: SparkSession, edges: DataFrame, run_dir: str, slot_edges: int | None = None
 ) -> Graph:
     """Write the weighted edges and the destination set once and return them read back.
 
     The weighted edges are hash-partitioned by (source, salt) and kept (memory, then disk), so
     every round joins them to the rank vector by shuffling only the node-sized vector, never the
-    edges. Sources with more than ``hot_degree`` distinct destinations are salted by destination
-    over ``fanout`` slots, so a hub's edges spread over many tasks; each round replicates only
-    those sources' rank rows. By default a source is hot when it holds more than a
-    1/(4 x shuffle partitions) share of all edges. A lost executor recomputes its part from the
+    edges. Every source has one slot for each ``slot_edges`` destinations, rounded up, so a hub's
+    edges spread over as many tasks as they need; each round repeats a source's rank row once for
+    each slot. By default a slot holds a 1/(4 x shuffle partitions) share of all edges. A lost executor recomputes its part from the
     written table.
     """
     shares_path, dst_path = f"{run_dir}/graph-shares", f"{run_dir}/graph-destinations"
@@ -68,14 +64,14 @@ def prepare_graph(
     shares.join(degree, "src").select("src", "dst", "share", "degree").write.parquet(shares_path)
     written = spark.read.parquet(shares_path)
     written.select(F.col("dst").alias("node")).distinct().write.parquet(dst_path)
-    if hot_degree is None:
+    if slot_edges is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hot_degree = max(1, written.count() // (4 * parts))
-    hot = F.col("degree") > hot_degree
-    written.filter(hot).select(F.col("src").alias("node"), F.lit(fanout).alias("slots")).distinct().write.parquet(
+        slot_edges = max(1, written.count() // (4 * parts))
+    slots = F.ceil(F.col("degree") / slot_edges).cast("int")
+    written.select(F.col("src").alias("node"), slots.alias("slots")).where("slots > 1").distinct().write.parquet(
         hot_path
     )
-    salt = F.when(hot, F.pmod(F.xxhash64("dst"), F.lit(fanout))).otherwise(0).cast("int")
+    salt = F.pmod(F.xxhash64("dst"), slots).cast("int")
     weighted = (
         written.select("src", "dst", "share", salt.alias("salt"))
         .repartition("src", "salt")
@@ -155,20 +151,19 @@ def fixed_rounds(
         g.shares.unpersist()
 
 
-def status_path(run_dir: str) -> str:
-    return f"{run_dir}/status"
-
-
-def save_status(spark: SparkSession, run: RankRun, run_dir: str) -> None:
-    """Record the newest round and whether it converged, for a later resume."""
-    spark.createDataFrame(
-        [(run.rounds, run.converged)], "rounds int, converged boolean"
-    ).write.mode("overwrite").json(status_path(run_dir))
-
-
-def load_status(spark: SparkSession, run_dir: str) -> tuple[int, bool]:
-    row = spark.read.schema("rounds int, converged boolean").json(status_path(run_dir)).first()
-    return int(row["rounds"]), bool(row["converged"])
+def newest_round(spark: SparkSession, run_dir: str) -> int:
+    """The last round whose vector is complete. A stopped run needs to leave nothing else behind:
+    all rounds after the first rank the same nodes, so an unfinished last one has fewer rows."""
+    sizes: list[int] = []
+    while True:
+        try:
+            sizes.append(read_ranks(spark, round_path(run_dir, len(sizes))).count())
+        except AnalysisException:  # no such folder
+            break
+    if not sizes:
+        raise FileNotFoundError(f"no saved round in {run_dir}")
+    complete = [r for r in range(2, len(sizes)) if sizes[r] == sizes[1]]
+    return max(complete, default=0)
 
 
 def resume(
@@ -179,10 +174,14 @@ def resume(
     tol: float = DEFAULT_TOL,
     max_iter: int = DEFAULT_MAX_ITER,
 ) -> RankRun:
-    """Continue a stopped run from the newest round saved in ``saved_dir``; a run that had
+    """Continue a stopped run from the newest complete round in ``saved_dir``; a run that had
     already converged (or used up ``max_iter``) returns its saved vector unchanged."""
-    rounds, converged = load_status(spark, saved_dir)
+    rounds = newest_round(spark, saved_dir)
     saved = read_ranks(spark, round_path(saved_dir, rounds))
-    if converged or rounds >= max_iter:
-        return RankRun(saved, rounds, converged, round_path(saved_dir, rounds))
+    if rounds:
+        before = read_ranks(spark, round_path(saved_dir, rounds - 1)).withColumnRenamed("rank", "previous")
+        moved = F.abs(F.coalesce("previous", F.lit(1.0)) - F.col("rank")) >= tol
+        converged = saved.join(before, "node", "left").where(moved).isEmpty()
+        if converged or rounds >= max_iter:
+            return RankRun(saved, rounds, converged, round_path(saved_dir, rounds))
     return pagerank(spark, edges, run_dir, tol, max_iter, ranks=saved, start_round=rounds)

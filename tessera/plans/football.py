@@ -2,7 +2,7 @@
 ``prior_chemistry``.
 
 The fact table, the refreshed profiles and pair chemistry are stored tables: each is built once
-per input folder by the job that owns it, written under the session's work folder, and read back
+for the input files at hand by the job that owns it, written under the session's work folder, and read back
 by every report that needs it.
 """
 
@@ -16,14 +16,24 @@ from tessera.operators.football import chemistry as ch
 from tessera.operators.football import events as ev
 from tessera.operators.football import metrics as mt
 from tessera.operators.football import models as md
-from tessera.plans.common import load
+from tessera.plans.common import input_state, load
 from tessera.streaming import daily_merge as dm
 from tessera.session import new_run_dir
 from tessera.sources.schemas import FACT_COLUMNS, PLAYER_MATCH
 
 MODEL_DATE = dt.date(2019, 6, 1)
 
-_STORED: dict[tuple[str, str], str] = {}
+_STORED: dict[tuple[str, tuple], str] = {}
+#: Input tables behind each stored table.
+_INPUTS = {
+    "facts": ("matches", "match_events"),
+    "profiles": ("matches", "match_events", "players"),
+    "chemistry": ("matches", "match_events", "players", "prior_chemistry"),
+}
+
+
+def _key(spark: SparkSession, sf_dir: str, table: str) -> tuple[str, tuple]:
+    return table, input_state(spark, sf_dir, *_INPUTS[table])
 
 
 def write_facts(facts: DataFrame, path: str) -> None:
@@ -38,16 +48,17 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 def build_player_match_stats(spark: SparkSession, sf_dir: str) -> str:
     """Build and write the fact table from headers and events; returns its location."""
+    key = _key(spark, sf_dir, "facts")
     facts = ev.player_match_stats(load(spark, sf_dir, "matches"), load(spark, sf_dir, "match_events"))
     path = new_run_dir(spark, "player-match-stats")
     write_facts(facts, path)
-    _STORED[("facts", sf_dir)] = path
+    _STORED[key] = path
     return path
 
 
 def facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored fact table for ``sf_dir``, built on first use."""
-    path = _STORED.get(("facts", sf_dir)) or build_player_match_stats(spark, sf_dir)
+    path = _STORED.get(_key(spark, sf_dir, "facts")) or build_player_match_stats(spark, sf_dir)
     return read_facts(spark, path)
 
 
@@ -185,15 +196,16 @@ def initial_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_player_profiles(spark: SparkSession, sf_dir: str) -> str:
+    key = _key(spark, sf_dir, "profiles")
     profiles = mt.refresh_profiles(load(spark, sf_dir, "players"), facts(spark, sf_dir))
     path = new_run_dir(spark, "player-profiles")
     profiles.write.parquet(path)
-    _STORED[("profiles", sf_dir)] = path
+    _STORED[key] = path
     return path
 
 
 def profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path = _STORED.get(("profiles", sf_dir)) or build_player_profiles(spark, sf_dir)
+    path = _STORED.get(_key(spark, sf_dir, "profiles")) or build_player_profiles(spark, sf_dir)
     return spark.read.parquet(path).select(*mt.PROFILE_COLUMNS)
 
 
@@ -217,15 +229,16 @@ def chemistry_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_player_chemistry(spark: SparkSession, sf_dir: str) -> str:
+    key = _key(spark, sf_dir, "chemistry")
     chem = ch.pair_chemistry(chemistry_deltas(spark, sf_dir), load(spark, sf_dir, "prior_chemistry"))
     path = new_run_dir(spark, "player-chemistry")
     chem.write.parquet(path)
-    _STORED[("chemistry", sf_dir)] = path
+    _STORED[key] = path
     return path
 
 
 def chemistry(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path = _STORED.get(("chemistry", sf_dir)) or build_player_chemistry(spark, sf_dir)
+    path = _STORED.get(_key(spark, sf_dir, "chemistry")) or build_player_chemistry(spark, sf_dir)
     return spark.read.parquet(path)
 
 

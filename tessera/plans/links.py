@@ -100,7 +100,6 @@ def pagerank_resumed(spark: SparkSession, sf_dir: str, stop_after: int = RESUME_
     vector; the result equals an uninterrupted run."""
     e = edges(spark, sf_dir)
     first_dir = new_run_dir(spark, "rank-interrupted")
-    stopped = ri.pagerank(spark, e, first_dir, stop_after=stop_after)
-    ri.save_status(spark, stopped, first_dir)
+    ri.pagerank(spark, e, first_dir, stop_after=stop_after)
     resumed = ri.resume(spark, e, first_dir, new_run_dir(spark, "rank-resumed"))
     return resumed.ranks

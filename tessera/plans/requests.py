@@ -12,7 +12,7 @@ from tessera.operators.football import events as ev
 from tessera.operators.football import models as md
 from tessera.operators.football import requests as rq
 from tessera.plans import football as fb
-from tessera.plans.common import load
+from tessera.plans.common import load, materialize
 from tessera.session import new_run_dir
 from tessera.sources.text import write_responses
 
@@ -57,7 +57,8 @@ def ratings_at_request_dates(spark: SparkSession, sf_dir: str, r: DataFrame) ->
     players = load(spark, sf_dir, "players")
     members = rq.resolved_members(r, players).filter(F.col("Id").isNotNull())
     wanted = members.select("Id", "date").distinct()
-    dates = [row["date"] for row in wanted.select("date").distinct().collect()]
+    day = F.try_to_date(F.col("date"), "yyyy-MM-dd")
+    dates = [row["date"] for row in wanted.where(day.isNotNull() & (F.length("date") == 10)).select("date").distinct().collect()]
     prof = fb.profiles(spark, sf_dir)
     fitted = md.fit_age_models(prof, sorted(d for d in dates if _is_calendar_date(d)))
     coefs = [(d, m.intercept, m.coef_age, m.coef_age_sq) for d, m in fitted.items()]
@@ -143,15 +144,20 @@ def match_report_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def answer_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One response with a status per request file; each kind is answered by its own job and
-    a failing request only gets its own failure status."""
-    r = routed(spark, sf_dir)
-    out = rq.answer_statuses(
-        r,
-        _predictions(spark, sf_dir, r),
-        _player_reports(spark, sf_dir, r),
-        _match_reports(spark, sf_dir, r),
-    )
+    """One response per request, with its status; each kind is answered by its own job and a
+    failing request only gets its own failure status."""
+    return answer(spark, sf_dir, load(spark, sf_dir, "requests")).select("request_id", "kind", "status")
+
+
+def answer(spark: SparkSession, sf_dir: str, requests: DataFrame) -> DataFrame:
+    """Answers to ``requests`` (a table, or files read by ``read_request_files``) from the tables in
+    ``sf_dir``, written as one JSON object each, with the result, and read back."""
+    r = materialize(spark, rq.route_requests(rq.parse_requests(requests)), "routed-requests")
+    results = [
+        materialize(spark, job(spark, sf_dir, r), label)
+        for job, label in ((_predictions, "predictions"), (_player_reports, "player-reports"), (_match_reports, "match-reports"))
+    ]
+    out = rq.with_results(rq.answer_statuses(r, *results), *results)
     path = new_run_dir(spark, "responses")
     write_responses(out, path)
     return spark.read.schema(out.schema).json(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import shapes as sh
 from tessera.operators import sketches as sk
-from tessera.plans.common import load, materialize
+from tessera.plans.common import input_state, load, materialize
 from tessera.session import new_run_dir
 from tessera.sources.text import (
     mean_lines,
@@ -18,24 +18,27 @@ from tessera.sources.text import (
 
 WORD = "cat"
 
-_STORED: dict[str, str] = {}
+_STORED: dict[tuple, str] = {}
 
 
 def parsed_drawings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw line parsed and validated once, stored as a typed table and read back; the
     sketch queries read this table instead of parsing the JSON text again."""
-    path = _STORED.get(sf_dir)
+    key = input_state(spark, sf_dir, "drawings")
+    path = _STORED.get(key)
     if path is None:
         path = new_run_dir(spark, "parsed-drawings")
         sk.parse_drawings(load(spark, sf_dir, "drawings")).write.parquet(path)
-        _STORED[sf_dir] = path
+        _STORED[key] = path
     return spark.read.parquet(path)
+
+
 FAR_START_K = 100.0
 SHORT_STROKES_K = 3
 
 
 def drawing_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sk.drawing_validation(parsed_drawings(spark, sf_dir))
+    return sk.drawing_validation(load(spark, sf_dir, "drawings"))
 
 
 def sketch_recognition_counts(spark: SparkSession, sf_dir: str, word: str = WORD) -> DataFrame:

@@ -4,6 +4,8 @@ partitioning of the sort, so part files read in order."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,11 @@ def write_ranks(ranks: DataFrame, path: str, ordered: bool = False) -> None:
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``node,rank`` lines with a declared schema (node as text, rank as double)."""
-    return spark.read.schema(RANKS).option("header", "false").csv(path)
+    """Read ``node,rank`` lines: the rank follows the last comma, all before it is the node."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    cut = F.length("value") - F.locate(",", F.reverse("value"))
+    parts = {"node": F.substring("value", F.lit(1), cut), "rank": F.substring_index("value", ",", -1)}
+    return lines.select(*[parts[f.name].cast(f.dataType).alias(f.name) for f in RANKS.fields])
 
 
 def adjacency_lines(adjacency: DataFrame) -> DataFrame:
@@ -89,11 +94,14 @@ def mean_lines(means: DataFrame) -> DataFrame:
 
 
 def read_request_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per request file: request_id (the file name) and body (the whole text)."""
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("request_id"), F.col("value").alias("body")
+    """One row per request file below ``path``, also in its subfolders: request_id (the path below
+    ``path``) and body (the whole text)."""
+    folder = re.sub(r"^\w+:/+", "/", path.rstrip("/")) + "/"
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring(file, F.locate(folder, file) + len(folder), F.length(file))
+    return spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+        below.alias("request_id"), F.col("value").alias("body")
     )
-    return raw
 
 
 def write_responses(responses: DataFrame, path: str) -> None:

@@ -108,10 +108,10 @@ def test_resumed_run_ends_as_uninterrupted(spark, data_root):
 
 
 def test_saved_vector_round_trip(spark):
-    df = spark.createDataFrame([("a", 1.14167), ("b,", 0.15)], "node string, rank double").limit(1)
+    df = spark.createDataFrame([("a", 1.14167), ("b,", 0.15), ('"q', 1.0), ("", 2.0), (" x\r", 3.0)], "node string, rank double")
     path = new_run_dir(spark, "t-save")
     write_ranks(df, path)
-    assert ranks_dict(read_ranks(spark, path)) == {"a": 1.14167}
+    assert ranks_dict(read_ranks(spark, path)) == {"a": 1.14167, "b,": 0.15, '"q': 1.0, "": 2.0, " x\r": 3.0}
 
 
 def test_top_ranked_is_prefix_of_sorted_ranks(spark, data_root):
@@ -135,7 +135,7 @@ def test_salted_hubs_give_the_same_ranks(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     e = plans.edges(spark, folder)
     plain = ri.pagerank(spark, e, new_run_dir(spark, "t-plain"), graph=None)
-    graph = ri.prepare_graph(spark, e, new_run_dir(spark, "t-salted"), hot_degree=3, fanout=4)
+    graph = ri.prepare_graph(spark, e, new_run_dir(spark, "t-salted"), slot_edges=3)
     assert graph.hot.count() > 0
     salted = ri.pagerank(spark, e, new_run_dir(spark, "t-salted-run"), graph=graph)
     assert ranks_dict(plain.ranks) == ranks_dict(salted.ranks)
@@ -147,6 +147,21 @@ def test_resume_after_convergence_returns_the_final_vector(spark):
     first_dir = new_run_dir(spark, "t-stop")
     stopped = ri.pagerank(spark, e, first_dir, tol=0.9, stop_after=3)
     assert stopped.converged and stopped.rounds == 1
-    ri.save_status(spark, stopped, first_dir)
     resumed = ri.resume(spark, e, first_dir, new_run_dir(spark, "t-resume"))
     assert resumed.rounds == 1 and ranks_dict(resumed.ranks) == ranks_dict(stopped.ranks)
+
+
+def test_unfinished_round_is_not_resumed_from(spark, data_root):
+    e = plans.edges(spark, os.path.join(data_root, "sf0.001"))
+    saved = new_run_dir(spark, "t-killed")
+    ri.pagerank(spark, e, saved, stop_after=3)
+    write_ranks(read_ranks(spark, ri.round_path(saved, 3)).limit(5), ri.round_path(saved, 4))
+    assert ri.newest_round(spark, saved) == 3
+
+
+def test_nodes_with_any_text_are_ranked(spark):
+    nodes = ["a,b", '"q', "", "x y", "plain", "a"]
+    e = spark.createDataFrame([(a, b) for a in nodes for b in nodes if a < b] + [("x y", "a,b")], "src string, dst string")
+    got = ranks_dict(ri.pagerank(spark, e, new_run_dir(spark, "t-any")).ranks)
+    want = brute_force_pagerank([(r.src, r.dst) for r in e.collect()])
+    assert set(got) == set(want) and max(abs(got[k] - want[k]) for k in want) <= 1e-4

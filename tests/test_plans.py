@@ -52,3 +52,15 @@ def test_counters_scan_events_once(spark, data_root):
     from tessera.plans.common import load
     plan = physical(ev.player_match_stats(load(spark, folder, "matches"), load(spark, folder, "match_events")))
     assert plan.count("match_events.parquet") == 1
+
+
+def test_stored_tables_follow_their_input(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("players", "match_events", "prior_chemistry"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    matches = spark.read.parquet(os.path.join(source, "matches.parquet"))
+    matches.orderBy("wyId").limit(1).write.parquet(str(tmp_path / "matches.parquet"))
+    few = football.career_totals(spark, str(tmp_path)).count()
+    matches.write.mode("append").parquet(str(tmp_path / "matches.parquet"))
+    assert football.career_totals(spark, str(tmp_path)).count() > few
+    assert football.player_profiles(spark, str(tmp_path)).where("no_of_matches_played > 0").count() > few

@@ -180,6 +180,29 @@ def test_request_files_are_read_whole(spark, scratch):
             f.write(body)
     got = {r["request_id"]: r["body"] for r in read_request_files(spark, scratch).collect()}
     assert got == {"a.json": BODIES["pred"], "b.json": BODIES["player"]}
+    os.makedirs(os.path.join(scratch, "late +1"))
+    with open(os.path.join(scratch, "late +1", "a.json"), "w") as f:
+        f.write("{}")
+    assert {r["request_id"] for r in read_request_files(spark, scratch).collect()} == {"a.json", "b.json", "late +1/a.json"}
+    os.remove(os.path.join(scratch, "late +1", "a.json"))
     kinds = {r["request_id"]: r["kind"] for r in
              rq.route_requests(rq.parse_requests(read_request_files(spark, scratch))).collect()}
     assert kinds == {"a.json": "prediction", "b.json": "player"}
+
+
+def test_a_very_long_text_is_parsed_like_others(spark):
+    body = '{"req_type": 2, "name": "' + "x\\\\" * 100_000 + '",}'
+    rows = spark.createDataFrame([("long", body), ("short", '{"req_type": 2, "name": "a",}')], "request_id string, body string")
+    assert {r.request_id: r.kind for r in rq.route_requests(rq.parse_requests(rows)).collect()} == {"long": "player", "short": "player"}
+
+
+def test_written_answers_hold_the_results(spark, data_root):
+    from tessera.plans.requests import answer
+    from tessera.sources.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    rows = answer(spark, folder, read_table(spark, folder, "requests")).collect()
+    result = {"prediction": "prediction", "player": "player_report", "match": "match_report"}
+    for r in rows:
+        given = [c for c in result.values() if r[c] is not None]
+        assert given == ([result[r.kind]] if r.status == "ok" else [])

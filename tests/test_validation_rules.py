@@ -1,72 +1,26 @@
-"""Drawing validation against a plain Python statement of the five rules, on generated records.
-
-Every record here is generated for the test.
-"""
+"""One rule broken at a time makes a drawing invalid. The record is made up for the tests."""
 
 import json
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
-
 from tessera.operators import sketches as sk
 
-
-def python_rules(line: str) -> bool:
-    """The five record rules, written directly in Python for comparison."""
-    try:
-        rec = json.loads(line)
-    except ValueError:
-        return False
-    if not isinstance(rec, dict):
-        return False
-    word, country = rec.get("word"), rec.get("countrycode")
-    recog, key, drawing = rec.get("recognized"), rec.get("key_id"), rec.get("drawing")
-    if not isinstance(word, str) or not all(c.isalpha() or c.isspace() for c in word):
-        return False
-    if not (isinstance(country, str) and len(country) == 2 and all("A" <= c <= "Z" for c in country)):
-        return False
-    if isinstance(recog, bool):
-        pass
-    elif isinstance(recog, (int, float)) and recog in (0, 1):
-        pass
-    else:
-        return False
-    if not (isinstance(key, str) and len(key) == 16 and all("0" <= c <= "9" for c in key)):
-        return False
-    if not isinstance(drawing, list) or not drawing:
-        return False
-    for stroke in drawing:
-        if not (isinstance(stroke, list) and len(stroke) == 2):
-            return False
-        xs, ys = stroke
-        if not (isinstance(xs, list) and isinstance(ys, list) and len(xs) == len(ys)):
-            return False
-        if not all(type(v) is int and -(2 ** 63) <= v < 2 ** 63 for v in xs + ys):
-            return False
-    return True
-
-
-coord = st.one_of(st.integers(0, 255), st.integers(0, 255), st.floats(0, 5).map(lambda f: round(f, 1)), st.none())
-axis = st.lists(coord, max_size=3)
-stroke = st.one_of(st.tuples(axis, axis).map(list), st.lists(axis, max_size=3))
-records = st.fixed_dictionaries(
-    {},
-    optional={
-        "word": st.one_of(st.text(alphabet="abcé ß1\t-", max_size=6), st.integers(0, 3), st.none()),
-        "countrycode": st.one_of(st.sampled_from(["US", "us", "USA", "D", "DE"]), st.integers(0, 3)),
-        "recognized": st.one_of(st.booleans(), st.sampled_from([0, 1, 2, 0.0, 1.0, "true", None])),
-        "key_id": st.one_of(st.from_regex(r"\A[0-9]{15,17}\Z"), st.integers(0, 10 ** 16)),
-        "drawing": st.one_of(st.lists(stroke, max_size=3), st.integers(0, 1)),
-        "timestamp": st.sampled_from(["2017-03-04 10:00:00 UTC", "junk", ""]),
-    },
-)
-
-
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(records, min_size=20, max_size=40))
-def test_validation_matches_python_rules(spark, recs):
-    lines = [json.dumps(r, ensure_ascii=False) for r in recs]
-    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
-    got = {r["line"]: r["valid"] for r in sk.drawing_validation(df.select("line")).collect()}
-    for x in lines:
-        assert got[x] == python_rules(x), x
+VALID = {"word": "ice cream", "countrycode": "DE", "recognized": True, "key_id": "1234567890123456",
+         "timestamp": "2017-03-04 10:00:00 UTC", "drawing": [[[0, 255], [7, 8]], [[], []]]}
+STILL_VALID = [{}, {"word": "été"}, {"recognized": 0}, {"recognized": 1.0}, {"timestamp": "junk"}, {"drawing": [[[1], [2]]]}]
+BREAKING = [
+    {"word": "cat7"}, {"word": "a-b"}, {"word": 3}, {"word": None},
+    {"countrycode": "de"}, {"countrycode": "DEU"}, {"countrycode": "D"}, {"countrycode": 1},
+    {"recognized": 2}, {"recognized": "true"}, {"recognized": None},
+    {"key_id": "123456789012345"}, {"key_id": "12345678901234567"}, {"key_id": 1234567890123456}, {"key_id": "12345678901234x6"},
+    {"drawing": []}, {"drawing": 1}, {"drawing": [[[1], [2], [3]]]}, {"drawing": [[[1, 2], [3]]]},
+    {"drawing": [[[1.5], [2]]]}, {"drawing": [[[None], [2]]]}, {"drawing": [[[1], [2]], 5]},
+]
+
+
+def test_each_rule_alone(spark):
+    changes = [(c, True) for c in STILL_VALID] + [(c, False) for c in BREAKING]
+    lines = {json.dumps(VALID | c): valid for c, valid in changes}
+    lines |= {json.dumps({k: v for k, v in VALID.items() if k != gone}): False for gone in ("word", "countrycode", "recognized", "key_id", "drawing")}
+    lines |= {json.dumps(VALID)[:-3]: False, "": False, "[1]": False}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r["line"]: r["valid"] for r in sk.drawing_validation(df).collect()} == lines
