@@ -15,6 +15,7 @@ refines the groups of the pass before, and suffixes that are alone in their grou
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def _kept(text: bytes, spans: np.ndarray) -> tuple[int, bytes]:
     return len(text), b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
 
 
+@F.arrow_udf("string")
+def _whole_characters(column: pa.Array) -> pa.Array:
+    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
+
+
 def cut_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", out: str = "cut") -> DataFrame:
     """Find every byte covered by a ``length``-byte string that also starts earlier: in a document
     with a smaller id, or in the same one further ahead. Strings never cross documents and are
@@ -52,7 +58,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
     """``docs`` with the repeated strings taken out of ``text_col``; null texts stay null. A
     character that loses some of its bytes is dropped."""
     out = free_name(docs, "cut")
-    kept = F.when(F.col(text_col).isNotNull(), F.regexp_replace(F.decode(F.col(f"{out}.kept"), "UTF-8"), "�", ""))
+    kept = F.when(F.col(text_col).isNotNull(), _whole_characters(F.col(f"{out}.kept")))
     return cut_repeated_bytes(docs, length, id_col, text_col, out).withColumn(text_col, kept).drop(out)
 
 

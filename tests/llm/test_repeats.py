@@ -88,3 +88,10 @@ def test_texts_after_removal(spark):
     got = {r.doc_id: r.text for r in remove_repeated_bytes(docs).collect()}
     assert got == {1: passage, 2: "new  start ", 3: None, 4: "a  b"}
     assert docs.select(F.sha2("text", 256)).first()[0] == hashlib.sha256(passage.encode()).hexdigest()
+
+
+def test_a_cut_character_is_dropped(spark):
+    """The last byte of the first character is the same in both texts, and so is all that follows."""
+    rest = "".join(random.Random(6).choices("abcdefgh", k=120))
+    docs = spark.createDataFrame([(1, "é" + rest), (2, "ok\ufffd ĩ" + rest)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_bytes(docs).collect()} == {1: "é" + rest, 2: "ok\ufffd "}
