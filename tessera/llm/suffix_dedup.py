@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import free_name, read_documents, without
@@ -34,9 +34,12 @@ def _kept(text: bytes, spans: np.ndarray) -> tuple[int, bytes]:
     return len(text), b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
 
 
-@F.arrow_udf("string")
-def _whole_characters(column: pa.Array) -> pa.Array:
-    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
+def _whole_characters(data: Column) -> Column:
+    @F.arrow_udf("string")
+    def decoded(column: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
+
+    return decoded(data)
 
 
 def cut_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", out: str = "cut") -> DataFrame:
