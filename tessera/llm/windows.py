@@ -237,6 +237,11 @@ def _settle(windows: Windows, order: list[str], runs: pa.Table) -> Iterator[pa.R
         yield rows(*(p[rest] for p in place.values()), np.full(rest.sum(), n), [d[rest] for d in digits])
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches, as the arrays made from a text are several times its size."""
+    return (batch.slice(low, rows) for batch in batches for low in range(0, len(batch), rows))
+
+
 def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> DataFrame:
     """Spans of ``docs`` (columns ``doc``, ``rev``, ``body``: id, version, UTF-8 bytes) covered by
     windows that also occur at a smaller ``order``, some of ``doc``, ``rev`` and ``start``.
@@ -248,7 +253,7 @@ def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> Da
     sketch = Sketch.sized(3 * size // n)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             found = [r[3:5] for text in batch.column(0).to_pylist() for r in windows.runs(text)]
             if found:
                 yield sketch.blobs(*(np.concatenate(x) for x in zip(*found, strict=True)))
@@ -256,7 +261,7 @@ def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> Da
     maps = sketch.merge(docs.select("body").mapInArrow(sketched, "slice int, cells binary, tags binary"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             rows: list[tuple[np.ndarray, ...]] = []
             bodies: list[bytes | None] = []
             for doc, rev, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
