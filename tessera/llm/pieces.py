@@ -51,30 +51,34 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> Da
     the highest sum of scores. Of equal splits, the one whose last piece is shortest stays."""
     own = words.columns
     longest, least = pieces.agg(F.max(F.length("piece")), F.min("score")).first()
-    ends = F.sequence(F.lit(1), F.length("word"))
-    spans = F.flatten(F.transform(ends, lambda e: F.transform(
-        F.sequence(F.lit(1), F.least(e, F.lit(longest))), lambda n: F.struct(e.alias("end"), n.alias("size")))))
-    parts = words.select(*own, F.explode(spans).alias("span")).select(
-        *own, "span", F.expr("substring(word, span.end - span.size + 1, span.size)").alias("piece"))
-    found = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or span.size = 1")
-    edges = found.select(*own, "span.end", "span.size", "id", "score")
+    ends = words.select(*own, F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
+    parts = ends.select(*own, "end", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size"))
+    parts = parts.withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
+    found = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
+    # A character that is no piece is carried as its negative code point and spelled at the end.
+    edges = found.select(*own, "end", "size", F.coalesce("id", -F.ascii("piece")).alias("id"),
+                         F.coalesce("score", (least - 10) * F.octet_length("piece")).alias("score"))
     listed = ", ".join(f"`{c}` {t}" for c, t in words.dtypes)
     lattice = edges.mapInArrow(_gathered, f"{listed}, edges array<struct<end: int, size: int, id: int, score: double>>")
-
-    def option(edge: Column) -> Column:
-        digits = F.hex(F.encode(F.substring("word", edge["end"], F.lit(1)), "UTF-8"))
-        spelled = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.get(
-            F.lit(byte_ids), F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int")))
-        return F.struct(edge["end"].alias("end"), edge["size"].alias("size"), F.coalesce(edge["score"], least - 10 * F.length(digits)).alias("score"),
-                        F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(spelled).alias("ids"))
-
     # Element e of the state is the best split of the first e characters.
     fold = """aggregate(edges, array(struct(0D as score, cast(array() as array<int>) as ids)), (best, e) -> case
-        when size(best) = e.end then array_append(best, struct(best[e.end - e.size].score + e.score as score, concat(best[e.end - e.size].ids, e.ids) as ids))
+        when size(best) = e.end then array_append(best, struct(best[e.end - e.size].score + e.score as score, array_append(best[e.end - e.size].ids, e.id) as ids))
         when best[e.end - e.size].score + e.score > best[e.end].score then array_append(slice(best, 1, e.end),
-            struct(best[e.end - e.size].score + e.score as score, concat(best[e.end - e.size].ids, e.ids) as ids))
+            struct(best[e.end - e.size].score + e.score as score, array_append(best[e.end - e.size].ids, e.id) as ids))
         else best end, best -> element_at(best, -1).ids)"""
-    return lattice.withColumn("edges", F.transform("edges", option)).select(*own, F.expr(fold).alias("ids"))
+    split = lattice.select(*own, F.expr(fold).alias("ids"))
+    spelled = F.flatten(F.transform("ids", lambda i: F.when(i > 0, F.array(i)).otherwise(_spelled(-i, byte_ids))))
+    return split.withColumn("ids", F.when(F.array_min("ids") <= 0, spelled).otherwise(F.col("ids")))
+
+
+def _spelled(point: Column, byte_ids: list[int]) -> Column:
+    """Ids of the UTF-8 bytes of a code point."""
+    tail = lambda shift: F.shiftright(point, shift).bitwiseAND(63) + 128
+    values = (F.when(point < 0x80, F.array(point))
+              .when(point < 0x800, F.array(F.shiftright(point, 6) + 0xC0, tail(0)))
+              .when(point < 0x10000, F.array(F.shiftright(point, 12) + 0xE0, tail(6), tail(0)))
+              .otherwise(F.array(F.shiftright(point, 18) + 0xF0, tail(12), tail(6), tail(0))))
+    return F.transform(values, lambda b: F.get(F.lit(byte_ids), b))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

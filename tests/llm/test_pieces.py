@@ -27,10 +27,10 @@ def test_best_split(spark):
     rng = random.Random(4)
     scores = {"".join(rng.choices("abc", k=rng.randint(1, 4))): float(-rng.randint(1, 40)) for _ in range(30)}
     scores.pop("c", None)
-    table = spark.createDataFrame([(p, i, s) for i, (p, s) in enumerate(scores.items())], "piece string, id int, score double")
+    table = spark.createDataFrame([(p, i, s) for i, (p, s) in enumerate(scores.items(), 1)], "piece string, id int, score double")
     words = spark.createDataFrame([("".join(rng.choices("abc", k=rng.randint(1, 9))), i) for i in range(80)], "word string, n int").dropDuplicates(["word"])
-    names = {i: p for i, p in enumerate(scores)}
-    unknown = min(scores.values()) - 20
+    names = {i: p for i, p in enumerate(scores, 1)}
+    unknown = min(scores.values()) - 10
     for r in pieces.encode_words(words, table, list(range(1000, 1256))).collect():
         split = [names.get(i) or chr(i - 1000) for i in r.ids]
         assert "".join(split) == r.word
