@@ -32,42 +32,53 @@ def vocabulary(path: str) -> dict[str, float]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
 
 
-def count_pieces(words: Iterable[str], pieces: dict[str, float], longest: int, unknown: float) -> dict[str, int]:
-    """Tokens of each word's best split. Ties go to the split with fewer tokens. A character that
-    is in no piece counts as its UTF-8 bytes, each with the score ``unknown``."""
+def trie_of(words: Iterable[tuple[str, object]]) -> dict:
+    """Nested dictionaries by letter; the value of a word is under the empty letter."""
     trie: dict = {}
-    for word in words:
+    for word, value in words:
         node = trie
         for letter in word:
             node = node.setdefault(letter, {})
-        node[""] = word
+        node[""] = value
+    return trie
+
+
+def count_pieces(words: Iterable[str], pieces: dict, unknown: float) -> dict[str, int]:
+    """Tokens of each word's best split; ``pieces`` is a trie of scores. Ties go to the split with
+    fewer tokens. A character that is no piece may also count as its UTF-8 bytes, each with the
+    score ``unknown``."""
     counts = {}
-    # Per node: the path to it and, for each of its ends, the best score and the tokens for it.
-    stack = [(trie, SPACE, [(0.0, 0), _best([(0.0, 0)], SPACE, pieces, longest, unknown)])]
+    # Per node: the pieces begun before it that may go on, each with the best score and minus the
+    # tokens at its start. The last one begins here.
+    space = _further([(pieces, 0.0, 0)], SPACE, pieces, unknown)
+    stack = [(trie_of((w, w) for w in words), space)]
     while stack:
-        node, path, best = stack.pop()
+        node, begun = stack.pop()
         for letter, below in node.items():
             if letter:
-                further = path + letter
-                stack.append((below, further, [*best[-longest:], _best(best, further, pieces, longest, unknown)]))
+                stack.append((below, _further(begun, letter, pieces, unknown))
             else:
-                counts[below] = -best[-1][1]
+                counts[below] = -begun[-1][2]
     return counts
 
 
-def _best(best: list[tuple[float, int]], path: str, pieces: dict[str, float], longest: int, unknown: float) -> tuple[float, int]:
-    """Best (score, minus tokens) of ``path``, given those of its last prefixes."""
-    found = None
-    for size in range(1, min(longest, len(path)) + 1):
-        if (score := pieces.get(path[-size:])) is not None:
-            before = best[-size]
-            if found is None or (before[0] + score, before[1] - 1) > found:
-                found = (before[0] + score, before[1] - 1)
-    if path[-1] not in pieces:
-        size = len(path[-1].encode("utf-8", "surrogatepass"))
-        alone = (best[-1][0] + size * unknown, best[-1][1] - size)
-        found = alone if found is None else max(found, alone)
-    return found
+def _further(begun: list[tuple[dict, float, int]], letter: str, pieces: dict, unknown: float) -> list[tuple[dict, float, int]]:
+    """One letter on."""
+    after, best, tokens = [], None, 0
+    for piece, score, count in begun:
+        if (piece := piece.get(letter)) is not None:
+            after.append((piece, score, count))
+            if (own := piece.get("")) is not None:
+                own += score
+                if best is None or own > best or (own == best and count - 1 > tokens):
+                    best, tokens = own, count - 1
+    if "" not in pieces.get(letter, ()):
+        size = len(letter.encode("utf-8", "surrogatepass"))
+        own = begun[-1][1] + size * unknown
+        if best is None or own > best or (own == best and begun[-1][2] - size > tokens):
+            best, tokens = own, begun[-1][2] - size
+    after.append((pieces, best, tokens))
+    return after
 
 
 def _blocks(text: str | None) -> Iterator[list[str]]:
@@ -77,18 +88,19 @@ def _blocks(text: str | None) -> Iterator[list[str]]:
 def token_count(text: Column, pieces: dict[str, float]) -> Column:
     """Tokens of a text: the sum over its words, which white space separates. Null, empty and blank
     texts have none."""
-    longest, unknown = max(map(len, pieces)), min(pieces.values()) - 10
+    unknown = min(pieces.values()) - 10
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
         known: dict[str, int] = {}
+        trie = trie_of(pieces.items())
         totals = [0] * len(texts)
         held: list[tuple[int, list[str]]] = []
 
         def add_up() -> None:
             if len(known) > REMEMBERED:
                 known.clear()
-            known.update(count_pieces({w for _, words in held for w in words}.difference(known), pieces, longest, unknown))
+            known.update(count_pieces({w for _, words in held for w in words}.difference(known), trie, unknown))
             for i, words in held:
                 totals[i] += sum(map(known.__getitem__, words))
             held.clear()

@@ -25,7 +25,7 @@ def test_counts_equal_all_splits():
     letters = token_counts.SPACE + "abé\U0001f600"
     pieces = {"".join(rng.choices(letters[:4], k=rng.randint(1, 4))): float(-rng.randint(1, 40)) for _ in range(40)}
     words = {"".join(rng.choices(letters[1:], k=rng.randint(1, 9))) for _ in range(200)}
-    got = token_counts.count_pieces(words, pieces, max(map(len, pieces)), -60.0)
+    got = token_counts.count_pieces(words, token_counts.trie_of(pieces.items()), -60.0)
     assert got == {w: -brute_count(token_counts.SPACE + w, pieces, -60.0)[1] for w in words}
 
 
