@@ -56,7 +56,7 @@ def count_pieces(words: Iterable[str], pieces: dict, unknown: float) -> dict[str
         node, begun = stack.pop()
         for letter, below in node.items():
             if letter:
-                stack.append((below, _further(begun, letter, pieces, unknown))
+                stack.append((below, _further(begun, letter, pieces, unknown)))
             else:
                 counts[below] = -begun[-1][2]
     return counts
