@@ -183,7 +183,7 @@ def decode(token_ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def joined(column: pa.Array) -> pa.Array:
-        rows = (None if ids is None else b"".join(map(spelled.__getitem__, ids))[1:].decode("utf-8", "replace") for ids in column.to_pylist())
+        rows = (b"".join(map(spelled.__getitem__, ids.as_py()))[1:].decode("utf-8", "replace") if ids.is_valid else None for ids in column)
         return pa.array(rows, pa.string())
 
     return joined(token_ids)
