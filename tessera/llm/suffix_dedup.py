@@ -15,8 +15,7 @@ refines the groups of the pass before, and suffixes that are alone in their grou
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import free_name, read_documents, without
@@ -34,35 +33,34 @@ def _kept(text: bytes, spans: np.ndarray) -> tuple[int, bytes]:
     return len(text), b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
 
 
-def _whole_characters(data: Column) -> Column:
-    @F.arrow_udf("string")
-    def decoded(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
+def _kept_characters(text: bytes, spans: np.ndarray) -> tuple[int, bytes]:
+    """As :func:`_kept`, without characters that lost some of their bytes."""
+    total, left = _kept(text, spans)
+    return total, left.decode("utf-8", "ignore").encode() if len(spans) else left
 
-    return decoded(data)
 
-
-def cut_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", out: str = "cut") -> DataFrame:
+def cut_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", out: str = "cut", whole_characters: bool = False) -> DataFrame:
     """Find every byte covered by a ``length``-byte string that also starts earlier: in a document
     with a smaller id, or in the same one further ahead. Strings never cross documents and are
     judged on the input; the earlier and the later string may overlap.
 
     Adds the column ``out``, a struct of ``total`` (bytes of the text), ``kept`` (the bytes left) and
-    ``spans`` (maximal removed runs); a column of that name is replaced. A null text counts as
+    ``spans`` (maximal removed runs); a column of that name is replaced. With ``whole_characters``,
+    ``kept`` also lacks characters that lost some of their bytes. A null text counts as
     empty. A missing id comes before all others. Rows that agree in id and text are one document
     read twice and get equal results; rows with one id and different texts are ordered by a hash of
     the text. An empty table gives an empty result.
     """
     windows = Windows(length, _bytes, lambda tokens: _CODES[tokens], "uint8")
-    return without_later_occurrences(without(docs, [out]), windows, ["doc", "rev", "start"], _kept, id_col, text_col, out)
+    return without_later_occurrences(without(docs, [out]), windows, ["doc", "rev", "start"], _kept_characters if whole_characters else _kept, id_col, text_col, out)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated strings taken out of ``text_col``; null texts stay null. A
     character that loses some of its bytes is dropped."""
     out = free_name(docs, "cut")
-    kept = F.when(F.col(text_col).isNotNull(), _whole_characters(F.col(f"{out}.kept")))
-    return cut_repeated_bytes(docs, length, id_col, text_col, out).withColumn(text_col, kept).drop(out)
+    kept = F.when(F.col(text_col).isNotNull(), F.col(f"{out}.kept").cast("string"))
+    return cut_repeated_bytes(docs, length, id_col, text_col, out, whole_characters=True).withColumn(text_col, kept).drop(out)
 
 
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:

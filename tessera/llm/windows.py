@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, id_key, store, text_key
+from tessera.llm.common import free_name, id_key, small_batches, store, text_key
 
 #: Tokens handled at once, so that the arrays stay in the processor's cache.
 SEGMENT = 1 << 16
@@ -237,11 +237,6 @@ def _settle(windows: Windows, order: list[str], runs: pa.Table) -> Iterator[pa.R
         yield rows(*(p[rest] for p in place.values()), np.full(rest.sum(), n), [d[rest] for d in digits])
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches, as the arrays made from a text are several times its size."""
-    return (batch.slice(low, rows) for batch in batches for low in range(0, len(batch), rows))
-
-
 def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> DataFrame:
     """Spans of ``docs`` (columns ``doc``, ``rev``, ``body``: id, version, UTF-8 bytes) covered by
     windows that also occur at a smaller ``order``, some of ``doc``, ``rev`` and ``start``.
@@ -253,15 +248,16 @@ def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> Da
     sketch = Sketch.sized(3 * size // n)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in batches:
             found = [r[3:5] for text in batch.column(0).to_pylist() for r in windows.runs(text)]
             if found:
                 yield sketch.blobs(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
-    maps = sketch.merge(docs.select("body").mapInArrow(sketched, "slice int, cells binary, tags binary"))
+    with small_batches(docs.sparkSession):
+        maps = sketch.merge(docs.select("body").mapInArrow(sketched, "slice int, cells binary, tags binary"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in batches:
             rows: list[tuple[np.ndarray, ...]] = []
             bodies: list[bytes | None] = []
             for doc, rev, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -275,8 +271,9 @@ def later_occurrences(docs: DataFrame, windows: Windows, order: list[str]) -> Da
                 columns = [pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(bodies, pa.binary())], ["doc", "rev", "start", "count", "anchor", "digest", "tokens"])
 
-    runs = store(docs.select("doc", "rev", "body").mapInArrow(
-        listed, "doc long, rev long, start long, count long, anchor long, digest long, tokens binary"), "repeated-runs")
+    with small_batches(docs.sparkSession):
+        runs = store(docs.select("doc", "rev", "body").mapInArrow(
+            listed, "doc long, rev long, start long, count long, anchor long, digest long, tokens binary"), "repeated-runs")
     maps.destroy()
 
     # An anchor in very many runs is compared in parts, which are brought together below.
@@ -336,15 +333,20 @@ def without_later_occurrences(
 
     @F.arrow_udf("struct<total: bigint, kept: binary, spans: array<struct<start: bigint, end: bigint>>>")
     def cut(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
-        rows = []
+        totals, left, removed = [], [], []
         for i, text in enumerate(texts):
             at, many = starts[i].values, sizes[i].values
             spans = merged_spans(at.to_numpy(), many.to_numpy()) if at else np.zeros((0, 2), np.int64)
-            total, left = kept(text.as_py(), spans)
-            rows.append({"total": total, "kept": left, "spans": [{"start": a, "end": b} for a, b in spans.tolist()]})
-        return pa.array(rows, pa.struct([
-            ("total", pa.int64()), ("kept", pa.binary()),
-            ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
+            total, rest = kept(text.as_py(), spans)
+            totals.append(total)
+            left.append(rest)
+            removed.append(spans)
+        ends = np.cumsum([0, *map(len, removed)])
+        places = np.concatenate([np.zeros((0, 2), np.int64), *removed])
+        pairs = pa.StructArray.from_arrays([pa.array(places[:, 0]), pa.array(places[:, 1])], ["start", "end"])
+        return pa.StructArray.from_arrays(
+            [pa.array(totals, pa.int64()), pa.array(left, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
+            ["total", "kept", "spans"])
 
     return keyed.join(spans, [doc, rev], "left").withColumn(
         out, cut(body, F.col(f"{place}.{start}"), F.col(f"{place}.{size}"))).select(*[F.col(f"`{c}`") for c in docs.columns], out)
