@@ -31,7 +31,7 @@ _MARKS = r"\x00-@\[-`{-~"
 #: hardly ever mix. Longer words are cut, so the lattice of one is never large.
 WORD = f"{SPACE}?[^{SPACE}{_MARKS}]{{1,24}}|{SPACE}?[{_MARKS}]{{1,24}}|{SPACE}"
 #: Bytes of text in one block.
-BLOCK = 24 << 20
+BLOCK = 16 << 20
 
 
 def read_pieces(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[int]]:
