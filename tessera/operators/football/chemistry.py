@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.football.metrics import match_ratings
+from tessera.operators.football.metrics import match_ratings, season_of
 
 INITIAL_CHEMISTRY = 0.5
 
@@ -44,7 +44,7 @@ def player_pairs(facts: DataFrame) -> DataFrame:
     )
 
 
-def chemistry_deltas(changes: DataFrame) -> DataFrame:
+def _deltas(changes: DataFrame) -> DataFrame:
     """Chemistry change of each starter pair: size = |(c1 + c2) / 2|; positive for teammates
     whose changes share a sign and for opponents whose changes differ, negative otherwise."""
     p = _pairs(changes, ["change"])
@@ -53,11 +53,27 @@ def chemistry_deltas(changes: DataFrame) -> DataFrame:
     size = F.abs((c1 + c2) / F.lit(2.0))
     agree = (c1 * c2) >= 0
     return p.select(
-        "match_date", "label", "player_1", "player_2", same_team.alias("same_team"),
+        "match_date", "label", "player_1", "player_2", "team_1", same_team.alias("same_team"),
         F.when(agree == same_team, size).otherwise(-size).alias("delta"),
     )
 
 
+def chemistry_deltas(changes: DataFrame) -> DataFrame:
+    """Chemistry change of each starter pair in each match."""
+    return _deltas(changes).drop("team_1")
+
+
+def team_chemistry_by_season(changes: DataFrame, initial: float = INITIAL_CHEMISTRY) -> DataFrame:
+    """Per team and season, its teammate pairs and their mean chemistry: ``initial`` plus what each
+    pair gained in that season's matches for the team."""
+    pairs = _deltas(changes).where("same_team").groupBy(
+        F.col("team_1").alias("team_Id"), season_of(F.col("match_date")).alias("season"), "player_1", "player_2"
+    ).agg((F.sum("delta") + initial).alias("chemistry"))
+    return pairs.groupBy("team_Id", "season").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("chemistry").alias("mean_chemistry")
+    )
+
+
 def pair_chemistry(
     deltas: DataFrame, prior: DataFrame, initial: float = INITIAL_CHEMISTRY
 ) -> DataFrame:

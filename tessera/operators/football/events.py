@@ -7,14 +7,16 @@ each map task as a single row; only then is the small result joined to the lineu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import has_tag
 from tessera.sources.schemas import FACT_COLUMNS
 
 PASS, DUEL, FREE_KICK, SHOT, FOUL, OWN_GOAL = 8, 1, 3, 10, 2, 102
+PENALTY = 35  # subEventId of a free kick
 ACCURATE, NOT_ACCURATE, KEY_PASS, GOAL = 1801, 1802, 302, 101
+RED_CARD, YELLOW_CARD = 1701, 1702
 DUEL_LOST, DUEL_NEUTRAL, DUEL_WON = 701, 702, 703
 COUNTED_EVENTS = (PASS, DUEL, FREE_KICK, SHOT, FOUL, OWN_GOAL)
 # Counters aggregated per (matchId, playerId), in the order of counter_expressions().
@@ -60,6 +62,40 @@ def lineups(matches: DataFrame) -> DataFrame:
     )
 
 
+def appearances(matches: DataFrame) -> DataFrame:
+    """The lineup rows plus everyone who came on, with ``minutes_played`` and ``is_substituted``.
+
+    Starters enter at minute 0, others at their first substitution; whoever is not replaced stays
+    to minute 90. Substitutions without a minute are ignored. A team's players are worked out
+    within its own header, so nothing is shuffled beyond the removal of repeated headers.
+    """
+    teams = unique_headers(matches).select(
+        F.col("wyId").alias("matchId"), match_date().alias("match_date"), "label", "venue", "gameweek",
+        "duration", F.explode("teamsData").alias("_key", "_team"),
+    )
+    none = F.array().cast("array<bigint>")
+    made = teams.select(
+        "*",
+        F.coalesce(F.col("_team.formation.lineup.playerId"), none).alias("_starters"),
+        F.filter("_team.formation.substitutions", lambda s: s["minute"].isNotNull()).alias("_subs"),
+    )
+    came_on = F.filter(F.coalesce(F.col("_subs.playerIn"), none), lambda p: p.isNotNull())
+    substitutes = F.array_distinct(F.filter(came_on, lambda p: ~F.coalesce(F.array_contains("_starters", p), F.lit(False))))
+    players = made.select("*", F.explode(F.concat("_starters", substitutes)).alias("player_Id"))
+
+    def first_minute(side: str) -> Column:
+        return F.array_min(F.transform(F.filter("_subs", lambda s: s[side] == F.col("player_Id")), lambda s: s["minute"]))
+
+    timed = players.select("*", first_minute("playerIn").alias("_in"), first_minute("playerOut").alias("_out"))
+    started = F.coalesce(F.array_contains("_starters", F.col("player_Id")), F.lit(True))
+    entered = F.when(started, F.lit(0)).otherwise(F.col("_in"))
+    return timed.select(
+        "matchId", "match_date", "label", F.col("_team.teamId").alias("team_Id"), "player_Id", "venue", "gameweek",
+        "duration", F.greatest(F.coalesce("_out", F.lit(90)) - entered, F.lit(0)).cast("bigint").alias("minutes_played"),
+        (F.col("_in").isNotNull() | F.col("_out").isNotNull()).cast("bigint").alias("is_substituted"),
+    )
+
+
 def starter_events(match_events: DataFrame, lineup_rows: DataFrame) -> DataFrame:
     """Events whose (matchId, playerId) is a starter of that match; repeats kept."""
     starters = lineup_rows.select("matchId", F.col("player_Id").alias("playerId"))
@@ -131,6 +167,10 @@ def event_counters(match_events: DataFrame) -> DataFrame:
     )
 
 
+#: Columns of the fact table that hold a fixed value unless the rows or counters bring their own.
+_FIXED = {"no_of_penalties_scored": 0, "minutes_played": 90, "is_substituted": 0, "yellow_card": 0, "red_card": 0}
+
+
 def facts_from_counters(lineup_rows: DataFrame, counters: DataFrame) -> DataFrame:
     """The fact table: one row per lineup row, counters of that match and player (0 if none)."""
     c = counters.withColumnRenamed("playerId", "player_Id")
@@ -138,10 +178,8 @@ def facts_from_counters(lineup_rows: DataFrame, counters: DataFrame) -> DataFram
     zero = F.lit(0).cast("bigint")
     cols = {n: F.coalesce(F.col(n), zero) for n in COUNTER_NAMES}
     cols["no_of_goals"] = cols["freekick_goals"] + cols["shot_goals"]
-    cols["no_of_penalties_scored"] = zero
-    cols["minutes_played"] = F.lit(90).cast("bigint")
-    for n in ("is_substituted", "yellow_card", "red_card"):
-        cols[n] = zero
+    for n, value in _FIXED.items():
+        cols[n] = F.coalesce(F.col(n), zero) if n in joined.columns else F.lit(value).cast("bigint")
     return joined.select(
         *[cols[n].alias(n) if n in cols else F.col(n) for n in FACT_COLUMNS]
     )
@@ -152,6 +190,34 @@ def player_match_stats(matches: DataFrame, match_events: DataFrame) -> DataFrame
     return facts_from_counters(lineups(matches), event_counters(match_events))
 
 
+def full_match_stats(matches: DataFrame, match_events: DataFrame) -> DataFrame:
+    """The fact table for everyone who played, substitutes included, with minutes, cards and
+    penalties from the feed. Cards come with events of any type, so all events are read."""
+    yellow, red = _tag(YELLOW_CARD), _tag(RED_CARD)
+    scored = _is(FREE_KICK) & (F.col("subEventId") == PENALTY) & _tag(GOAL)
+    counters = match_events.where(F.col("eventId").isin(*COUNTED_EVENTS) | yellow | red).groupBy("matchId", "playerId").agg(
+        *[F.count_if(e).alias(c) for c, e in counter_expressions().items()],
+        F.count_if(scored).alias("no_of_penalties_scored"),
+        F.max(yellow.cast("bigint")).alias("yellow_card"),
+        F.max(red.cast("bigint")).alias("red_card"),
+    )
+    return facts_from_counters(appearances(matches), counters)
+
+
+def connected_passes(match_events: DataFrame) -> DataFrame:
+    """One edge (``src``, ``dst``: player ids as text) for each accurate pass whose next event in
+    the match period is a teammate's. An event delivered again counts once, at its first arrival;
+    player 0 stands for nobody."""
+    passed = (_is(PASS) & _tag(ACCURATE)).alias("passed")
+    first = F.min_by(F.struct("matchId", "matchPeriod", "eventSec", "teamId", "playerId", passed), F.col("received_at"))
+    events = match_events.groupBy("id").agg(first.alias("e")).select("id", "e.*")
+    in_order = Window.partitionBy("matchId", "matchPeriod").orderBy("eventSec", "id")
+    followed = events.withColumn("next", F.lead(F.struct("teamId", "playerId")).over(in_order))
+    return followed.where(
+        "passed and next.teamId = teamId and next.playerId != playerId and playerId != 0 and next.playerId != 0"
+    ).select(F.col("playerId").cast("string").alias("src"), F.col("next.playerId").cast("string").alias("dst"))
+
+
 def match_results(matches: DataFrame) -> DataFrame:
     """Split 'Home - Away, h - a' into teams, integer scores and the winner (null on a draw)."""
     m = unique_headers(matches).select(match_date().alias("match_date"), "label").distinct()

@@ -9,7 +9,7 @@ round is a single job and only two counts per round reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -33,6 +33,8 @@ class RankRun:
     rounds: int
     converged: bool
     path: str
+    #: Of each round run here: its number, the nodes ranked and those that moved by the tolerance.
+    changes: list[tuple[int, int, int]] = field(default_factory=list)
 
 
 def round_path(run_dir: str, r: int) -> str:
@@ -108,27 +110,28 @@ def _iterate(spark, edges, run_dir, g: Graph, tol, max_iter, ranks, start_round,
     if ranks is None:
         write_ranks(initial_ranks(edges), round_path(run_dir, 0))
         ranks = read_ranks(spark, round_path(run_dir, 0))
-    current, r, converged = ranks, start_round, False
+    current, r, converged, changes = ranks, start_round, False, []
     while r < max_iter:
         path = round_path(run_dir, r + 1)
         # A vector made by a round ranks every destination already; only the first round from
         # the seed vector needs the destination set.
         dsts = g.dsts if r == 0 else None
-        converged = _write_round(rank_round(g.shares, dsts, current, hot=g.hot), path, tol)
-        current, r = read_ranks(spark, path), r + 1
+        nodes, moved = _write_round(rank_round(g.shares, dsts, current, hot=g.hot), path, tol)
+        current, r, converged = read_ranks(spark, path), r + 1, moved == 0
+        changes.append((r, nodes, moved))
         if converged or (stop_after is not None and r >= stop_after):
             break
-    return RankRun(current, r, converged, round_path(run_dir, r))
+    return RankRun(current, r, converged, round_path(run_dir, r), changes)
 
 
-def _write_round(ranked: DataFrame, path: str, tol: float) -> bool:
-    """Write one round's vector and report whether every node moved by less than ``tol``
-    (a node without a previous rank counts as 1.0)."""
+def _write_round(ranked: DataFrame, path: str, tol: float) -> tuple[int, int]:
+    """Write one round's vector and report its nodes and how many moved by at least ``tol`` (a node
+    without a previous rank counts as 1.0)."""
     change = F.abs(F.coalesce("previous", F.lit(1.0)) - F.col("rank"))
     obs = Observation("rank-round")
-    observed = ranked.observe(obs, F.count_if(change >= F.lit(tol)).alias("unsettled"))
+    observed = ranked.observe(obs, F.count(F.lit(1)).alias("nodes"), F.count_if(change >= F.lit(tol)).alias("moved"))
     write_ranks(observed.select("node", "rank"), path)
-    return int(obs.get["unsettled"]) == 0
+    return int(obs.get["nodes"]), int(obs.get["moved"])
 
 
 def fixed_rounds(

@@ -201,6 +201,17 @@ def word_country_recognition(lines: DataFrame) -> DataFrame:
     )
 
 
+def stroke_lengths(lines: DataFrame) -> DataFrame:
+    """Per word, strokes and points of its valid drawings and the mean points of a stroke."""
+    points = F.aggregate("drawing", F.lit(0).cast("bigint"), lambda n, stroke: n + F.size(stroke[0]))
+    return (
+        valid_drawings(lines)
+        .groupBy("word")
+        .agg(F.sum(F.size("drawing")).alias("strokes"), F.sum(points).alias("points"))
+        .withColumn("mean_points", F.col("points") / F.col("strokes"))
+    )
+
+
 def stroke_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per word: drawings and approximate median / 90th percentile of strokes per drawing.
 

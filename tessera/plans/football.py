@@ -11,12 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators import links as lk
+from tessera.operators import rank_iteration as ri
 from tessera.operators.football import chemistry as ch
 from tessera.operators.football import events as ev
 from tessera.operators.football import metrics as mt
 from tessera.operators.football import models as md
-from tessera.plans.common import input_state, load
+from tessera.plans.common import input_state, load, materialize
 from tessera.streaming import daily_merge as dm
 from tessera.session import new_run_dir
 from tessera.sources.schemas import FACT_COLUMNS, PLAYER_MATCH
@@ -103,6 +106,35 @@ def player_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_facts(spark, build_player_match_stats(spark, sf_dir))
 
 
+def one_match_stats(
+    spark: SparkSession, sf_dir: str, date: dt.date | None = None, label: str | None = None, player_id: int | None = None
+) -> DataFrame:
+    """Facts of the match with this date and label, or of one player in it. Without a date and
+    label it is the match with the greatest id."""
+    if date is None or label is None:
+        newest = load(spark, sf_dir, "matches").select(
+            F.max_by(F.struct(ev.match_date().alias("date"), "label"), F.col("wyId")).alias("m")).select("m.*").first()
+        date, label = newest.date, newest.label
+    return ev.select_match(facts(spark, sf_dir), date, label, player_id)
+
+
+def full_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the fact table of everyone who played, write it by match_date and read it back."""
+    path = new_run_dir(spark, "full-match-stats")
+    write_facts(ev.full_match_stats(load(spark, sf_dir, "matches"), load(spark, sf_dir, "match_events")), path)
+    return read_facts(spark, path)
+
+
+def playmaker_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank players by the passes that reach them, each weighed by the rank of who played it."""
+    passes = materialize(spark, ev.connected_passes(load(spark, sf_dir, "match_events")), "connected-passes")
+    ranks = ri.pagerank(spark, passes, new_run_dir(spark, "playmaker-ranks")).ranks
+    return ranks.join(lk.node_degrees(passes), "node").select(
+        F.col("node").cast("bigint").alias("player_Id"), "rank",
+        F.col("out_degree").alias("passes_made"), F.col("in_degree").alias("passes_received"),
+    )
+
+
 def incremental_player_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge every arrival day into a new stored fact table (running the last day twice, which
     changes nothing) and read the table back."""
@@ -247,6 +279,10 @@ def player_chemistry(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(build_player_chemistry(spark, sf_dir))
 
 
+def team_chemistry_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ch.team_chemistry_by_season(rating_changes(spark, sf_dir))
+
+
 def best_pairs_per_team(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ch.best_pairs_per_team(facts(spark, sf_dir), chemistry(spark, sf_dir))
 

@@ -412,7 +412,80 @@ SELECT season, CAST(position AS INTEGER) AS position, r.player_Id, p.name, CAST(
        CAST(matches AS BIGINT) AS matches
 FROM r LEFT JOIN players p ON p.Id = r.player_Id WHERE position <= 10"""
 
+ONE_MATCH_STATS = "WITH " + _FACTS + """
+SELECT f.* FROM facts f
+JOIN (SELECT CAST(substr(arg_max(dateutc, wyId), 1, 10) AS DATE) AS d, arg_max(label, wyId) AS l FROM matches) m
+  ON f.match_date = m.d AND f.label = m.l"""
+
+FULL_MATCH_STATS = "WITH " + _FACTS + """,
+subs AS (
+  SELECT wyId AS matchId, CAST(substr(dateutc, 1, 10) AS DATE) AS match_date, label, team.teamId AS team_Id,
+         venue, gameweek, duration, unnest(team.formation.substitutions) AS s
+  FROM team_entries
+),
+came AS (
+  SELECT matchId, match_date, label, team_Id, s.playerIn AS player_Id, venue, gameweek, duration,
+         min(s.minute) AS entered
+  FROM subs WHERE s.minute IS NOT NULL AND s.playerIn IS NOT NULL GROUP BY ALL
+),
+went AS (
+  SELECT matchId, team_Id, s.playerOut AS player_Id, min(s.minute) AS gone
+  FROM subs WHERE s.minute IS NOT NULL AND s.playerOut IS NOT NULL GROUP BY ALL
+),
+played AS (
+  SELECT *, 0 AS entered FROM lineups
+  UNION ALL
+  SELECT * FROM came WHERE NOT EXISTS (
+    SELECT 1 FROM lineups l WHERE l.matchId = came.matchId AND l.team_Id = came.team_Id AND l.player_Id = came.player_Id)
+),
+more AS (
+  SELECT matchId, playerId,
+    count_if(eventId = 3 AND subEventId = 35 AND list_contains(list_transform(tags, lambda x: x.id), 101)) AS penalties,
+    count_if(list_contains(list_transform(tags, lambda x: x.id), 1702)) AS yellow,
+    count_if(list_contains(list_transform(tags, lambda x: x.id), 1701)) AS red
+  FROM match_events GROUP BY ALL
+)
+SELECT p.match_date, p.label, p.player_Id, p.team_Id,
+""" + "\n".join(
+    f"  CAST(coalesce({c}, 0) AS BIGINT) AS {c.split('.')[-1]},"
+    for c in [
+        "c.normal_pass", "c.accurate_normal_pass", "c.key_pass", "c.accurate_key_pass", "c.duels_lost",
+        "c.duels_neutral", "c.duels_won", "c.no_of_effective_freekicks",
+    ]
+) + """
+  CAST(coalesce(m.penalties, 0) AS BIGINT) AS no_of_penalties_scored,
+  CAST(coalesce(c.total_no_of_freekicks, 0) AS BIGINT) AS total_no_of_freekicks,
+  CAST(coalesce(c.shot_on_target_and_goal, 0) AS BIGINT) AS shot_on_target_and_goal,
+  CAST(coalesce(c.shot_on_target_and_not_goal, 0) AS BIGINT) AS shot_on_target_and_not_goal,
+  CAST(coalesce(c.total_shots, 0) AS BIGINT) AS total_shots,
+  CAST(coalesce(c.no_of_fouls, 0) AS BIGINT) AS no_of_fouls,
+  CAST(coalesce(c.no_of_own_goals, 0) AS BIGINT) AS no_of_own_goals,
+  CAST(coalesce(c.freekick_goals, 0) + coalesce(c.shot_on_target_and_goal, 0) AS BIGINT) AS no_of_goals,
+  CAST(greatest(coalesce(w.gone, 90) - p.entered, 0) AS BIGINT) AS minutes_played,
+  CAST(w.gone IS NOT NULL OR i.entered IS NOT NULL AS BIGINT) AS is_substituted,
+  CAST(coalesce(m.yellow, 0) > 0 AS BIGINT) AS yellow_card, CAST(coalesce(m.red, 0) > 0 AS BIGINT) AS red_card,
+  p.venue, p.gameweek, p.duration
+FROM played p
+LEFT JOIN counters c ON c.matchId = p.matchId AND c.playerId = p.player_Id
+LEFT JOIN more m ON m.matchId = p.matchId AND m.playerId = p.player_Id
+LEFT JOIN came i ON i.matchId = p.matchId AND i.team_Id = p.team_Id AND i.player_Id = p.player_Id
+LEFT JOIN went w ON w.matchId = p.matchId AND w.team_Id = p.team_Id AND w.player_Id = p.player_Id"""
+
+TEAM_CHEMISTRY_BY_SEASON = "WITH " + _CHANGES + """,
+together AS (
+  SELECT a.team_Id, a.player_Id AS player_1, b.player_Id AS player_2,
+    CAST(year(a.match_date) - CASE WHEN month(a.match_date) < 7 THEN 1 ELSE 0 END AS INTEGER) AS season,
+    sum(CASE WHEN a.change * b.change >= 0 THEN 1 ELSE -1 END * abs((a.change + b.change) / 2)) AS gained
+  FROM changes a JOIN changes b ON a.match_date = b.match_date AND a.label = b.label AND a.team_Id = b.team_Id
+  WHERE a.player_Id < b.player_Id GROUP BY ALL
+)
+SELECT team_Id, season, CAST(count(*) AS BIGINT) AS pairs, avg(0.5 + gained) AS mean_chemistry
+FROM together GROUP BY ALL"""
+
 QUERIES = {
+    "one_match_stats": ONE_MATCH_STATS,
+    "full_match_stats": FULL_MATCH_STATS,
+    "team_chemistry_by_season": TEAM_CHEMISTRY_BY_SEASON,
     "season_league_table": SEASON_LEAGUE_TABLE,
     "player_rating_form": PLAYER_RATING_FORM,
     "season_top_scorers": SEASON_TOP_SCORERS,

@@ -87,6 +87,12 @@ def pagerank_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
     return converged_run(spark, sf_dir).ranks
 
 
+def pagerank_changes_by_round(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per round of the converged run, its nodes and how many still moved by the tolerance; the
+    counts were taken while each round was written."""
+    return spark.createDataFrame(converged_run(spark, sf_dir).changes, "round int, nodes bigint, moved bigint")
+
+
 def top_ranked_nodes(spark: SparkSession, sf_dir: str, n: int = 100) -> DataFrame:
     return lk.top_ranked(converged_run(spark, sf_dir).ranks, n)
 

@@ -76,6 +76,10 @@ def drawing_stroke_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sk.stroke_quantiles(parsed_drawings(spark, sf_dir))
 
 
+def sketch_stroke_length_by_word(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sk.stroke_lengths(parsed_drawings(spark, sf_dir))
+
+
 def drawing_key_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sk.key_duplicates(parsed_drawings(spark, sf_dir))
 

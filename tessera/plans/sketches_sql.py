@@ -110,7 +110,17 @@ FROM shapes s JOIN stats t ON s.key_id = t.key_id
 WHERE s.word = 'cat' AND t.recog = false AND t.strokes < 3
 GROUP BY s.countrycode ORDER BY s.countrycode NULLS FIRST"""
 
+SKETCH_STROKE_LENGTH_BY_WORD = "WITH " + _VALID + """,
+strokes AS (
+  SELECT word, json_array_length(s, '$[0]') AS points
+  FROM (SELECT word, unnest(CAST(json_extract(drawing, '$[*]') AS JSON[])) AS s FROM good)
+)
+SELECT word, CAST(count(*) AS BIGINT) AS strokes, CAST(sum(points) AS BIGINT) AS points,
+       sum(points) / count(*) AS mean_points
+FROM strokes GROUP BY word"""
+
 QUERIES = {
+    "sketch_stroke_length_by_word": SKETCH_STROKE_LENGTH_BY_WORD,
     "drawing_validation": DRAWING_VALIDATION,
     "sketch_recognition_counts": SKETCH_RECOGNITION_COUNTS,
     "sketch_far_start_by_country": SKETCH_FAR_START_BY_COUNTRY,

@@ -200,3 +200,37 @@ def test_select_match_and_append(spark, feed):
     assert [r["player_Id"] for r in one] == [12]
     assert ev.select_match(facts, "2018-03-11", "Home - Away, 10 - 2").count() == 0
     assert ev.append_matches(facts, facts).count() == 2 * facts.count()
+
+
+def test_substitutes_have_minutes_cards_and_penalties(spark):
+    # A header and events made up for the test: 12 is replaced by 13 at 67, 14 comes on without a minute.
+    head = list(header(spark, 1, "Home - Away, 1 - 0", 100, 200, [11, 12], [21]))
+    subs = [{"playerIn": 13, "playerOut": 12, "minute": 67}, {"playerIn": 14, "playerOut": 11, "minute": None}]
+    head[6]["100"]["formation"]["substitutions"] = subs
+    penalty, card = list(event(1, 1, 13, 3, [101, 1801])), event(2, 1, 12, 7, [1702])
+    penalty[6] = 35
+    rows = ev.full_match_stats(spark.createDataFrame([tuple(head)], MATCHES), spark.createDataFrame([tuple(penalty), card], MATCH_EVENTS))
+    got = {r.player_Id: (r.minutes_played, r.is_substituted, r.yellow_card, r.red_card, r.no_of_penalties_scored) for r in rows.collect()}
+    assert got == {11: (90, 0, 0, 0, 0), 12: (67, 1, 1, 0, 0), 13: (23, 1, 0, 0, 1), 21: (90, 0, 0, 0, 0)}
+
+
+def test_connected_passes_need_a_teammate_next(spark):
+    def at(second, i, player, team, tags=(1801,), event_id=8):
+        e = list(event(i, 1, player, event_id, list(tags)))
+        e[2], e[8] = team, float(second)
+        return tuple(e)
+
+    # Made-up events: 1 -> 2 -> 3, lost to 9; an inaccurate pass, then one to nobody.
+    feed = [at(1, 1, 1, 10), at(2, 2, 2, 10), at(2, 2, 2, 10), at(3, 3, 3, 10), at(4, 4, 9, 20, [1802]), at(5, 5, 8, 20), at(6, 6, 0, 20)]
+    passes = ev.connected_passes(spark.createDataFrame(feed, MATCH_EVENTS))
+    assert sorted((r.src, r.dst) for r in passes.collect()) == [("1", "2"), ("2", "3")]
+
+
+def test_team_chemistry_weighs_pairs_alike(spark):
+    def match(day, *changes):
+        return [(dt.date(2018, 1, day), "m", p, 10, c) for p, c in changes]
+
+    rows = match(1, (1, 0.15), (2, 0.15)) + match(2, (1, 0.2), (2, -0.1)) + match(3, (3, 0.1), (4, 0.1))
+    changes = spark.createDataFrame(rows, "match_date date, label string, player_Id bigint, team_Id bigint, change double")
+    got = ch.team_chemistry_by_season(changes).first()
+    assert (got.team_Id, got.season, got.pairs) == (10, 2017, 2) and got.mean_chemistry == pytest.approx(0.6)

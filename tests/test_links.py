@@ -165,3 +165,10 @@ def test_nodes_with_any_text_are_ranked(spark):
     got = ranks_dict(ri.pagerank(spark, e, new_run_dir(spark, "t-any")).ranks)
     want = brute_force_pagerank([(r.src, r.dst) for r in e.collect()])
     assert set(got) == set(want) and max(abs(got[k] - want[k]) for k in want) <= 1e-4
+
+
+def test_changes_are_counted_for_each_round(spark):
+    run = ri.pagerank(spark, edges_of(spark, SAMPLE), new_run_dir(spark, "t-changes"), tol=0.05)
+    assert [c[0] for c in run.changes] == [1, 2, 3, 4, 5]
+    assert {c[1] for c in run.changes} == {run.ranks.count()}
+    assert all(c[2] > 0 for c in run.changes[:-1]) and run.changes[-1][2] == 0
