@@ -59,13 +59,13 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> Da
     edges = found.select(*own, "end", "size", F.coalesce("id", -F.ascii("piece")).alias("id"),
                          F.coalesce("score", (least - 10) * F.octet_length("piece")).alias("score"))
     listed = ", ".join(f"`{c}` {t}" for c, t in words.dtypes)
-    lattice = edges.mapInArrow(_gathered, f"{listed}, edges array<struct<end: int, size: int, id: int, score: double>>")
-    # Element e of the state is the best split of the first e characters.
-    fold = """aggregate(edges, array(struct(0D as score, cast(array() as array<int>) as ids)), (best, e) -> case
-        when size(best) = e.end then array_append(best, struct(best[e.end - e.size].score + e.score as score, array_append(best[e.end - e.size].ids, e.id) as ids))
-        when best[e.end - e.size].score + e.score > best[e.end].score then array_append(slice(best, 1, e.end),
-            struct(best[e.end - e.size].score + e.score as score, array_append(best[e.end - e.size].ids, e.id) as ids))
-        else best end, best -> element_at(best, -1).ids)"""
+    lattice = edges.mapInArrow(_gathered, f"{listed}, edges array<array<struct<size: int, id: int, score: double>>>")
+    # Element e of the state is the last piece of the best split of the first e characters; its size
+    # is negative, so that the shortest of equal ones is the greatest and leads back to its start.
+    fold = """aggregate(edges, array(struct(0D as score, 0 as size, 0 as id)), (best, ending) -> array_append(best,
+            array_max(transform(ending, e -> struct(best[size(best) - e.size].score + e.score as score, -e.size as size, e.id as id)))),
+        best -> reverse(aggregate(best, struct(size(best) - 1 as at, cast(array() as array<int>) as ids),
+            (s, _) -> if(s.at = 0, s, struct(s.at + best[s.at].size as at, array_append(s.ids, best[s.at].id) as ids)), s -> s.ids)))"""
     split = lattice.select(*own, F.expr(fold).alias("ids"))
     spelled = F.flatten(F.transform("ids", lambda i: F.when(i > 0, F.array(i)).otherwise(_spelled(-i, byte_ids))))
     return split.withColumn("ids", F.when(F.array_min("ids") <= 0, spelled).otherwise(F.col("ids")))
@@ -82,7 +82,7 @@ def _spelled(point: Column, byte_ids: list[int]) -> Column:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each word with the list of its edges. The broadcast join leaves the edges of a
+    """One row for each word with its edges, listed by the character they end at. The broadcast join leaves the edges of a
     word together and in order, so they need no shuffle or sort."""
     rest: pa.Table | None = None
     for batch in chain(batches, [None]):
@@ -100,8 +100,13 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = table.slice(cut)
         starts = starts[:-1] if batch is not None else starts
         if len(starts):
-            edges = table.select(["end", "size", "id", "score"]).slice(0, cut).to_struct_array().combine_chunks()
-            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, cut), pa.int32()), edges)
+            edges = table.select(["size", "id", "score"]).slice(0, cut).to_struct_array().combine_chunks()
+            ends = table.column("end").to_numpy()[:cut]
+            first = np.append(True, ends[1:] != ends[:-1])
+            first[starts] = True
+            first = np.flatnonzero(first)
+            ending = pa.ListArray.from_arrays(pa.array(np.append(first, cut), pa.int32()), edges)
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(first, np.append(starts, cut)), pa.int32()), ending)
             own = table.drop_columns(["end", "size", "id", "score"]).take(starts).combine_chunks()
             yield from own.append_column("edges", lists).to_batches()
 
@@ -137,7 +142,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
                         if len(at := np.flatnonzero((blocks == group) & (bits >> bit & 1 == 1))):
                             sink = pa.BufferOutputStream()
                             part = table.select(["word", "ids"]).take(at).combine_chunks()
-                            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as stream:
                                 stream.write_table(part)
                             out.append((int(group) * 64 + bit, sink.getvalue().to_pybytes()))
                 yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int32()), pa.array([x[1] for x in out], pa.binary())], ["block", "words"])
