@@ -4,6 +4,9 @@ Texts become templates: numbers, units and names give way to placeholders of the
 a benchmark item's template are hash-joined to those of all documents. Where most of an item is
 found, the values behind the placeholders are compared: in a re-parameterised question, each value
 of the item always gives way to the same new value; other texts of a like build are left alone.
+
+Names are told by their capitals and by the marks before them, which a copy may have lost. So windows
+of the plain words, without case and marks, are joined as well.
 """
 
 from __future__ import annotations
@@ -45,9 +48,15 @@ def _code(words: str) -> Column:
     return F.transform(words, code)
 
 
-def _templates(rows: DataFrame, text: str) -> DataFrame:
-    """Adds ``words`` and ``codes`` to rows that have nothing else of that name."""
-    return rows.withColumn("words", _words(F.coalesce(F.col(text), F.lit("")))).withColumn("codes", _code("words"))
+def _forms(rows: DataFrame, key: str) -> DataFrame:
+    """Two rows for each text, its template and its plain words: ``key``, ``template``, ``words`` and
+    ``codes``."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    # Capitals, as some letters have no single small one: ß becomes SS.
+    bare = F.split(F.btrim(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    both = rows.select(key, _words(text).alias("words"), bare.alias("bare")).select(key, "words", _code("words").alias("codes"), "bare")
+    plain = F.struct(F.lit(False).alias("template"), F.col("bare").alias("words"), F.transform("bare", lambda w: F.xxhash64(w)).alias("codes"))
+    return both.select(key, F.inline(F.array(F.struct(F.lit(True).alias("template"), "words", "codes"), plain)))
 
 
 def _windows() -> Column:
@@ -57,49 +66,52 @@ def _windows() -> Column:
 
 
 def _slots(rows: DataFrame, key: str) -> DataFrame:
-    """Every placeholder of ``rows``: its place and the word behind it."""
+    """Every placeholder of the templates in ``rows``: its place and the word behind it."""
     both = F.arrays_zip("codes", F.transform("words", _plain).alias("plain"))
-    slots = rows.select(key, F.posexplode(both).alias("place", "slot"))
+    slots = rows.where("template").select(key, F.posexplode(both).alias("place", "slot"))
     return slots.select(key, "place", F.col("slot")["codes"].alias("kind"), F.col("slot")["plain"].alias("value")).where(F.col("kind").isin(_NUMBER, _UNIT, _NAME))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, share: float = 0.8, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that is in it: ``doc``, ``item``, ``found`` (share of
-    the item's template windows that the document has, ``share`` or more), ``changed`` (values that
-    differ) and ``consistent`` (share of the item's values that always give way to the same one,
-    ``share`` or more).
+    the item's windows that the document has, of its template or of its plain words, ``share`` or
+    more), ``changed`` (values that differ) and ``consistent`` (share of the item's values that always
+    give way to the same one, ``share`` or more).
 
-    An item needs a window with three words that are no placeholders. Null and empty texts match
-    nothing; documents or items without an id are left out, and rows that share one are taken
-    together. Either table may be empty.
+    An item needs a window with three words that are no placeholders, or with three different words.
+    Null and empty texts match nothing; documents or items without an id are left out, and rows that
+    share one are taken together. Either table may be empty.
     """
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
-    questions = _templates(items.select(F.col(item_id).alias("item"), F.col(text_col).alias("text")).where("item is not null"), "text")
-    literal = lambda at: sum((F.when(F.get("codes", at + k).isin(_NUMBER, _UNIT, _NAME), 0).otherwise(1) for k in range(WINDOW)), F.lit(0))
-    wanted = questions.select("item", "codes", F.posexplode(_windows()).alias("at", "window")).where(literal(F.col("at")) >= 3)
-    wanted = store(wanted.select("item", "at", "window").distinct(), "item-windows")
-    sizes = wanted.groupBy("item").agg(F.count_distinct("window").alias("windows"))
-
+    questions = _forms(items.select(F.col(item_id).alias("item"), F.col(text_col).alias("text")).where("item is not null"), "item")
+    words = F.slice("codes", F.col("at") + 1, WINDOW)
+    telling = F.when(F.col("template"), F.size(F.filter(words, lambda c: ~c.isin(_NUMBER, _UNIT, _NAME)))).otherwise(F.size(F.array_distinct(words))) >= 3
+    wanted = questions.select("item", "template", "codes", F.posexplode(_windows()).alias("at", "window")).where(telling)
+    wanted = store(wanted.select("item", "template", "at", "window").distinct(), "item-windows")
+    sizes = wanted.groupBy("item", "template").agg(F.count_distinct("window").alias("windows"))
+
+    pair = ["doc", "item", "template"]
     side = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
-    own = _templates(texts, "text").select("doc", F.posexplode(_windows()).alias("place", "window"))
-    hits = store(own.join(side, "window").groupBy("doc", "item", "window", "at").agg(F.min("place").alias("place")), "item-hits")
-    found = hits.groupBy("doc", "item").agg(F.count_distinct("window").alias("hits")).join(sizes, "item")
-    found = store(found.select("doc", "item", (F.col("hits") / F.col("windows")).alias("found")).where(F.col("found") >= share), "found-items")
+    own = _forms(texts, "doc").select("doc", "template", F.posexplode(_windows()).alias("place", "window"))
+    hits = store(own.join(side, ["template", "window"]).groupBy(*pair, "window", "at").agg(F.min("place").alias("place")), "item-hits")
+    found = hits.groupBy(*pair).agg(F.count_distinct("window").alias("hits")).join(sizes, ["item", "template"])
+    found = store(found.select(*pair, (F.col("hits") / F.col("windows")).alias("found")).where(F.col("found") >= share), "found-items")
 
     # The values behind the placeholders, side by side.
     step = F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("step")
-    aligned = hits.join(found.select("doc", "item"), ["doc", "item"]).select("doc", "item", "at", "place", step).select(
+    aligned = hits.join(found.where("template").select(*pair), pair).select("doc", "item", "at", "place", step).select(
         "doc", "item", (F.col("at") + F.col("step")).alias("at"), (F.col("place") + F.col("step")).alias("place")).distinct()
     asked = _slots(questions, "item").select("item", F.col("place").alias("at"), "kind", F.col("value").alias("asked"))
     aligned = store(aligned.join(asked, ["item", "at"]), "item-slots")
-    holders = _templates(texts.join(aligned.select("doc").distinct(), "doc", "left_semi"), "text")
+    holders = _forms(texts.join(aligned.select("doc").distinct(), "doc", "left_semi"), "doc")
     values = aligned.join(_slots(holders, "doc"), ["doc", "place", "kind"]).groupBy("doc", "item", "kind", "asked").agg(
         F.count_distinct("value").alias("values"), F.max(F.col("value") != F.col("asked")).alias("changed"))
     checked = values.groupBy("doc", "item").agg(
-        F.avg((F.col("values") == 1).cast("double")).alias("consistent"), F.count_if("changed").alias("changed"))
-    return found.join(checked, ["doc", "item"], "left").select(
-        "doc", "item", "found", F.coalesce("changed", F.lit(0)).alias("changed"), F.coalesce("consistent", F.lit(1.0)).alias("consistent"),
-    ).where(F.col("consistent") >= share)
+        F.avg((F.col("values") == 1).cast("double")).alias("consistent"), F.count_if("changed").alias("changed"), F.lit(True).alias("template"))
+    judged = found.join(checked, pair, "left").select(
+        "doc", "item", "found", F.coalesce("changed", F.lit(0)).alias("changed"), F.coalesce("consistent", F.lit(1.0)).alias("consistent"))
+    best = F.max(F.struct("found", "consistent", "changed")).alias("best")
+    return judged.where(F.col("consistent") >= share).groupBy("doc", "item").agg(best).select("doc", "item", "best.found", "best.changed", "best.consistent")
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:

@@ -24,3 +24,11 @@ def test_copies_and_new_values_are_found(spark):
     kept = without_benchmarks(docs, items)
     assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, (3, 4, 5, 6, 7, None, 9, 10)))
     assert contaminated(docs.limit(0), items).count() == contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_copies_in_capitals_or_without_marks_are_found(spark):
+    item = "Der Zug nach Hamburg. Wie lang ist die Straße bis Bremen? Anna fährt 30 km! Wann ist Anna in Bremen."
+    docs = spark.createDataFrame([(1, "SO! " + item.upper()), (2, item.translate(dict.fromkeys(map(ord, ".?!")))), (3, "TOM " * 99)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, item.upper())], "item_id long, text string")
+    got = contaminated(docs, items).collect()
+    assert sorted((r.doc, r.item, r.found, r.changed) for r in got) == [(d, i, 1.0, 0) for d in (1, 2) for i in (1, 2)]
