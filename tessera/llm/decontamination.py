@@ -65,11 +65,12 @@ def _windows() -> Column:
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
 
 
-def _slots(rows: DataFrame, key: str) -> DataFrame:
-    """Every placeholder of the templates in ``rows``: its place and the word behind it."""
-    both = F.arrays_zip("codes", F.transform("words", _plain).alias("plain"))
-    slots = rows.where("template").select(key, F.posexplode(both).alias("place", "slot"))
-    return slots.select(key, "place", F.col("slot")["codes"].alias("kind"), F.col("slot")["plain"].alias("value")).where(F.col("kind").isin(_NUMBER, _UNIT, _NAME))
+def _values() -> Column:
+    """The windows in order, each with the codes and the words of its places."""
+    last = F.size("codes") - WINDOW
+    part = lambda i: F.struct(F.xxhash64(*(F.get("codes", i + k) for k in range(WINDOW))).alias("window"),
+                              F.slice("codes", i + 1, WINDOW).alias("kinds"), F.transform(F.slice("words", i + 1, WINDOW), _plain).alias("values"))
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), part))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, share: float = 0.8, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -78,6 +79,9 @@ def contaminated(docs: DataFrame, items: DataFrame, share: float = 0.8, doc_id:
     more), ``changed`` (values that differ) and ``consistent`` (share of the item's values that always
     give way to the same one, ``share`` or more).
 
+    Each place where the item may stand is judged by itself, and the best one is reported. Other words
+    may stand in between, up to the item's own length.
+
     An item needs a window with three words that are no placeholders, or with three different words.
     Null and empty texts match nothing; documents or items without an id are left out, and rows that
     share one are taken together. Either table may be empty.
@@ -88,30 +92,43 @@ def contaminated(docs: DataFrame, items: DataFrame, share: float = 0.8, doc_id:
     telling = F.when(F.col("template"), F.size(F.filter(words, lambda c: ~c.isin(_NUMBER, _UNIT, _NAME)))).otherwise(F.size(F.array_distinct(words))) >= 3
     wanted = questions.select("item", "template", "codes", F.posexplode(_windows()).alias("at", "window")).where(telling)
     wanted = store(wanted.select("item", "template", "at", "window").distinct(), "item-windows")
-    sizes = wanted.groupBy("item", "template").agg(F.count_distinct("window").alias("windows"))
+    sizes = wanted.groupBy("item", "template").agg(F.count_distinct("window").alias("windows"), (F.max("at") + WINDOW).alias("reach"))
 
+    # Items with enough windows anywhere in the document.
     pair = ["doc", "item", "template"]
     side = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
-    own = _forms(texts, "doc").select("doc", "template", F.posexplode(_windows()).alias("place", "window"))
-    hits = store(own.join(side, ["template", "window"]).groupBy(*pair, "window", "at").agg(F.min("place").alias("place")), "item-hits")
-    found = hits.groupBy(*pair).agg(F.count_distinct("window").alias("hits")).join(sizes, ["item", "template"])
-    found = store(found.select(*pair, (F.col("hits") / F.col("windows")).alias("found")).where(F.col("found") >= share), "found-items")
+    own = _forms(texts, "doc").select("doc", "template", F.explode(_windows()).alias("window"))
+    likely = own.join(side, ["template", "window"]).groupBy(*pair).agg(F.count_distinct("window").alias("hits")).join(sizes, ["item", "template"])
+    likely = store(likely.where(F.col("hits") / F.col("windows") >= share).select(*pair, "windows", "reach"), "likely-items")
+
+    # Their windows at all places. Those of one occurrence have about the same offset from the item.
+    holders = _forms(texts.join(likely.select("doc").distinct(), "doc", "left_semi").withColumn("row", F.struct("doc", F.xxhash64("text"))), "row")
+    placed = holders.select("row.*", "template", F.posexplode(_values()).alias("place", "own")).toDF("doc", "row", "template", "place", "own")
+    asked = questions.select("item", "template", F.posexplode(_values()).alias("at", "asked")).distinct().withColumn("window", F.col("asked.window"))
+    asked = asked.join(wanted, ["item", "template", "at", "window"], "left_semi").join(likely, ["item", "template"])
+    hits = placed.withColumn("window", F.col("own.window")).join(asked, ["doc", "template", "window"])
+    offset = F.col("place") - F.col("at")
+    hits = store(hits.select(*pair, "windows", "reach", "row", "at", "window", offset.alias("offset"), F.floor(offset / F.col("reach")).alias("band"),
+                             F.col("own.values").alias("values"), "asked.kinds", F.col("asked.values").alias("asked")), "item-hits")
+
+    # Around each offset, the nearest hit of every window of the item.
+    place = [*pair, "start_row", "start"]
+    starts = hits.select(*pair, "band", F.col("row").alias("start_row"), F.col("offset").alias("start")).distinct()
+    near = hits.withColumn("band", F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1))))).join(starts, [*pair, "band"])
+    far = F.abs(F.col("offset") - F.col("start"))
+    nearest = F.min(F.struct(F.col("row") != F.col("start_row"), far, "offset", "window", "windows", "values", "kinds", "asked")).alias("hit")
+    chosen = store(near.where(far <= F.col("reach")).groupBy(*place, "at").agg(nearest).select(*place, "hit.*"), "item-places")
+    found = chosen.groupBy(*place).agg((F.count_distinct("window") / F.max("windows")).alias("found")).where(F.col("found") >= share)
 
     # The values behind the placeholders, side by side.
-    step = F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("step")
-    aligned = hits.join(found.where("template").select(*pair), pair).select("doc", "item", "at", "place", step).select(
-        "doc", "item", (F.col("at") + F.col("step")).alias("at"), (F.col("place") + F.col("step")).alias("place")).distinct()
-    asked = _slots(questions, "item").select("item", F.col("place").alias("at"), "kind", F.col("value").alias("asked"))
-    aligned = store(aligned.join(asked, ["item", "at"]), "item-slots")
-    holders = _forms(texts.join(aligned.select("doc").distinct(), "doc", "left_semi"), "doc")
-    values = aligned.join(_slots(holders, "doc"), ["doc", "place", "kind"]).groupBy("doc", "item", "kind", "asked").agg(
-        F.count_distinct("value").alias("values"), F.max(F.col("value") != F.col("asked")).alias("changed"))
-    checked = values.groupBy("doc", "item").agg(
-        F.avg((F.col("values") == 1).cast("double")).alias("consistent"), F.count_if("changed").alias("changed"), F.lit(True).alias("template"))
-    judged = found.join(checked, pair, "left").select(
-        "doc", "item", "found", F.coalesce("changed", F.lit(0)).alias("changed"), F.coalesce("consistent", F.lit(1.0)).alias("consistent"))
-    best = F.max(F.struct("found", "consistent", "changed")).alias("best")
-    return judged.where(F.col("consistent") >= share).groupBy("doc", "item").agg(best).select("doc", "item", "best.found", "best.changed", "best.consistent")
+    slots = chosen.select(*place, F.inline(F.arrays_zip("kinds", "asked", "values"))).where(F.col("template") & F.col("kinds").isin(_NUMBER, _UNIT, _NAME))
+    values = slots.groupBy(*place, "kinds", "asked").agg(F.count_distinct("values").alias("n"), F.max(F.col("values") != F.col("asked")).alias("changed"))
+    checked = values.groupBy(*place).agg(F.avg((F.col("n") == 1).cast("double")).alias("consistent"), F.count_if("changed").alias("changed"))
+    judged = found.join(checked, place, "left").select(
+        "doc", "item", "found", F.coalesce("consistent", F.lit(1.0)).alias("consistent"), F.coalesce("changed", F.lit(0)).alias("changed"))
+    best = F.max(F.struct("found", "consistent", (-F.col("changed")).alias("same"))).alias("best")
+    return judged.where(F.col("consistent") >= share).groupBy("doc", "item").agg(best).select(
+        "doc", "item", "best.found", (-F.col("best.same")).alias("changed"), "best.consistent")
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:

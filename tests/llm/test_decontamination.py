@@ -32,3 +32,13 @@ def test_copies_in_capitals_or_without_marks_are_found(spark):
     items = spark.createDataFrame([(1, item), (2, item.upper())], "item_id long, text string")
     got = contaminated(docs, items).collect()
     assert sorted((r.doc, r.item, r.found, r.changed) for r in got) == [(d, i, 1.0, 0) for d in (1, 2) for i in (1, 2)]
+
+
+def test_each_occurrence_is_judged_by_itself(spark):
+    before = "A train leaves for Porto at 95 km per hour while Tom sleeps. "
+    other = QUESTION.replace("Hamburg", "Porto").replace("80", "95")
+    halves = QUESTION.replace(" When", " Think of all this for a while. When")
+    rows = [(1, before + QUESTION), (2, before * 3 + other + " " + before), (3, other + " " + QUESTION), (4, halves), (5, other), (5, QUESTION)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame([(1, QUESTION)], "item_id long, text string")).collect()
+    assert sorted((r.doc, r.changed, r.consistent) for r in got) == [(1, 0, 1.0), (2, 2, 1.0), (3, 0, 1.0), (4, 0, 1.0), (5, 0, 1.0)]
