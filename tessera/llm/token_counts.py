@@ -1,15 +1,15 @@
 """Token counts under a unigram piece vocabulary.
 
-The best split of a word into pieces is found by dynamic programming from its start, so words with a
-common prefix share all scores up to its end. The distinct words are inserted in a trie, each of its
-nodes is scored once, and the nodes where words end keep the counts.
+Texts are cut into words where no piece can cross; spaces and line ends are parts of words or words of
+their own. The best split of a word into pieces is found by dynamic programming from its start, so
+words with a common prefix share all scores up to its end. The distinct words are inserted in a trie,
+each of its nodes is scored once, and the nodes where words end keep the counts.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import pyarrow as pa
 import sentencepiece
@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_documents
+from tessera.llm.seams import Seams
 
-#: Stands for the space before a word.
+#: Stands for a space. Each text begins with one.
 SPACE = "▁"
 #: Words whose counts a task remembers before it starts anew.
 REMEMBERED = 500_000
-_BLOCK = re.compile(r"\S+(?:\s+\S+){0,4095}")
 
 
 def vocabulary(path: str) -> dict[str, float]:
@@ -43,15 +43,17 @@ def trie_of(words: Iterable[tuple[str, object]]) -> dict:
     return trie
 
 
-def count_pieces(words: Iterable[str], pieces: dict, unknown: float) -> dict[str, int]:
-    """Tokens of each word's best split; ``pieces`` is a trie of scores. Ties go to the split with
+def count_pieces(words: Iterable[str], pieces: dict, unknown: float, before: str = SPACE) -> dict[str, int]:
+    """Tokens of the best split of each word with ``before`` in front; ``pieces`` is a trie of scores. Ties go to the split with
     fewer tokens. A character that is no piece may also count as its UTF-8 bytes, each with the
     score ``unknown``."""
     counts = {}
     # Per node: the pieces begun before it that may go on, each with the best score and minus the
     # tokens at its start. The last one begins here.
-    space = _further([(pieces, 0.0, 0)], SPACE, pieces, unknown)
-    stack = [(trie_of((w, w) for w in words), space)]
+    begun = [(pieces, 0.0, 0)]
+    for letter in before:
+        begun = _further(begun, letter, pieces, unknown)
+    stack = [(trie_of((w, w) for w in words), begun)]
     while stack:
         node, begun = stack.pop()
         for letter, below in node.items():
@@ -81,14 +83,10 @@ def _further(begun: list[tuple[dict, float, int]], letter: str, pieces: dict, un
     return after
 
 
-def _blocks(text: str | None) -> Iterator[list[str]]:
-    return (m[0].split() for m in _BLOCK.finditer(text or ""))
-
-
 def token_count(text: Column, pieces: dict[str, float]) -> Column:
-    """Tokens of a text: the sum over its words, which white space separates. Null, empty and blank
-    texts have none."""
-    unknown = min(pieces.values()) - 10
+    """Tokens of the best split of a whole text, white space included. Null and empty texts have
+    none."""
+    unknown, seams = min(pieces.values()) - 10, Seams(pieces)
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
@@ -100,14 +98,15 @@ def token_count(text: Column, pieces: dict[str, float]) -> Column:
         def add_up() -> None:
             if len(known) > REMEMBERED:
                 known.clear()
-            known.update(count_pieces({w for _, words in held for w in words}.difference(known), trie, unknown))
+            known.update(count_pieces({w for _, words in held for w in words}.difference(known), trie, unknown, before=""))
             for i, words in held:
                 totals[i] += sum(map(known.__getitem__, words))
             held.clear()
 
         size = 0
         for i, text in enumerate(texts):
-            for words in _blocks(text.as_py()):
+            text = text.as_py()
+            for words in seams.parts(SPACE + text.replace(" ", SPACE)) if text else ():
                 held.append((i, words))
                 size += len(words)
                 if size > 400_000:

@@ -1,7 +1,7 @@
 import os
 import random
 
-from tessera.llm import licenses, token_counts
+from tessera.llm import licenses, seams, token_counts
 
 
 def brute_count(word, pieces, unknown):
@@ -33,7 +33,22 @@ def test_documents_sum_their_words(spark):
     pieces = {token_counts.SPACE: -3.0, "a": -2.0, "b": -2.0, "ab": -1.0, token_counts.SPACE + "ab": -1.0}
     docs = spark.createDataFrame([(1, None), (2, " \n"), (3, "ab  abab\nb"), (4, "ab " * 900_000), (4, "é")], "doc_id long, text string")
     got = [r[0] for r in docs.select(token_counts.token_count(docs.text, pieces)).collect()]
-    assert got == [0, 0, 1 + 2 + 2, 900_000, 3]
+    assert got == [0, 3, 1 + 1 + 2 + 1 + 1, 900_001, 3]
+
+
+def test_white_space_counts_as_in_a_split_of_the_whole_text(spark, monkeypatch):
+    rng, space = random.Random(5), token_counts.SPACE
+    pieces = {space: -9.0, space * 2: -9.0, space * 4: -9.0, space + "a": -2.0, "a": -3.0, "b": -3.0, "ab": -4.0, "b;\r": -4.0, ";": -5.0, "ba": -1.0}
+    texts = ["".join(rng.choices("ab;\r\n\t  é", k=rng.randint(1, 14))) for _ in range(150)] + ["a" + " " * 7 + "\n", "\n\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: r[1] for r in rows.select("text", token_counts.token_count(rows.text, pieces)).collect()}
+    whole = {t: space + t.replace(" ", space) for t in texts}
+    counts = token_counts.count_pieces(whole.values(), token_counts.trie_of(pieces.items()), -19.0, before="")
+    assert got == {t: counts[w] for t, w in whole.items()}
+    monkeypatch.setattr(seams, "BLOCK", 3)
+    cut = seams.Seams(pieces)
+    assert all("".join(w for part in cut.parts(t) for w in part) == t for t in texts)
+    assert [w for part in cut.parts("aaabababa") for w in part] == ["a", "a", "abababa"]
 
 
 def test_vocabulary_file():
