@@ -1,5 +1,6 @@
 import os
 import random
+import textwrap
 
 from tessera.llm import licenses, seams, token_counts
 
@@ -70,6 +71,18 @@ def test_notices_are_found_with_their_wording(spark):
     assert licenses.license_notices(docs.limit(0)).count() == 0
 
 
+def test_all_notices_and_full_texts_are_found(spark):
+    mit, apache = licenses.NOTICES["MIT"], licenses.NOTICES["Apache-2.0"]
+    comment = lambda text: "/*\n * " + "\n * ".join(textwrap.wrap(text, 60)) + "\n */\nint x;\n"
+    rows = [(0, f"{mit} {apache}"), (1, f"{apache} {mit} {mit} Or: {licenses.NOTICES['GPL-3.0']} {licenses.NOTICES['GPL-2.0']}"), (2, comment(apache))]
+    rows += [(i, comment("Copyright A. Nobody. " + text)) for i, text in enumerate(licenses.TEXTS.values(), 3)] + [(9, comment(licenses.TEXTS["ISC"]) + mit)]
+    got = {}
+    for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, []).append(r.license)
+    assert got == {0: ["MIT", "Apache-2.0"], 1: ["Apache-2.0", "MIT", "MIT", "GPL-3.0", "GPL-2.0"], 2: ["Apache-2.0"],
+                   **{i: [name] for i, name in enumerate(licenses.TEXTS, 3)}, 9: ["ISC", "MIT"]}
+
+
 def docs_clash():
     from pyspark.sql import functions as F
 
