@@ -131,19 +131,21 @@ def language(text: Column, languages: list[str], weights: Weights) -> Column:
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text.cast("binary"))).otherwise(unknown) if languages else unknown
 
 
-def with_language(docs: DataFrame, learn_from: Column, each: int = 300, most_languages: int = 100, longest: int = 1 << 13) -> DataFrame:
+def with_language(docs: DataFrame, learn_from: Column, each: int = 300, longest: int = 1 << 13, most_read: int = 1 << 28) -> DataFrame:
     """``docs`` with the column ``language`` (struct of ``lang_pred`` and ``score``), learned from
-    the rows for which ``learn_from`` holds: for each of at most ``most_languages`` values of
-    ``lang``, ``each`` texts of up to ``longest`` bytes, picked by a hash of the text. An existing
-    column ``language`` is replaced. Without anything to learn from, all rows are ``und``."""
-    known = docs.where(learn_from).where("lang is not null").where(F.octet_length("text").between(1, longest))
-    common = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()]
-    languages, texts, labels = sorted(common), [], []
+    the rows for which ``learn_from`` holds: for every value of ``lang`` that has a text, ``each``
+    texts, picked by a hash of the text. Of long texts, the first ``longest`` characters are read, or
+    fewer if all would be more than ``most_read``. An existing column ``language`` is replaced.
+    Without anything to learn from, all rows are ``und``."""
+    known = docs.where(learn_from).where("lang is not null and text != ''")
+    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
+    place, texts, labels = {lang: i for i, lang in enumerate(languages)}, [], []
     picked = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = known.where(F.col("lang").isin(common)).select("lang", "text", F.row_number().over(picked).alias("place")).where(F.col("place") <= each)
-    for r in rows.orderBy("lang", "place").collect():
+    passage = F.left("text", F.lit(max(PIECE, min(longest, most_read // (each * max(len(languages), 1))))))
+    rows = known.select("lang", "text", F.row_number().over(picked).alias("place")).where(F.col("place") <= each)
+    for r in rows.select("lang", passage.alias("text"), "place").orderBy("lang", "place").collect():
         texts.append(r.text.encode())
-        labels.append(languages.index(r.lang))
+        labels.append(place[r.lang])
     weights = learn(texts, labels, len(languages)) if texts else {}
     return docs.withColumn("language", language(F.col("text"), languages, weights))
 

@@ -80,3 +80,13 @@ def test_language_of_held_out_rows(spark):
     assert [out[i].lang_pred for i in (900, 901, 902, 903)] == ["und"] * 4
     assert np.mean([r.lang_pred == r.lang for i, r in out.items() if i % 5 == 0 and i < 900]) > 0.95
     assert language.with_language(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_every_language_is_learned(spark, monkeypatch):
+    """Made-up languages: one has only long texts, and there are more than a hundred."""
+    seen = []
+    monkeypatch.setattr(language, "learn", lambda texts, labels, n: seen.append((texts, labels, n)) or {})
+    rows = [(f"l{i:03}", "some words") for i in range(120)] + [("long", "é" * 20_000), ("none", ""), ("none", None), (None, "x")]
+    language.with_language(spark.createDataFrame(rows, "lang string, text string"), F.lit(True))
+    (texts, labels, n), = seen
+    assert n == 121 and set(labels) == set(range(121)) and 1000 < max(map(len, texts)) < 20_000
