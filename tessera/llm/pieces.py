@@ -1,9 +1,10 @@
 """Encoding and decoding with the pieces of a SentencePiece vocabulary, as relations.
 
-Each distinct word is encoded once. Its substrings, no longer than the longest piece, are equi-joined
-to the piece table; the matches are the edges of a lattice. They are grouped by word, and a fold over
-them in order of their ends keeps the best split up to each end (Viterbi). A character that is no
-piece gives the pieces of its bytes.
+Texts are cut into words where no piece can cross. Each distinct word is encoded once. Its substrings,
+no longer than the longest piece, are equi-joined to the piece table; the matches are the edges of a
+lattice. They are grouped by word, and a fold over them in order of their ends keeps the best split up
+to each end (Viterbi). A character that is no piece gives the pieces of its bytes. Very long words
+would make large lattices; they are encoded where they are met, by the same rule.
 
 Documents are dealt into blocks of about equal size, and each word is sent to the blocks that have it.
 """
@@ -11,7 +12,6 @@ Documents are dealt into blocks of about equal size, and each word is sent to th
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,12 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_documents
+from tessera.llm.seams import Seams
 
 SPACE = "▁"
-_MARKS = r"\x00-@\[-`{-~"
-#: A word takes the space before it. Letters are apart from ASCII marks and digits, which pieces
-#: hardly ever mix. Longer words are cut, so the lattice of one is never large.
-WORD = f"{SPACE}?[^{SPACE}{_MARKS}]{{1,24}}|{SPACE}?[{_MARKS}]{{1,24}}|{SPACE}"
+#: Characters of the longest word that is encoded by joins.
+LONGEST = 48
 #: Bytes of text in one block.
 BLOCK = 16 << 20
 
@@ -42,8 +41,35 @@ def read_pieces(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[i
     return spark.createDataFrame(rows, "piece string, id int, score double"), [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
-def _spaced(text: Column) -> Column:
-    return F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
+def _spaced(text: str) -> str:
+    return SPACE + text.replace(" ", SPACE) if text else ""
+
+
+def best_split(word: str, pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> list[int]:
+    """Ids as :func:`encode_words` gives them, in time that grows with the length of ``word``;
+    ``pieces`` has the id and the score of each piece."""
+    longest, unknown = max(map(len, pieces)), min(score for _, score in pieces.values()) - 10
+    scores, sizes = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        best, chosen = None, 0
+        for size in range(1, min(end, longest) + 1):
+            piece = word[end - size : end]
+            if piece in pieces:
+                score = scores[end - size] + pieces[piece][1]
+            elif size == 1:
+                score = scores[end - 1] + unknown * len(piece.encode())
+            else:
+                continue
+            if best is None or score > best:
+                best, chosen = score, size
+        scores.append(best)
+        sizes.append(chosen)
+    ids, end = [], len(word)
+    while end:
+        piece = word[end - sizes[end] : end]
+        ids += [pieces[piece][0]] if piece in pieces else [byte_ids[b] for b in reversed(piece.encode())]
+        end -= sizes[end]
+    return ids[::-1]
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> DataFrame:
@@ -117,12 +143,25 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     result."""
     spark = docs.sparkSession
     pieces, byte_ids = read_pieces(spark, model_file)
+    table = {r.piece: (r.id, r.score) for r in pieces.collect()}
+    seams = Seams(table)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     block = F.pmod(F.xxhash64(id_col, text_col), F.lit(size // block_bytes + 1)).cast("int").alias("block")
     texts = docs.select(block, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    each = F.array_distinct(F.regexp_extract_all(_spaced(F.col("text")), F.lit(WORD), F.lit(0)))
-    pairs = texts.where("text != ''").select("block", F.explode(each).alias("word"))
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words of each block, but for very long ones."""
+        held: set[tuple[int, str]] = set()
+        rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["text"], strict=True))
+        for block, text in chain(rows, [(None, None)]):
+            for part in () if text is None else seams.parts(_spaced(text.as_py())):
+                held.update((block, w) for w in set(part) if len(w) <= LONGEST)
+            if held and (text is None or len(held) > 100_000):
+                blocks, words = zip(*held, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(words, pa.string())], ["block", "word"])
+                held.clear()
+
+    pairs = texts.where("text != ''").select("block", "text").mapInArrow(listed, "block int, word string")
     # A bit for each block that has the word; 64 blocks share one row.
     words = pairs.groupBy("word", F.expr("block div 64").alias("blocks")).agg(F.bit_or(F.expr("shiftleft(1L, block % 64)")).alias("bits"))
 
@@ -154,8 +193,6 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         press = zstandard.ZstdCompressor()
         return pa.array([None if t.as_py() is None else press.compress(t.as_py()) for t in column], pa.binary())
 
-    pattern = re.compile(WORD, re.DOTALL)
-
     def assembled(rows: pa.Table, bundles: pa.Table) -> pa.Table:
         lists = [pa.ipc.open_stream(b).read_all() for b in bundles.column("words").to_pylist()]
         words = pa.concat_tables([pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))}), *(
@@ -164,10 +201,20 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         starts, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
         place = {w: i for i, w in enumerate(words.column("word").to_pylist())}
         unpack, out = zstandard.ZstdDecompressor(), []
+
+        def places(part: list[str]) -> np.ndarray:
+            nonlocal starts, flat
+            for word in {w for w in part if len(w) > LONGEST}:
+                if word not in place:
+                    place[word] = len(starts) - 1
+                    flat = np.append(flat, np.array(best_split(word, table, byte_ids), np.int32))
+                    starts = np.append(starts, len(flat))
+            return np.fromiter(map(place.__getitem__, part), np.int64, len(part))
+
         for text in rows.column("packed"):
             if text.is_valid:
                 text = unpack.decompress(text.as_py()).decode()
-                at = np.fromiter(map(place.__getitem__, pattern.findall(SPACE + text.replace(" ", SPACE)) if text else ()), np.int64)
+                at = np.concatenate([np.zeros(0, np.int64), *map(places, seams.parts(_spaced(text)))])
                 counts = starts[at + 1] - starts[at]
                 out.append(flat[np.repeat(starts[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())])
             else:

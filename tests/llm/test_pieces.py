@@ -35,3 +35,15 @@ def test_best_split(spark):
         split = [names.get(i) or chr(i - 1000) for i in r.ids]
         assert "".join(split) == r.word
         assert sum(scores.get(p, unknown) for p in split) == brute_count(r.word, scores, unknown)[0]
+
+
+def test_ids_are_the_best_split_of_the_whole_text(spark):
+    rng = random.Random(7)
+    texts = ["if x:\n" + " " * 15 + "return", "internationalisation" * 9, "-" * 300, "https://example.org/" + "ab-cd/" * 30, "(«a».)\r\n\t b", "é  中文" * 20]
+    texts += ["".join(rng.choices(["the", "ing", "  ", "    ", ";\r\n", "”,", "é", "12", "Qu", " "], k=60)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows, byte_ids = pieces.read_pieces(spark, pieces.model_path())
+    table = {r.piece: (r.id, r.score) for r in rows.collect()}
+    got = {r.doc_id: r.token_ids for r in pieces.encode(docs, pieces.model_path()).collect()}
+    assert got == {i: pieces.best_split("▁" + t.replace(" ", "▁"), table, byte_ids) for i, t in enumerate(texts)}
+    assert len(got[0]) < 12
