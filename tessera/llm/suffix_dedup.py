@@ -1,15 +1,13 @@
 """Removal of long byte strings that already occurred earlier in the corpus.
 
-All suffixes of all texts are put in order, but only as deep as the threshold: two suffixes whose
-first ``length`` bytes agree are equal, and such groups of equal suffixes are the repeated strings.
-The order is made by most-significant-digit passes. A digit is the hash of several bytes. Each pass
-refines the groups of the pass before, and suffixes that are alone in their group leave:
-
-* the first pass takes one digit for each run of neighbouring suffixes and counts its values in a
-  table of fixed size, as radix sort does;
-* the second compares whole runs, so a thousand copies of a text are settled as one row for each;
-* the last takes the two digits of each single suffix that is left, together as long as the
-  threshold.
+A repeated string of ``length`` bytes or more is one on which two suffixes agree from their start. The
+suffixes are not sorted: that would shuffle a row for every byte of the corpus, in several passes. They
+are compared by hash instead, as :mod:`tessera.llm.substring_dedup` does with words:
+
+* neighbouring suffixes share the smallest gram of their first ``length`` bytes. A table of fixed size
+  counts these grams, and runs of suffixes whose gram occurs once are left out;
+* whole runs are compared next, so a thousand copies of a text are settled as one row for each;
+* only where different runs share a gram are the single suffixes compared.
 """
 
 from __future__ import annotations
