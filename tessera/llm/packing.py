@@ -9,9 +9,9 @@ holds neighbours along the curve. Only the last sequence of a range can be short
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,18 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from tessera.llm.common import read_documents
+from tessera.llm.words import in_portions, joined_bytes, numbered
 
 DIMENSIONS, BITS = 3, 20
 #: Length of the hashed vectors.
 HASHED = 1 << 10
 _MATRIX = np.random.default_rng(11).standard_normal((HASHED, DIMENSIONS))
-#: A token of a byte-level vocabulary never crosses a space before a letter, digit or sign.
-_BEFORE_WORD = re.compile(r" (?=[!-~\w])")
-#: Word parts that an encoder remembers before it starts anew, and characters encoded in one go.
-REMEMBERED, PORTION = 400_000, 1 << 20
+#: First bytes of characters that are no white space: ASCII signs, letters and digits, and U+00C0 to U+07FF.
+_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE0)])
+#: Words that an encoder remembers before it starts anew.
+REMEMBERED = 600_000
+#: Bytes of text encoded in one go.
+PORTION = 2 << 20
 
 
 def curve_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -76,7 +79,10 @@ def _curve_key(texts: pa.Array) -> pa.Array:
 
 
 class Encoder:
-    """Encodes texts as the tokenizer does, each distinct word once."""
+    """Encodes texts as the tokenizer does, each distinct word once.
+
+    Tokens of a byte-level vocabulary hold a space only as their first character or among other white
+    space, so none crosses the place before a space that a word follows."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
@@ -86,23 +92,31 @@ class Encoder:
         self._place: dict[str, int] = {}
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+    def _places(self, words: list[str]) -> np.ndarray:
         if len(self._place) > REMEMBERED or len(self._ids) > 10 * REMEMBERED:
             self._forget()
-        # The first part of a text has no space before it; a mark no other part begins with tells so.
-        parts = [_BEFORE_WORD.split("\0" + text) for text in texts]
-        new = list({p for own in parts for p in own if p not in self._place})
-        found = self._tokenizer.encode_batch_fast([p[1:] if p[:1] == "\0" else " " + p for p in new], add_special_tokens=False)
-        ids = [np.array(f.ids, np.uint32) for f in found]
-        self._place.update(zip(new, range(len(self._ends) - 1, len(self._ends) - 1 + len(new)), strict=True))
-        self._ends = np.concatenate([self._ends, len(self._ids) + np.cumsum([len(i) for i in ids], dtype=np.int64)])
-        self._ids = np.concatenate([self._ids, *ids])
-        out = []
-        for own in parts:
-            at = np.fromiter(map(self._place.__getitem__, own), np.int64, len(own))
-            starts, counts = self._ends[at], self._ends[at + 1] - self._ends[at]
-            out.append(self._ids[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())])
-        return out
+        if new := [w for w in words if w not in self._place]:
+            ids = [found.ids for found in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self._place.update(zip(new, range(len(self._ends) - 1, len(self._ends) - 1 + len(new)), strict=True))
+            self._ends = np.concatenate([self._ends, len(self._ids) + np.cumsum([*map(len, ids)], dtype=np.int64)])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        return np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and where those of each text end."""
+        data, ends = joined_bytes(texts)
+        new = np.zeros(len(data) + 1, bool)
+        new[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & _SOLID[data[1:]]
+        new[np.maximum(ends - 1, 0)] = False  # what follows is another text
+        new[ends] = True
+        starts = np.flatnonzero(new)
+        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        number, distinct = numbered(words)
+        at = self._places(distinct.to_pylist())[number]
+        counts = self._ends[at + 1] - self._ends[at]
+        sums = np.concatenate([[0], np.cumsum(counts)])
+        ids = self._ids[np.repeat(self._ends[at] - sums[:-1], counts) + np.arange(sums[-1])]
+        return ids, sums[np.searchsorted(starts, ends[1:])]
 
 
 @lru_cache(1)
@@ -126,23 +140,19 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
         encode, task = _encoder(tokenizer), TaskContext.get().partitionId() << 40
         done = 0  # tokens of this range so far
         for batch in batches:
-            texts, low = batch.column(1), 0
-            while low < len(texts):
-                portion, size = [], 0
-                while low + len(portion) < len(texts) and size < PORTION:
-                    portion.append(texts[low + len(portion)].as_py() or "")
-                    size += len(portion[-1])
-                ids = [np.append(i, np.uint32(end_id)) for i in encode(portion)]
-                begins = np.cumsum([0, *map(len, ids)]) + done
+            low = 0
+            for texts in in_portions(batch.column(1), PORTION):
+                ids, ends = encode(texts)
+                begins = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) + done
                 cuts = np.union1d(begins[:-1], np.arange(-(-done // length) * length, begins[-1], length))
                 doc = np.searchsorted(begins, cuts, "right") - 1
-                ends = pa.py_buffer(((np.append(cuts, begins[-1]) - done) * 4).astype(np.int32))
+                places = pa.py_buffer(((np.append(cuts, begins[-1]) - done) * 4).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(low, len(portion)).take(pa.array(doc)),
+                    batch.column(0).slice(low, len(texts)).take(pa.array(doc)),
                     *(pa.array(x, pa.int64()) for x in (cuts - begins[doc], np.diff(begins)[doc], task + cuts // length, cuts % length)),
-                    pa.Array.from_buffers(pa.binary(), len(cuts), [None, ends, pa.py_buffer(np.concatenate(ids))]),
+                    pa.Array.from_buffers(pa.binary(), len(cuts), [None, places, pa.py_buffer(np.insert(ids, ends, end_id))]),
                 ], [id_col, "start", "doc_tokens", "sequence_id", "offset", "ids"])
-                done, low = int(begins[-1]), low + len(portion)
+                done, low = int(begins[-1]), low + len(texts)
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     # The hash spreads copies of one text, which share a key, over several ranges.

@@ -23,16 +23,21 @@ def in_portions(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
         low = high
 
 
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all ``texts`` in a row, and where each text begins and the last one ends. A
+    null text has none."""
+    column = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
 def split_words(texts: pa.Array, spaces: bytes = SPACES, breaks: bytes = b"", letters: np.ndarray = _SAME) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words of ``texts`` in order, the row of each one, and the number of its piece.
 
     ``spaces`` and ``breaks`` part words; a new piece also begins after each of ``breaks`` and with
     each text. ``letters`` replaces bytes by others. A null text has no words.
     """
-    column = pc.fill_null(texts.cast(pa.large_binary()), b"")
-    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]] if len(column) else np.zeros(0, np.uint8)
-    ends = ends - ends[0]
+    data, ends = joined_bytes(texts)
     kinds = np.zeros(256, np.uint8)
     kinds[list(spaces)], kinds[list(breaks)] = 1, 2
     kind = kinds[data]
