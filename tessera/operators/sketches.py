@@ -20,14 +20,26 @@ COUNTRY_PATTERN = r"\A[A-Z]{2}\z"
 KEY_PATTERN = r"\A[0-9]{16}\z"
 
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
-_DRAWING_SCHEMA = "struct<drawing: array<array<array<bigint>>>>"
 _STROKES_TYPES = ("ARRAY<ARRAY<ARRAY<BIGINT>>>", "ARRAY<ARRAY<ARRAY<VOID>>>")
+# Types of strokes with a number that is no bigint: a fraction, or a whole number beyond 64 bits.
+_WIDE_STROKES = r"\AARRAY<ARRAY<ARRAY<(DECIMAL\([0-9,]+\)|DOUBLE)>>>\z"
+#: Rules that a line can break, in the order in which they are checked.
+RULES = ("not one JSON object", "word", "countrycode", "recognized", "key_id", "drawing", "coordinate beyond 64 bits")
 
 
 def _is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
+def _strokes(line: str, number: str) -> Column:
+    """The drawing in the text of a line, read as lists of ``number``."""
+    return F.from_json(line, f"struct<drawing: array<array<array<{number}>>>>")["drawing"]
+
+
+def _all_coordinates(drawing: Column, test) -> Column:
+    return F.forall(drawing, lambda stroke: F.forall(stroke, lambda axis: F.forall(axis, test)))
+
+
 def _strokes_ok(drawing: Column) -> Column:
     def stroke_ok(s: Column) -> Column:
         xs, ys = F.get(s, 0), F.get(s, 1)
@@ -42,12 +54,13 @@ def _strokes_ok(drawing: Column) -> Column:
 
 
 def parse_drawings(lines: DataFrame) -> DataFrame:
-    """Parse raw sketch lines (``line``) into typed fields plus a ``valid`` flag.
+    """Parse raw sketch lines (``line``) into typed fields, the ``broken`` rules and a ``valid`` flag.
 
     A line is valid when it is exactly one JSON object and (1) ``word`` is text of letters or
     white space, (2) ``countrycode`` is two of A-Z, (3) ``recognized`` is true/false or a number
     equal to 0 or 1, (4) ``key_id`` is sixteen digits, and (5) ``drawing`` is a non-empty list of
-    strokes, each two integer lists of equal length.
+    strokes, each two integer lists of equal length. A coordinate beyond 64 bits is an integer too, so
+    its line is valid; it is null in ``drawing`` and named in ``broken``.
     """
     # Wrapping in [...] makes trailing text after the first object a parse error. The parsed
     # value is its own column, so each line is parsed once and its fields read from it.
@@ -80,7 +93,9 @@ def parse_drawings(lines: DataFrame) -> DataFrame:
         variant_type(draw_v).alias("_draw_type"),
         # The variant type check above proves the strokes are integer lists; Jackson's reader
         # turns them into arrays faster than a variant cast.
-        F.from_json("line", _DRAWING_SCHEMA)["drawing"].alias("drawing"),
+        _strokes("line", "bigint").alias("_drawing"),
+        # Few lines have numbers of another kind; only those are read again, as text.
+        F.when(variant_type(draw_v).rlike(_WIDE_STROKES), _strokes("line", "string")).alias("_wide"),
         F.try_variant_get(rec, "$.timestamp", "string").alias("timestamp"),
     )
     rt = F.col("_recog_type")
@@ -89,25 +104,33 @@ def parse_drawings(lines: DataFrame) -> DataFrame:
         .when(_is_number(rt) & (F.col("_recog_num") == 1.0), F.lit(True))
         .when(_is_number(rt) & (F.col("_recog_num") == 0.0), F.lit(False))
     )
-    valid = (
-        F.col("_single")
-        & F.col("word").rlike(WORD_PATTERN)
-        & F.col("countrycode").rlike(COUNTRY_PATTERN)
-        & recognized.isNotNull()
-        & F.col("key_id").rlike(KEY_PATTERN)
-        & F.col("_draw_type").isin(*_STROKES_TYPES)
-        & _strokes_ok(F.col("drawing"))
+    whole = _all_coordinates(F.col("_wide"), lambda v: v.rlike(r"\A-?[0-9]+\z"))
+    drawing_ok = F.when(F.col("_draw_type").isin(*_STROKES_TYPES), _strokes_ok(F.col("_drawing"))).otherwise(
+        whole & _strokes_ok(F.col("_wide"))
     )
-    return parsed.select(
+    narrow = F.transform("_wide", lambda s: F.transform(s, lambda a: F.transform(a, lambda v: v.try_cast("bigint"))))
+    kept = [
+        F.col("_single"),
+        F.col("word").rlike(WORD_PATTERN),
+        F.col("countrycode").rlike(COUNTRY_PATTERN),
+        recognized.isNotNull(),
+        F.col("key_id").rlike(KEY_PATTERN),
+        drawing_ok,
+        ~F.coalesce(whole, F.lit(False)) | _all_coordinates(narrow, lambda v: v.isNotNull()),
+    ]
+    broken = F.array_compact(F.array(*[F.when(~F.coalesce(k, F.lit(False)), F.lit(r)) for k, r in zip(kept, RULES)]))
+    typed = parsed.select(
         "line",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        F.xxhash64("line").alias("line_hash"),
+        broken.alias("broken"),
         "key_id",
         "word",
         "countrycode",
         recognized.alias("recognized"),
         "timestamp",
-        "drawing",
+        F.coalesce("_drawing", F.when(whole, narrow)).alias("drawing"),
     )
+    return typed.withColumn("valid", F.forall("broken", lambda rule: rule == RULES[-1]))
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -121,9 +144,28 @@ def drawing_validation(lines: DataFrame) -> DataFrame:
 
 
 def valid_drawings(lines: DataFrame) -> DataFrame:
-    """Only the valid records, typed: line, key_id, word, countrycode, recognized, timestamp,
+    """Only the valid records, typed: line_hash, key_id, word, countrycode, recognized, timestamp,
     drawing. ``lines`` may be raw lines or the output of :func:`parse_drawings`."""
-    return _parsed(lines).filter("valid").drop("valid")
+    return _parsed(lines).filter("valid").drop("valid", "broken", "line")
+
+
+def sorted_out(lines: DataFrame) -> DataFrame:
+    """Every line once, parsed, with ``set_aside``: true where a rule is broken. Only such rows keep
+    the text of their ``line``."""
+    aside = F.size("broken") > 0
+    return _parsed(lines).withColumns({"line": F.when(aside, F.col("line")), "set_aside": aside})
+
+
+def loaded_drawings(rows: DataFrame) -> DataFrame:
+    """The typed records of :func:`sorted_out`."""
+    return with_weekend(rows.where("not set_aside")).select(
+        "key_id", "word", "countrycode", "recognized", "day", F.col("drawing").alias("strokes")
+    )
+
+
+def quarantined_lines(rows: DataFrame) -> DataFrame:
+    """The lines of :func:`sorted_out` that were set aside, with the rules they break."""
+    return rows.where("set_aside").select("line", F.col("broken").alias("reasons"))
 
 
 def with_weekend(drawings: DataFrame) -> DataFrame:
@@ -237,7 +279,7 @@ def key_duplicates(lines: DataFrame) -> DataFrame:
     return (
         valid_drawings(lines)
         .groupBy("key_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("line").alias("distinct_lines"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("line_hash").alias("distinct_lines"))
         .filter(F.col("lines") >= 2)
     )
 

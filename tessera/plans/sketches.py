@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators import shapes as sh
 from tessera.operators import sketches as sk
@@ -17,20 +21,61 @@ from tessera.sources.text import (
 )
 
 WORD = "cat"
+_STORED: dict[tuple, DrawingLoad] = {}
+log = logging.getLogger(__name__)
 
-_STORED: dict[tuple, str] = {}
 
+@dataclass(frozen=True)
+class DrawingLoad:
+    """Where a load of raw lines was written, and how many lines went where."""
 
-def parsed_drawings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every raw line parsed and validated once, stored as a typed table and read back; the
-    sketch queries read this table instead of parsing the JSON text again."""
+    path: str
+    schema: StructType
+    loaded: int
+    set_aside: int
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
+
+    def drawings(self, spark: SparkSession) -> DataFrame:
+        return sk.loaded_drawings(self.rows(spark))
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        return sk.quarantined_lines(self.rows(spark))
+
+
+def write_drawings(lines: DataFrame, path: str) -> DrawingLoad:
+    """Parse raw lines (of a table or of :func:`~tessera.sources.text.read_lines`) and write them to ``path``: typed records in one partition,
+    bad lines with their reasons in the other.
+
+    Rows of one word lie together, so a query for a word skips most of the table; a very frequent
+    word is split over several files.
+    """
+    rows = sk.sorted_out(lines)
+    rows.hint("rebalance", "word").sortWithinPartitions("set_aside", "word").write.partitionBy("set_aside").parquet(path)
+    written = lines.sparkSession.read.schema(rows.schema).parquet(path)
+    loaded, aside = written.agg(F.count_if(~F.col("set_aside")), F.count_if("set_aside")).first()
+    return DrawingLoad(path, rows.schema, loaded, aside)
+
+
+def load_drawings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all raw lines and return the typed records. What was set aside and the number of lines are
+    in the :class:`DrawingLoad` of :func:`write_drawings`, and the numbers also in the log."""
+    done = _stored_load(spark, sf_dir)
+    log.warning("drawings in %s: %d lines loaded, %d set aside", done.path, done.loaded, done.set_aside)
+    return done.drawings(spark)
+
+
+def _stored_load(spark: SparkSession, sf_dir: str) -> DrawingLoad:
     key = input_state(spark, sf_dir, "drawings")
-    path = _STORED.get(key)
-    if path is None:
-        path = new_run_dir(spark, "parsed-drawings")
-        sk.parse_drawings(load(spark, sf_dir, "drawings")).write.parquet(path)
-        _STORED[key] = path
-    return spark.read.parquet(path)
+    if key not in _STORED:
+        _STORED[key] = write_drawings(load(spark, sf_dir, "drawings"), new_run_dir(spark, "drawings"))
+    return _STORED[key]
+
+
+def parsed_drawings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All lines of the stored load; the sketch queries read it instead of parsing the JSON text again."""
+    return _stored_load(spark, sf_dir).rows(spark)
 
 
 FAR_START_K = 100.0

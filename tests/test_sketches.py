@@ -1,5 +1,6 @@
 """Sketch records: each validity rule, weekend flags, start distances and the table queries."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import shapes as sh
 from tessera.operators import sketches as sk
+from tessera.plans import sketches as plans
+from tessera.sources.text import read_lines
 
 # Made-up sketch records for the test; 2017-03-04 is a Saturday.
 BASE = {
@@ -189,3 +192,53 @@ def test_approximate_queries_against_exact_counts(spark, data_root):
             assert q in xs
             assert sum(x < q for x in xs) / len(xs) <= f + 0.01
             assert sum(x <= q for x in xs) / len(xs) >= f - 0.01
+
+
+def test_whole_numbers_of_any_size_are_valid(spark):
+    wide, wider = 99999999999999999999, int("9" * 45)
+    lines = [rec(drawing=[[[1, wide], [3, 4]]]), rec(drawing=[[[wider], [-3]]]), rec(drawing=[[[1, wide], [3]]]),
+             rec(drawing=[[[1, 2.0], [3, 4]]]), rec(drawing=[[[wide, "2"], [3, 4]]]), rec(drawing=[[[1e50], [3]]])]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r.line: r.valid for r in sk.drawing_validation(df).collect()} == dict(zip(lines, [True, True, False, False, False, False]))
+    assert sk.recognition_counts(df, "cat").first().recognized_count == 2
+    assert [r.start_x for r in sk.start_distances(df).orderBy("start_y").collect()] == [None, 1]
+
+
+def plain_load(line):
+    """The record of a line in plain Python, or None where a rule is broken."""
+    try:
+        r = json.loads(line)
+        number = not isinstance(r["recognized"], str) and r["recognized"] in (0, 1)
+        shaped = len(r["drawing"]) > 0 and all(
+            len(s) == 2 and len(s[0]) == len(s[1]) and all(type(v) is int for axis in s for v in axis) for s in r["drawing"])
+        ok = (shaped and number and all(c.isalpha() or c.isspace() for c in r["word"])
+              and len(r["countrycode"]) == 2 and all("A" <= c <= "Z" for c in r["countrycode"])
+              and len(r["key_id"]) == 16 and all(c in "0123456789" for c in r["key_id"])
+              and all(abs(v) < 2**63 for s in r["drawing"] for axis in s for v in axis))
+    except (ValueError, KeyError, TypeError):
+        return None
+    if not ok:
+        return None
+    try:
+        day = dt.date.fromisoformat(r["timestamp"][:10])
+    except (KeyError, TypeError, ValueError):
+        day = None
+    return (r["key_id"], r["word"], r["countrycode"], bool(r["recognized"]), day, r["drawing"])
+
+
+def test_loaded_and_set_aside_lines_add_up(spark, data_root, scratch):
+    table = [r.line for r in spark.read.parquet(f"{data_root}/sf0.01/drawings.parquet").collect()]
+    lines = [*table, rec(drawing=[[[2**63], [0]]]), rec(timestamp=5), rec(timestamp="2017-02-30"), "", "[]", rec(word="1", countrycode="us")]
+    with open(f"{scratch}/lines.ndjson", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    for name, source in (("table", spark.createDataFrame([(x,) for x in lines], "line string")), ("files", read_lines(spark, f"{scratch}/lines.ndjson"))):
+        done = plans.write_drawings(source, f"{scratch}/{name}")
+        drawings = [tuple(r) for r in done.drawings(spark).collect()]
+        aside = {r.line: r.reasons for r in done.quarantine(spark).collect()}
+        assert (done.loaded, done.set_aside) == (len(drawings), done.quarantine(spark).count())
+        assert sorted(map(str, drawings)) == sorted(str(x) for x in map(plain_load, lines) if x)
+        assert set(aside) == {x for x in lines if plain_load(x) is None} and done.loaded + done.set_aside == len(lines)
+        assert aside[rec(drawing=[[[2**63], [0]]])] == ["coordinate beyond 64 bits"]
+        assert aside[rec(word="1", countrycode="us")] == ["word", "countrycode"] and "not one JSON object" in aside[""]
+    nothing = plans.write_drawings(source.limit(0), f"{scratch}/nothing")
+    assert nothing.drawings(spark).count() == 0 and (nothing.loaded, nothing.set_aside) == (0, 0)
