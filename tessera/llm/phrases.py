@@ -21,13 +21,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_documents, store
+from tessera.llm.common import read_documents, small_batches, store
 from tessera.llm.words import in_portions, numbered, split_words
 
 #: Characters after which a phrase cannot go on.
 BREAKS = b".,;:!?\n\v\f\r"
 #: Entries that a task holds before it sends them, and bytes of text for each group of stripes.
-HELD, GROUP = 3_000_000, 16 << 20
+HELD, GROUP = 1_500_000, 16 << 20
 _U = np.uint64
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _ENTRY = pa.schema([("words", pa.int8()), ("prefix", pa.uint64()), ("next", pa.uint64()), ("times", pa.int64())])
@@ -160,7 +160,8 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, lang_col: s
     the language. A missing language counts as ``und``, a null text as empty. Repeated rows count each
     time; other columns play no part; an empty table gives no phrases.
     """
-    found = store(frequent_phrases(docs, least, lang_col, text_col), "frequent-phrases")
+    with small_batches(docs.sparkSession):
+        found = store(frequent_phrases(docs, least, lang_col, text_col), "frequent-phrases")
     of = lambda words: found.where(F.col("words") == words)
     word = of(1).select("phrase", "lang", "text", "times")
     named = lambda df, side: df.select(*[F.col(c).alias(f"{side}_{c}") for c in df.columns])
