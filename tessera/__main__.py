@@ -2,6 +2,11 @@
 
     python -m tessera list
     python -m tessera run QUERY INPUT_FOLDER OUTPUT_FOLDER [--format parquet|json|csv]
+    python -m tessera load-drawings TEXT_FILES OUTPUT_FOLDER
+    python -m tessera answer-requests REQUEST_FOLDER INPUT_FOLDER OUTPUT_FOLDER
+
+``load-drawings`` parses files of JSON lines and says how many lines it loaded and set aside.
+``answer-requests`` writes one JSON response for each request file, subfolders included.
 
 The Spark session comes from the environment (spark-submit settings or defaults).
 """
@@ -12,6 +17,7 @@ import argparse
 import sys
 
 from tessera.plans import football, links, requests, sketches
+from tessera.sources.text import read_lines, read_request_files, write_responses
 
 MODULES = (football, links, requests, sketches)
 NOT_QUERIES = {"load", "materialize", "edges", "facts", "profiles", "chemistry", "routed",
@@ -19,7 +25,7 @@ NOT_QUERIES = {"load", "materialize", "edges", "facts", "profiles", "chemistry",
                "build_player_match_stats", "build_player_profiles", "build_player_chemistry",
                "write_facts", "read_facts", "new_run_dir", "write_lines", "write_ranks",
                "write_responses", "write_country_counts", "adjacency_lines", "mean_lines",
-               "pair_count_lines"}
+               "pair_count_lines", "DrawingLoad", "write_drawings", "results"}
 
 
 def available() -> dict:
@@ -42,6 +48,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("input")
     run.add_argument("output")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    drawings = sub.add_parser("load-drawings")
+    drawings.add_argument("files")
+    drawings.add_argument("output")
+    answer = sub.add_parser("answer-requests")
+    answer.add_argument("files")
+    answer.add_argument("input")
+    answer.add_argument("output")
     args = parser.parse_args(argv)
     queries = available()
     if args.command == "list":
@@ -49,7 +62,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"tessera-{args.query}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tessera-{getattr(args, 'query', args.command)}").getOrCreate()
+    if args.command == "load-drawings":
+        done = sketches.write_drawings(read_lines(spark, args.files), args.output)
+        print(f"{done.loaded} lines loaded, {done.set_aside} set aside")
+        return 0
+    if args.command == "answer-requests":
+        write_responses(requests.results(spark, args.input, read_request_files(spark, args.files)), args.output)
+        return 0
     df = queries[args.query](spark, args.input)
     writer = df.write.mode("errorifexists")
     if args.format == "csv":

@@ -63,7 +63,8 @@ def lineups(matches: DataFrame) -> DataFrame:
 
 
 def appearances(matches: DataFrame) -> DataFrame:
-    """The lineup rows plus everyone who came on, with ``minutes_played`` and ``is_substituted``.
+    """The lineup rows plus everyone who came on, with ``minutes_played``, ``is_substituted`` and the
+    minutes in which they ``entered`` and ``left`` (null if they stayed to the end).
 
     Starters enter at minute 0, others at their first substitution; whoever is not replaced stays
     to minute 90. Substitutions without a minute are ignored. A team's players are worked out
@@ -93,6 +94,7 @@ def appearances(matches: DataFrame) -> DataFrame:
         "matchId", "match_date", "label", F.col("_team.teamId").alias("team_Id"), "player_Id", "venue", "gameweek",
         "duration", F.greatest(F.coalesce("_out", F.lit(90)) - entered, F.lit(0)).cast("bigint").alias("minutes_played"),
         (F.col("_in").isNotNull() | F.col("_out").isNotNull()).cast("bigint").alias("is_substituted"),
+        entered.alias("entered"), F.col("_out").alias("left"),
     )
 
 
@@ -294,11 +296,6 @@ def duplicate_event_ids(match_events: DataFrame) -> DataFrame:
     )
 
 
-def append_matches(player_match: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Append fact rows, keeping duplicates."""
-    return player_match.unionByName(new_rows.select(*FACT_COLUMNS))
-
-
 def select_match(player_match: DataFrame, date, label: str, player_id: int | None = None) -> DataFrame:
     """Fact rows of one match, identified by date and label, or of one player in it."""
     out = player_match.filter(

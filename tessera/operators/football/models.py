@@ -206,9 +206,12 @@ def cluster_ratings(
     MLlib's k-means (k-means|| start, ``seed``) places the centres; refinement rounds then move
     each centre to the mean of its members until no member changes, so every player sits in a
     nearest cluster whose centre is its members' mean. Empty clusters are dropped and the rest
-    numbered 0, 1, ... by ascending centre. Each round collects at most ``k`` means.
+    numbered 0, 1, ... by ascending centre. Each round collects at most ``k`` means. Without
+    players there are no rows.
     """
     pts = profiles.select("Id", F.col("rating").cast("double").alias("rating"))
+    if pts.isEmpty():
+        return pts.withColumn("cluster", F.lit(0))
     vec = VectorAssembler(inputCols=["rating"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
     centres = sorted({float(c[0]) for c in model.clusterCenters()})

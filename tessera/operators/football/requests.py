@@ -324,3 +324,27 @@ def answer_statuses(
         F.col("status")
     )
     return j.select("request_id", "kind", status.alias("status"))
+
+
+def cards_by_match(full_facts: DataFrame, players: DataFrame) -> DataFrame:
+    """Per match: the names of all known players with a yellow and with a red card, sorted."""
+    shown = full_facts.where("yellow_card > 0 or red_card > 0").join(players.select(F.col("Id").alias("player_Id"), "name"), "player_Id")
+    return shown.groupBy("match_date", "label").agg(*[
+        F.sort_array(F.collect_list(F.when(F.col(f"{c}_card") > 0, F.col("name")))).alias(f"{c}_cards") for c in ("yellow", "red")])
+
+
+def complete_results(
+    routed: DataFrame, predictions: DataFrame, reports: DataFrame, matches: DataFrame, cards: DataFrame
+) -> DataFrame:
+    """One row per request with its kind, status and whole result; the columns of other kinds, and all
+    of a request without a result, are null. ``cards`` comes from :func:`cards_by_match`."""
+    status = answer_statuses(routed, predictions, reports, matches)
+    teams = predictions.where("status in ('ok', 'invalid_squad')").drop("status")
+    player = reports.where("status = 'ok'").drop("status").withColumnsRenamed(
+        {c: f"player_{c}" for c in ("fouls", "goals", "own_goals")})
+    asked = routed.select("request_id", F.try_to_date("date", "yyyy-MM-dd").alias("match_date"), "label")
+    shown = asked.join(cards, ["match_date", "label"]).select("request_id", "yellow_cards", "red_cards")
+    match = matches.where("status = 'ok'").drop("status", "yellow_cards", "red_cards").join(shown, "request_id", "left")
+    none = F.array().cast("array<string>")
+    match = match.withColumns({c: F.coalesce(c, none) for c in ("yellow_cards", "red_cards")})
+    return status.join(teams, "request_id", "left").join(player, "request_id", "left").join(match, "request_id", "left")

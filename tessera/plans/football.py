@@ -9,21 +9,27 @@ by every report that needs it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import links as lk
 from tessera.operators import rank_iteration as ri
 from tessera.operators.football import chemistry as ch
 from tessera.operators.football import events as ev
+from tessera.operators.football import forecasts as fc
 from tessera.operators.football import metrics as mt
 from tessera.operators.football import models as md
+from tessera.operators.football import possession as ps
 from tessera.plans.common import input_state, load, materialize
-from tessera.streaming import daily_merge as dm
 from tessera.session import new_run_dir
 from tessera.sources.schemas import FACT_COLUMNS, PLAYER_MATCH
+from tessera.streaming import daily_merge as dm
+from tessera.streaming import feed
 
+log = logging.getLogger(__name__)
 MODEL_DATE = dt.date(2019, 6, 1)
 
 _STORED: dict[tuple[str, tuple], str] = {}
@@ -145,6 +151,55 @@ def incremental_player_match_stats(spark: SparkSession, sf_dir: str) -> DataFram
     return dm.read_merged_facts(spark, store)
 
 
+def _follow(query: StreamingQuery) -> None:
+    """Let a stream take in all that has arrived, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def _followed_feed(spark: SparkSession, sf_dir: str, players: DataFrame | None = None) -> str:
+    state = new_run_dir(spark, "feed")
+    headers, events = (feed.stream_table(spark, sf_dir, name) for name in ("matches", "match_events"))
+    _follow(feed.start_feed(headers, events, state, f"{state}/checkpoint", players))
+    return state
+
+
+def stream_player_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table as a stream of headers and events keeps it, once all have arrived."""
+    return feed.counted_facts(spark, _followed_feed(spark, sf_dir))
+
+
+def stream_chemistry(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pair chemistry as the stream keeps it, once all headers and events have arrived."""
+    state = _followed_feed(spark, sf_dir, load(spark, sf_dir, "players"))
+    return feed.streamed_chemistry(spark, state, load(spark, sf_dir, "prior_chemistry"))
+
+
+def stream_league_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The league table as a stream of headers keeps it, once all have arrived."""
+    state = new_run_dir(spark, "league")
+    _follow(feed.start_league_table(feed.stream_table(spark, sf_dir, "matches"), load(spark, sf_dir, "teams"), state, f"{state}/checkpoint"))
+    return feed.streamed_league_table(spark, state)
+
+
+def match_forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forecast every match from the days before it, and log how often the favourite won."""
+    told = materialize(spark, fc.forecasts(
+        load(spark, sf_dir, "matches"), facts(spark, sf_dir), chemistry_deltas(spark, sf_dir), load(spark, sf_dir, "prior_chemistry")), "forecasts")
+    log.warning("the favourite won %d of %d decided matches", *reversed(fc.forecast_accuracy(told).first()))
+    return told
+
+
+def possession_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ps.possession_chains(load(spark, sf_dir, "match_events"))
+
+
+def on_pitch_goal_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ps.on_pitch_goal_difference(load(spark, sf_dir, "matches"), load(spark, sf_dir, "match_events"))
+
+
 def career_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.career_totals(facts(spark, sf_dir))
 

@@ -500,6 +500,9 @@ QUERIES = {
     "player_match_stats": PLAYER_MATCH_STATS,
     # The daily merges end with exactly the batch fact table.
     "incremental_player_match_stats": PLAYER_MATCH_STATS,
+    "stream_player_match_stats": PLAYER_MATCH_STATS,
+    "stream_chemistry": PLAYER_CHEMISTRY,
+    "stream_league_table": LEAGUE_TABLE,
     "career_totals": CAREER_TOTALS,
     "match_results": MATCH_RESULTS,
     "league_table": LEAGUE_TABLE,

@@ -149,15 +149,32 @@ def answer_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return answer(spark, sf_dir, load(spark, sf_dir, "requests")).select("request_id", "kind", "status")
 
 
+def _answered(spark: SparkSession, sf_dir: str, requests: DataFrame) -> tuple[DataFrame, ...]:
+    """The routed requests and the stored results of each kind."""
+    r = materialize(spark, rq.route_requests(rq.parse_requests(requests)), "routed-requests")
+    jobs = ((_predictions, "predictions"), (_player_reports, "player-reports"), (_match_reports, "match-reports"))
+    return r, *(materialize(spark, job(spark, sf_dir, r), label) for job, label in jobs)
+
+
 def answer(spark: SparkSession, sf_dir: str, requests: DataFrame) -> DataFrame:
     """Answers to ``requests`` (a table, or files read by ``read_request_files``) from the tables in
     ``sf_dir``, written as one JSON object each, with the result, and read back."""
-    r = materialize(spark, rq.route_requests(rq.parse_requests(requests)), "routed-requests")
-    results = [
-        materialize(spark, job(spark, sf_dir, r), label)
-        for job, label in ((_predictions, "predictions"), (_player_reports, "player-reports"), (_match_reports, "match-reports"))
-    ]
+    r, *results = _answered(spark, sf_dir, requests)
     out = rq.with_results(rq.answer_statuses(r, *results), *results)
     path = new_run_dir(spark, "responses")
     write_responses(out, path)
     return spark.read.schema(out.schema).json(path)
+
+
+def results(spark: SparkSession, sf_dir: str, requests: DataFrame) -> DataFrame:
+    """The complete result of each of ``requests``, as in :func:`answer`, with the cards of everyone who played."""
+    full = ev.full_match_stats(load(spark, sf_dir, "matches"), load(spark, sf_dir, "match_events"))
+    return rq.complete_results(*_answered(spark, sf_dir, requests), rq.cards_by_match(full, load(spark, sf_dir, "players")))
+
+
+def request_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The complete result of every request, written as one JSON object each and read back."""
+    out = results(spark, sf_dir, load(spark, sf_dir, "requests"))
+    path = new_run_dir(spark, "request-results")
+    write_responses(out, path)
+    return spark.read.schema(out.schema).json(path)

@@ -1,120 +1,52 @@
-"""Daily batch merges into the stored fact table.
+"""Daily merges into a stored fact table: each run adds what arrived on one day (UTC).
 
-A run takes the headers and events received on one UTC calendar day, logs that day's lineups
-and partial counts, and then upserts the fact table: every match_date touched by the day is
-recomputed from all partials logged so far and written as a new version of just those
-partitions. Readers take, for each match_date, its newest version. Events whose header has not
-arrived stay in the log and are joined once it comes, so days may run in any order; a day that
-was already merged is skipped, so running it again changes nothing. Nothing is overwritten.
+The day's headers and partial counts become parts named by the day, so a day that runs again replaces itself. Then
+all facts of the match dates that the day touched are computed from the full counts and replace those of
+these dates. Events whose header has not arrived stay among the counts until it does.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.football import events as ev
-from tessera.sources.schemas import FACT_COLUMNS, PLAYER_MATCH
-from tessera.streaming.batch_log import BatchLog
-from tessera.streaming.feed import COUNTS_SCHEMA, LINEUP_SCHEMA, compact_log, stream_facts
+from tessera.sources.schemas import FACT_COLUMNS, MATCHES, PLAYER_MATCH
+from tessera.streaming.feed import add_counts, counted_facts
+from tessera.streaming.parts import NO_PART, read_parts, write_parts
 
 
-def received_on(df: DataFrame, day: dt.date) -> DataFrame:
-    """Rows whose received_at falls on ``day`` in UTC; a range on the raw column, so the
-    Parquet scan can skip row groups by their statistics."""
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return df.filter((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+def _arrived() -> Column:
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), "received_at"))
 
 
 def arrival_days(matches: DataFrame, match_events: DataFrame) -> list[dt.date]:
-    """Distinct UTC days of received_at over both inputs (only the days reach the driver)."""
-    utc_day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("received_at")))
-    days = (
-        matches.select(utc_day.alias("d"))
-        .unionByName(match_events.select(utc_day.alias("d")))
-        .distinct()
-        .collect()
-    )
-    return sorted(r["d"] for r in days if r["d"] is not None)
+    """The days on which anything arrived."""
+    days = matches.select(_arrived().alias("day")).union(match_events.select(_arrived().alias("day"))).distinct()
+    return sorted(r.day for r in days.collect())
 
 
-def merge_day(
-    spark: SparkSession, store_dir: str, matches: DataFrame, match_events: DataFrame,
-    day: dt.date, log: BatchLog | None = None, compact_after: int = 16,
-) -> bool:
-    """Merge the rows received on ``day``; returns False when that day was merged before.
+def merge_day(spark: SparkSession, table: str, matches: DataFrame, match_events: DataFrame, day: dt.date) -> None:
+    """Merge the rows received on ``day`` into the fact table at ``table``."""
+    new, happened = (df.where(_arrived() == F.lit(day)) for df in (matches, match_events))
+    add_counts(new, happened, table, day.isoformat())
+    # A date is written as a whole, so all its matches are computed again.
+    date = F.coalesce(ev.match_date().cast("string"), F.lit(NO_PART)).alias("date")
+    dated = read_parts(spark, f"{table}/headers", MATCHES).select(F.col("wyId").alias("matchId"), date).distinct()
+    touched = new.select(F.col("wyId").alias("matchId")).union(happened.select("matchId")).distinct()
+    dates = dated.join(touched, "matchId", "left_semi").select("date").distinct()
+    facts = counted_facts(spark, table, dated.join(dates, "date", "left_semi").select("matchId"))
+    write_parts(facts, f"{table}/facts", F.col("match_date"))
 
-    ``log`` lets one job share the manifest it already read across its runs; runs of one store
-    must not overlap in time.
-    """
-    log = log or BatchLog(spark, f"{store_dir}/log")
-    key = f"d{day.isoformat()}"
-    if key in log.keys("days"):
-        return False
-    headers, events = received_on(matches, day), received_on(match_events, day)
-    log.commit(
-        [
-            ("lineups", key, log.write("lineups", key, ev.lineups(headers).select(*LINEUP_SCHEMA.names))),
-            ("counts", key, log.write("counts", key, ev.event_counters(events).select(*COUNTS_SCHEMA.names))),
-        ]
-    )
-    touched = (
-        headers.select(F.col("wyId").alias("matchId")).unionByName(events.select("matchId")).distinct()
-    )
-    lineups = log.read("lineups", LINEUP_SCHEMA)
-    dates = lineups.join(touched, "matchId", "left_semi").select("match_date").distinct()
-    facts = stream_facts(log).join(dates, "match_date", "left_semi")
-    version = f"v{time.time_ns():020d}"
-    path = log.write("facts", version, facts.hint("rebalance", "match_date"), partition_by="match_date")
-    log.commit([("facts", version, path), ("days", key, path)])
-    compact_log(log, compact_after)
-    _fold_versions(spark, log, compact_after)
-    return True
 
+def merge_days(spark: SparkSession, table: str, matches: DataFrame, match_events: DataFrame, days: Iterable[dt.date]) -> None:
+    for day in days:
+        merge_day(spark, table, matches, match_events, day)
 
-def _latest_full(log: BatchLog) -> str | None:
-    full = log.keys("facts@full")
-    return full[-1] if full else None
 
-
-def _current_facts(spark: SparkSession, log: BatchLog) -> DataFrame:
-    if not log.keys("facts"):
-        return spark.createDataFrame([], PLAYER_MATCH)
-    rows = log.read_partitioned("facts", PLAYER_MATCH, since=_latest_full(log))
-    newest = rows.groupBy("match_date").agg(F.max("_key").alias("_key"))
-    return rows.join(newest, ["match_date", "_key"], "left_semi").select(*FACT_COLUMNS)
-
-
-def _fold_versions(spark: SparkSession, log: BatchLog, every: int) -> None:
-    """Once ``every`` partial versions follow the latest full one, write the current table as a
-    new full version; readers then skip everything older."""
-    since = _latest_full(log)
-    pending = [k for k in log.keys("facts") if since is None or k > since]
-    if len(pending) < every:
-        return
-    version = f"v{time.time_ns():020d}"
-    facts = _current_facts(spark, log)
-    path = log.write("facts", version, facts.hint("rebalance", "match_date"), partition_by="match_date")
-    log.commit([("facts", version, path), ("facts@full", version, path)])
-
-
-def read_merged_facts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored fact table: for each match_date, the rows of its newest version since the
-    latest full version."""
-    return _current_facts(spark, BatchLog(spark, f"{store_dir}/log"))
-
-
-def merge_days(
-    spark: SparkSession, store_dir: str, matches: DataFrame, match_events: DataFrame,
-    days: list[dt.date] | None = None, compact_after: int = 16,
-) -> int:
-    """Merge each day in turn (all arrival days by default); returns the number merged."""
-    todo = days if days is not None else arrival_days(matches, match_events)
-    log = BatchLog(spark, f"{store_dir}/log")
-    return sum(
-        merge_day(spark, store_dir, matches, match_events, d, log, compact_after) for d in todo
-    )
+def read_merged_facts(spark: SparkSession, table: str) -> DataFrame:
+    """The fact table after all merges so far."""
+    return read_parts(spark, f"{table}/facts", PLAYER_MATCH).select(*FACT_COLUMNS)

@@ -1,17 +1,10 @@
-"""The match feed as a stream: headers and events arrive as JSON lines in a landing folder.
+"""The match feed as a stream: the fact table, pair chemistry and the league table, kept current.
 
-One Structured Streaming query reads the folder in 5-second micro-batches and hands each batch
-to :class:`FeedProcessor`, which
-
-* writes the batch's lineup rows and its partial event counts per (matchId, playerId) to an
-  append-only :class:`~tessera.streaming.batch_log.BatchLog` (readers sum the partials and join
-  the lineups, so late events and late headers need no watermark), and
-* optionally re-rates every match the batch touched from its full counts so far and records that
-  match's chemistry deltas as a new version; readers keep each match's newest version, so a
-  match's deltas are never added twice.
-
-Progress is checkpointed by Spark and batch keys come from Spark's batch ids, so a restart or a
-replayed batch leaves the result unchanged.
+Headers and events are read as one stream. Each micro-batch adds its headers and its partial event
+counts per match and player to tables that readers combine, so late events and late headers need no
+watermark. With chemistry, the matches that a batch touched are rated again from their full counts,
+and readers take each match's newest version. Spark checkpoints the progress, and a batch that is
+replayed replaces its own rows, so a restart leaves the result unchanged.
 """
 
 from __future__ import annotations
@@ -19,188 +12,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructType
 
 from tessera.operators.football import chemistry as ch
 from tessera.operators.football import events as ev
 from tessera.operators.football import metrics as mt
-from tessera.sources.schemas import MATCH_EVENTS, MATCHES, PRIOR_CHEMISTRY
-from tessera.streaming.batch_log import BatchLog
+from tessera.sources.schemas import MATCH_EVENTS, MATCHES, TABLES
+from tessera.sources.tables import table_path
+from tessera.streaming.parts import read_parts, write_parts
 
 TRIGGER = "5 seconds"
 
-LINEUP_SCHEMA = StructType(
-    [
-        StructField("matchId", LongType()),
-        StructField("match_date", DateType()),
-        StructField("label", StringType()),
-        StructField("team_Id", LongType()),
-        StructField("player_Id", LongType()),
-        StructField("venue", StringType()),
-        StructField("gameweek", LongType()),
-        StructField("duration", StringType()),
-    ]
-)
-COUNT_COLUMNS = ev.COUNTER_NAMES
-COUNTS_SCHEMA = StructType(
-    [StructField("matchId", LongType()), StructField("playerId", LongType())]
-    + [StructField(c, LongType()) for c in COUNT_COLUMNS]
-)
-DELTAS_SCHEMA = StructType(
-    [
-        StructField("match_date", DateType()),
-        StructField("label", StringType()),
-        StructField("player_1", LongType()),
-        StructField("player_2", LongType()),
-        StructField("delta", DoubleType()),
-    ]
-)
-
-
-def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the landing folder's text lines (one JSON record per line)."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing)
-
-
-def split_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Headers (records with wyId) and events (records with matchId), parsed against their
-    declared schemas."""
-    h = F.from_json("value", MATCHES, {"mode": "PERMISSIVE"})
-    e = F.from_json("value", MATCH_EVENTS, {"mode": "PERMISSIVE"})
-    headers = lines.select(h.alias("r")).filter(F.col("r.wyId").isNotNull()).select("r.*")
-    events = lines.select(e.alias("r")).filter(
-        F.col("r.matchId").isNotNull() & F.col("r.id").isNotNull()
-    ).select("r.*")
-    return headers, events
-
-
-def first_lineups(lineups: DataFrame) -> DataFrame:
-    """Lineup rows of each match from its first logged header only (with ``_key``)."""
-    first = lineups.groupBy("matchId").agg(F.min("_key").alias("_key"))
-    return lineups.join(first, ["matchId", "_key"], "left_semi")
-
-
-def summed_counts(counts: DataFrame) -> DataFrame:
-    """Partial counts added up per (matchId, playerId), keyed by the newest batch folded in."""
-    return counts.groupBy("matchId", "playerId").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS], F.max("_key").alias("_key")
-    )
-
-
-def newest_deltas(deltas: DataFrame) -> DataFrame:
-    """Each match's deltas from its newest version only (with ``_key``)."""
-    newest = deltas.groupBy("match_date", "label").agg(F.max("_key").alias("_key"))
-    return deltas.join(newest, ["match_date", "label", "_key"], "left_semi")
-
-
-def compact_log(log: BatchLog, min_partials: int = 16) -> None:
-    """Fold accumulated partials so reads stay bounded as batches or days add up."""
-    log.compact("lineups", LINEUP_SCHEMA, first_lineups, min_partials)
-    log.compact("counts", COUNTS_SCHEMA, summed_counts, min_partials)
-    log.compact("deltas", DELTAS_SCHEMA, newest_deltas, min_partials)
-
-
-def stream_facts(log: BatchLog, match_ids: DataFrame | None = None) -> DataFrame:
-    """The maintained fact table: lineups of each header once, joined to summed partial counts.
-    With ``match_ids`` (a matchId column), only those matches are read and summed."""
-    lineups, counts = log.read("lineups", LINEUP_SCHEMA), log.read("counts", COUNTS_SCHEMA)
-    if match_ids is not None:
-        lineups = lineups.join(match_ids, "matchId", "left_semi")
-        counts = counts.join(match_ids, "matchId", "left_semi")
-    lu = first_lineups(lineups).drop("_key")
-    return ev.facts_from_counters(lu, summed_counts(counts).drop("_key"))
-
-
-def stream_deltas(log: BatchLog) -> DataFrame:
-    """Each match's newest version of its chemistry deltas."""
-    return newest_deltas(log.read("deltas", DELTAS_SCHEMA)).drop("_key")
-
-
-class FeedProcessor:
-    """foreachBatch handler: log partials, then optionally re-rate the touched matches."""
-
-    def __init__(
-        self,
-        log: BatchLog,
-        players: DataFrame | None = None,
-        prior: DataFrame | None = None,
-        compact_after: int = 16,
-    ):
-        self.log = log
-        self.players = players
-        self.prior = prior
-        self.compact_after = compact_after
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key = f"b{batch_id:010d}"
-        batch = batch.persist()
-        try:
-            headers, events = split_feed(batch)
-            entries = [
-                ("lineups", key, self.log.write("lineups", key, ev.lineups(headers).select(*LINEUP_SCHEMA.names))),
-                ("counts", key, self.log.write("counts", key, ev.event_counters(events).select(*COUNTS_SCHEMA.names))),
-            ]
-            self.log.commit(entries)
-            if self.players is not None:
-                self._rerate(key, headers, events)
-            compact_log(self.log, self.compact_after)
-        finally:
-            batch.unpersist()
-
-    def _rerate(self, key: str, headers: DataFrame, events: DataFrame) -> None:
-        touched = (
-            headers.select(F.col("wyId").alias("matchId"))
-            .unionByName(events.select("matchId"))
-            .distinct()
-        )
-        # Deltas are versioned per (match_date, label), so every match sharing a touched match's
-        # date and label is re-rated with it; only those matches' partials are read and summed.
-        lineups = self.log.read("lineups", LINEUP_SCHEMA)
-        keys = lineups.join(touched, "matchId", "left_semi").select("match_date", "label").distinct()
-        ids = lineups.join(keys, ["match_date", "label"], "left_semi").select("matchId").distinct()
-        facts = stream_facts(self.log, ids)
-        snapshot = mt.initial_profiles(self.players)
-        deltas = ch.chemistry_deltas(ch.rating_changes(facts, snapshot)).select(*DELTAS_SCHEMA.names)
-        entries = [("deltas", key, self.log.write("deltas", key, deltas))]
-        self.log.commit(entries)
-        chem = ch.pair_chemistry(stream_deltas(self.log), self.prior)
-        self.log.commit([("chemistry", key, self.log.write("chemistry", key, chem))])
-
-
-def start_feed_stream(
-    spark: SparkSession,
-    landing: str,
-    state_dir: str,
-    checkpoint_dir: str,
-    players: DataFrame | None = None,
-    prior: DataFrame | None = None,
-    trigger: str = TRIGGER,
-    max_files_per_trigger: int | None = None,
-    compact_after: int = 16,
+COUNTS = StructType().add("matchId", LongType()).add("playerId", LongType())
+for _name in ev.COUNTER_NAMES:
+    COUNTS.add(_name, LongType())
+DELTAS = (StructType().add("match_date", DateType()).add("label", StringType()).add("player_1", LongType())
+          .add("player_2", LongType()).add("same_team", BooleanType()).add("delta", DoubleType()))
+LEAGUE = StructType().add("teamId", LongType()).add("name", StringType())
+for _name in ("played", "won", "drawn", "lost", "goals_for", "goals_against", "points"):
+    LEAGUE.add(_name, LongType())
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet table ``name`` of ``folder`` as a stream: its file or files now, and what is added
+    later, in the order in which they were written."""
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A pattern, as Spark streams a single file only by one.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))
+
+
+def add_counts(headers: DataFrame, events: DataFrame, state: str, part: str | int) -> None:
+    """Add the headers and the events' partial counts of one batch or day."""
+    write_parts(headers, f"{state}/headers", part)
+    write_parts(ev.event_counters(events), f"{state}/counts", part)
+
+
+def counted_facts(spark: SparkSession, state: str, matches: DataFrame | None = None) -> DataFrame:
+    """The fact table of all that was added, or of ``matches`` (column ``matchId``) only."""
+    headers, counts = read_parts(spark, f"{state}/headers", MATCHES), read_parts(spark, f"{state}/counts", COUNTS)
+    if matches is not None:
+        headers = headers.join(matches.withColumnRenamed("matchId", "wyId"), "wyId", "left_semi")
+        counts = counts.join(matches, "matchId", "left_semi")
+    total = counts.groupBy("matchId", "playerId").agg(*[F.sum(c).alias(c) for c in ev.COUNTER_NAMES])
+    return ev.facts_from_counters(ev.lineups(headers.select(*MATCHES.names)), total)
+
+
+def start_feed(
+    headers: DataFrame, events: DataFrame, state: str, checkpoint: str, players: DataFrame | None = None, trigger: str = TRIGGER
 ) -> StreamingQuery:
-    """Start the feed query; with ``players`` and ``prior`` it also maintains pair chemistry.
-    Logged partials are folded together once ``compact_after`` of them accumulate."""
-    log = BatchLog(spark, state_dir)
-    processor = FeedProcessor(log, players, prior, compact_after)
-    return (
-        read_feed(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(processor)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(processingTime=trigger)
-        .start()
-    )
-
-
-def read_stream_facts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return stream_facts(BatchLog(spark, state_dir))
-
-
-def read_stream_chemistry(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest chemistry table written by the stream."""
-    chosen = BatchLog(spark, state_dir)._chosen("chemistry")
-    if not chosen:
-        return spark.createDataFrame([], PRIOR_CHEMISTRY)
-    return spark.read.schema(PRIOR_CHEMISTRY).parquet(chosen[max(chosen)])
+    """Follow both streams; with ``players``, also keep the chemistry changes of every match."""
+    kinds = {"header": MATCHES, "event": MATCH_EVENTS}
+    both = [df.select(*[(F.struct(*kind.names) if k == own else F.lit(None).cast(kind)).alias(k) for k, kind in kinds.items()])
+            for own, df in (("header", headers), ("event", events))]
+
+    def add(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        new, happened = (batch.where(f"{k} is not null").select(f"{k}.*") for k in kinds)
+        add_counts(new, happened, state, number)
+        if players is not None:
+            touched = new.select(F.col("wyId").alias("matchId")).union(happened.select("matchId")).distinct()
+            changes = ch.rating_changes(counted_facts(spark, state, touched), mt.initial_profiles(players))
+            write_parts(ch.chemistry_deltas(changes), f"{state}/deltas", number)
+
+    return both[0].unionByName(both[1]).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
+
+
+def streamed_chemistry(spark: SparkSession, state: str, prior: DataFrame) -> DataFrame:
+    """Pair chemistry from each match's newest changes."""
+    deltas = read_parts(spark, f"{state}/deltas", DELTAS).withColumn("part", F.col("part").cast("bigint"))
+    newest = deltas.groupBy("match_date", "label").agg(F.max("part").alias("part"))
+    return ch.pair_chemistry(deltas.join(newest, ["match_date", "label", "part"], "left_semi"), prior)
+
+
+def start_league_table(headers: DataFrame, teams: DataFrame, state: str, checkpoint: str, trigger: str = TRIGGER) -> StreamingQuery:
+    """Keep the league table current. Spark's state holds the ids of all matches seen, so a header
+    counts once however late it comes again, and the sums of each team. Each batch writes the whole
+    table, one row for each team."""
+    table = ev.league_table(headers, teams)
+    return table.writeStream.outputMode("complete").foreachBatch(
+        lambda rows, number: write_parts(rows, f"{state}/league", number)
+    ).option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
+
+
+def streamed_league_table(spark: SparkSession, state: str) -> DataFrame:
+    """The league table as of the newest batch."""
+    rows = read_parts(spark, f"{state}/league", LEAGUE).withColumn("part", F.col("part").cast("bigint"))
+    return rows.join(rows.agg(F.max("part").alias("part")), "part", "left_semi").select(*LEAGUE.names)

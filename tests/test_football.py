@@ -199,7 +199,6 @@ def test_select_match_and_append(spark, feed):
     one = ev.select_match(facts, "2018-03-10", "Home - Away, 10 - 2", 12).collect()
     assert [r["player_Id"] for r in one] == [12]
     assert ev.select_match(facts, "2018-03-11", "Home - Away, 10 - 2").count() == 0
-    assert ev.append_matches(facts, facts).count() == 2 * facts.count()
 
 
 def test_substitutes_have_minutes_cards_and_penalties(spark):

@@ -35,7 +35,7 @@ def folder(request, data_root):
 
 
 # Checked against the batch table in test_streaming, where it runs on the smallest tables.
-SLOW = {"incremental_player_match_stats"}
+SLOW = {"incremental_player_match_stats", "stream_player_match_stats", "stream_chemistry", "stream_league_table"}
 
 
 @pytest.mark.parametrize("name", sorted(set(SQL) - SLOW))

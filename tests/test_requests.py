@@ -206,3 +206,57 @@ def test_written_answers_hold_the_results(spark, data_root):
     for r in rows:
         given = [c for c in result.values() if r[c] is not None]
         assert given == ([result[r.kind]] if r.status == "ok" else [])
+
+
+def test_complete_results_agree_with_the_single_answers(spark, data_root, scratch):
+    from tessera.operators.football import events as ev
+    from tessera.plans import requests as plans
+    from tessera.plans.common import load
+    from tessera.sources.text import read_request_files
+
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, name)
+        rows = {r.request_id: r.asDict(recursive=True) for r in plans.request_results(spark, folder).collect()}
+        status = {r.request_id: (r.kind, r.status) for r in plans.answer_requests(spark, folder).collect()}
+        assert {k: (r["kind"], r["status"]) for k, r in rows.items()} == status
+        asked = {r.request_id: r for r in plans.routed(spark, folder).collect()}
+        names = {r.Id: r.name for r in load(spark, folder, "players").collect()}
+        cards = {"yellow": {}, "red": {}}
+        for r in ev.full_match_stats(load(spark, folder, "matches"), load(spark, folder, "match_events")).collect():
+            for c in cards:
+                if r[f"{c}_card"] and r.player_Id in names:
+                    cards[c].setdefault((str(r.match_date), r.label), []).append(names[r.player_Id])
+        own = {"prediction": plans.win_prediction_responses, "player": plans.player_report_responses, "match": plans.match_report_responses}
+        single = {r.request_id: r.asDict(recursive=True) for job in own.values() for r in job(spark, folder).collect()}
+        for key, row in rows.items():
+            given = {k: v for k, v in row.items() if v is not None and k not in ("request_id", "kind", "status")}
+            if row["status"] not in ("ok", "invalid_squad"):
+                assert given == {}
+                continue
+            want = {k: v for k, v in single[key].items() if v is not None and k not in ("request_id", "status")}
+            if row["kind"] == "player":
+                want = {f"player_{k}" if k in ("fouls", "goals", "own_goals") else k: v for k, v in want.items()}
+            if row["kind"] == "match":
+                for c in cards:
+                    want[f"{c}_cards"] = sorted(cards[c].get((asked[key].date, asked[key].label), []))
+            assert given == want
+    for i, row in enumerate(load(spark, folder, "requests").dropDuplicates(["request_id"]).collect()):
+        os.makedirs(f"{scratch}/{i % 3}", exist_ok=True)
+        with open(f"{scratch}/{i % 3}/{i}.json", "w") as f:
+            f.write(row.body)
+    files = plans.results(spark, folder, read_request_files(spark, scratch))
+    assert sorted((r.kind, r.status) for r in files.collect()) == sorted(status.values())
+
+
+def test_requests_are_answered_without_any_players(spark, data_root, scratch):
+    import shutil
+
+    from tessera.plans import football
+    from tessera.plans import requests as plans
+
+    folder = os.path.join(data_root, "sf0.001")
+    for name in ("teams", "matches", "match_events", "prior_chemistry", "requests"):
+        shutil.copyfile(f"{folder}/{name}.parquet", f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{folder}/players.parquet").limit(0).write.parquet(f"{scratch}/players.parquet")
+    assert plans.request_results(spark, scratch).count() == plans.request_routing(spark, scratch).count() > 0
+    assert football.player_rating_clusters(spark, scratch).count() == football.effective_ratings(spark, scratch).count() == 0
