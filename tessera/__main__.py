@@ -20,7 +20,7 @@ from tessera.plans import football, links, requests, sketches
 from tessera.sources.text import read_lines, read_request_files, write_responses
 
 MODULES = (football, links, requests, sketches)
-NOT_QUERIES = {"load", "materialize", "edges", "facts", "profiles", "chemistry", "routed",
+NOT_QUERIES = {"load", "materialize", "edges", "stored_edges", "facts", "profiles", "chemistry", "routed",
                "converged_run", "age_model", "parsed_drawings", "ratings_at_request_dates",
                "build_player_match_stats", "build_player_profiles", "build_player_chemistry",
                "write_facts", "read_facts", "new_run_dir", "write_lines", "write_ranks",

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import link_structure as ls
 from tessera.operators import links as lk
 from tessera.operators import rank_iteration as ri
 from tessera.plans.common import load, materialize
@@ -109,3 +110,24 @@ def pagerank_resumed(spark: SparkSession, sf_dir: str, stop_after: int = RESUME_
     ri.pagerank(spark, e, first_dir, stop_after=stop_after)
     resumed = ri.resume(spark, e, first_dir, new_run_dir(spark, "rank-resumed"))
     return resumed.ranks
+
+
+def stored_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The parsed links, written once for jobs that read them again and again."""
+    return materialize(spark, edges(spark, sf_dir), "parsed-links")
+
+
+def link_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ls.link_reach(stored_edges(spark, sf_dir))
+
+
+def link_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ls.link_triangles(stored_edges(spark, sf_dir))
+
+
+def link_cores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ls.link_cores(stored_edges(spark, sf_dir))
+
+
+def link_cycle_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ls.link_cycle_groups(stored_edges(spark, sf_dir))
