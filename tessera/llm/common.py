@@ -30,7 +30,7 @@ def store(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+def small_batches(spark: SparkSession, rows: int = 300) -> Iterator[None]:
     """Jobs run within get ``rows`` texts at a time in their Python workers, as a batch of whole
     texts is held several times over on its way there."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
