@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import read_documents
 from tessera.llm.seams import Seams
+from tessera.llm.words import in_portions, numbered
 
 SPACE = "▁"
 #: Characters of the longest word that is encoded by joins.
@@ -41,8 +42,11 @@ def read_pieces(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[i
     return spark.createDataFrame(rows, "piece string, id int, score double"), [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
-def _spaced(text: str) -> str:
-    return SPACE + text.replace(" ", SPACE) if text else ""
+def _spaced(texts: pa.Array) -> pa.Array:
+    """``texts`` as the vocabulary spells them: each space, and one before the text, is a ``▁``."""
+    texts = texts.cast(pa.large_string())
+    mark, none = (pa.scalar(x, pa.large_string()) for x in (SPACE, ""))
+    return pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(mark, pc.replace_substring(texts, " ", SPACE), none))
 
 
 def best_split(word: str, pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> list[int]:
@@ -151,15 +155,18 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words of each block, but for very long ones."""
-        held: set[tuple[int, str]] = set()
-        rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["text"], strict=True))
-        for block, text in chain(rows, [(None, None)]):
-            for part in () if text is None else seams.parts(_spaced(text.as_py())):
-                held.update((block, w) for w in set(part) if len(w) <= LONGEST)
-            if held and (text is None or len(held) > 100_000):
-                blocks, words = zip(*held, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(words, pa.string())], ["block", "word"])
-                held.clear()
+        for batch in batches:
+            blocks, low = batch["block"].to_numpy(), 0
+            for portion in in_portions(batch["text"]):
+                words, ends = seams.words(_spaced(portion))
+                number, distinct = numbered(words)
+                block, place = np.unique(blocks[low : low + len(portion)], return_inverse=True)
+                low += len(portion)
+                pairs = np.unique(np.repeat(place, np.diff(ends)) * len(distinct) + number)
+                short = pc.less_equal(pc.utf8_length(distinct), LONGEST).to_numpy(zero_copy_only=False)
+                pairs = pairs[short[pairs % len(distinct)]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block[pairs // len(distinct)], pa.int32()), distinct.take(pa.array(pairs % len(distinct))).cast(pa.string())], ["block", "word"])
 
     pairs = texts.where("text != ''").select("block", "text").mapInArrow(listed, "block int, word string")
     # A bit for each block that has the word; 64 blocks share one row.
@@ -197,29 +204,29 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         lists = [pa.ipc.open_stream(b).read_all() for b in bundles.column("words").to_pylist()]
         words = pa.concat_tables([pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))}), *(
             t.cast(pa.schema([("word", pa.string()), ("ids", pa.list_(pa.int32()))])) for t in lists)]).combine_chunks()
-        ids = words.column("ids").combine_chunks()
-        starts, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
-        place = {w: i for i, w in enumerate(words.column("word").to_pylist())}
-        unpack, out = zstandard.ZstdDecompressor(), []
-
-        def places(part: list[str]) -> np.ndarray:
-            nonlocal starts, flat
-            for word in {w for w in part if len(w) > LONGEST}:
-                if word not in place:
-                    place[word] = len(starts) - 1
-                    flat = np.append(flat, np.array(best_split(word, table, byte_ids), np.int32))
-                    starts = np.append(starts, len(flat))
-            return np.fromiter(map(place.__getitem__, part), np.int64, len(part))
-
-        for text in rows.column("packed"):
-            if text.is_valid:
-                text = unpack.decompress(text.as_py()).decode()
-                at = np.concatenate([np.zeros(0, np.int64), *map(places, seams.parts(_spaced(text)))])
-                counts = starts[at + 1] - starts[at]
-                out.append(flat[np.repeat(starts[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())])
-            else:
-                out.append(None)
-        return pa.table({"id": rows.column("id"), "token_ids": pa.array(out, pa.list_(pa.int32()))})
+        ids, known = words.column("ids").combine_chunks(), words.column("word").combine_chunks().cast(pa.large_string())
+        starts, flat, unpack = ids.offsets.to_numpy(), ids.values.to_numpy(), zstandard.ZstdDecompressor()
+        found, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for portion in in_portions(rows.column("packed").combine_chunks(), 1 << 20):
+            own = pa.array([None if t is None else unpack.decompress(t).decode() for t in portion.to_pylist()], pa.large_string())
+            parts, ends = seams.words(_spaced(own))
+            number, distinct = numbered(parts)
+            place = pc.index_in(distinct, value_set=known)
+            long = [best_split(w, table, byte_ids) for w in distinct.filter(place.is_null()).to_pylist()]
+            # Ids of very long words follow those of the others.
+            at = place.fill_null(-1).to_numpy().astype(np.int64)
+            at[at < 0] = len(starts) - 1 + np.arange(len(long))
+            bounds = np.concatenate([starts, len(flat) + np.cumsum([*map(len, long)], dtype=np.int64)])
+            all_ids = np.concatenate([flat, *(np.array(w, np.int32) for w in long)]) if long else flat
+            at = at[number]
+            sizes = bounds[at + 1] - bounds[at]
+            sums = np.concatenate([[0], np.cumsum(sizes)])
+            found.append(all_ids[np.repeat(bounds[at] - sums[:-1], sizes) + np.arange(sums[-1])])
+            counts.append(np.diff(sums[ends]))
+        ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        missing = pc.is_null(rows.column("packed")).combine_chunks()
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)), mask=missing)
+        return pa.table({"id": rows.column("id"), "token_ids": lists})
 
     rows = texts.select("block", "id", packed(F.col("text").cast("binary")).alias("packed"))
     kind = dict(texts.dtypes)["id"]
@@ -230,13 +237,19 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 def decode(token_ids: Column, model_file: str) -> Column:
     """The text that ``token_ids`` stand for."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    spelled = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode()
-               for i, p in ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))]
+    spelled = pa.array([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode()
+                        for i, p in ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))], pa.large_binary())
 
     @F.arrow_udf("string")
     def joined(column: pa.Array) -> pa.Array:
-        rows = (b"".join(map(spelled.__getitem__, ids.as_py()))[1:].decode("utf-8", "replace") if ids.is_valid else None for ids in column)
-        return pa.array(rows, pa.string())
+        out = []
+        for low in range(0, len(column), 500):
+            ids = column.slice(low, 500)
+            offsets = ids.offsets.to_numpy().astype(np.int64)
+            parts = spelled.take(ids.values.slice(offsets[0], offsets[-1] - offsets[0]))
+            texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets - offsets[0]), parts), pa.scalar(b"", pa.large_binary()))
+            out += [t[1:].decode("utf-8", "replace") if own else None for t, own in zip(texts.to_pylist(), ids.is_valid().to_pylist(), strict=True)]
+        return pa.array(out, pa.string())
 
     return joined(token_ids)
 

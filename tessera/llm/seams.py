@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+
+from tessera.llm.words import joined_bytes
 
 #: Characters looked at in one go.
 BLOCK = 1 << 18
@@ -35,3 +38,17 @@ class Seams:
                 ends.append(len(text))
             yield [text[a:b] for a, b in zip([start, *ends], ends, strict=False)]
             start = ends[-1] if ends else start
+
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all ``texts`` in a row, and where those of each text begin and the last ones end."""
+        data, ends = joined_bytes(texts)
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        places = np.zeros(len(points) + 1, np.int64)
+        np.cumsum(1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000), out=places[1:])
+        kinds = self._kinds[np.minimum(points, len(self._kinds) - 1)]
+        new = np.zeros(len(places), bool)
+        new[1:-1] = self._apart[kinds[:-1], kinds[1:]]
+        new[np.searchsorted(places, ends)] = True
+        starts = places[new]
+        parts = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        return parts, np.searchsorted(starts, ends)
