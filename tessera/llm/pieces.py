@@ -6,7 +6,8 @@ lattice. They are grouped by word, and a fold over them in order of their ends k
 to each end (Viterbi). A character that is no piece gives the pieces of its bytes. Very long words
 would make large lattices; they are encoded where they are met, by the same rule.
 
-Documents are dealt into blocks of about equal size, and each word is sent to the blocks that have it.
+Neighbouring documents make blocks of about equal size, and each word is sent to the blocks that have
+it. A word that a block lacks, because its rows were dealt anew after a failure, is encoded on the spot.
 """
 
 from __future__ import annotations
@@ -149,8 +150,12 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     pieces, byte_ids = read_pieces(spark, model_file)
     table = {r.piece: (r.id, r.score) for r in pieces.collect()}
     seams = Seams(table)
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    block = F.pmod(F.xxhash64(id_col, text_col), F.lit(size // block_bytes + 1)).cast("int").alias("block")
+    # Neighbouring rows make a block, so a word that is frequent there is sent to it once.
+    place, low = F.monotonically_increasing_id(), (1 << 33) - 1
+    partition = F.shiftright(place, 33)
+    size, count, last = docs.agg(F.sum(F.octet_length(text_col)), F.count("*"), F.max(partition)).first()
+    rows = max(1, count * block_bytes // (size or 1))
+    block = (F.floor(place.bitwiseAND(F.lit(low)) / rows) * ((last or 0) + 1) + partition).cast("int").alias("block")
     texts = docs.select(block, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
