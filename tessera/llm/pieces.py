@@ -153,7 +153,8 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     # Neighbouring rows make a block, so a word that is frequent there is sent to it once.
     place, low = F.monotonically_increasing_id(), (1 << 33) - 1
     partition = F.shiftright(place, 33)
-    size, count, last = docs.agg(F.sum(F.octet_length(text_col)), F.count("*"), F.max(partition)).first()
+    sizes = docs.select(F.octet_length(text_col).alias("size"), partition.alias("partition"))
+    size, count, last = sizes.agg(F.sum("size"), F.count("*"), F.max("partition")).first()
     rows = max(1, count * block_bytes // (size or 1))
     block = (F.floor(place.bitwiseAND(F.lit(low)) / rows) * ((last or 0) + 1) + partition).cast("int").alias("block")
     texts = docs.select(block, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
