@@ -163,7 +163,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         """The words of each block, but for very long ones."""
         for batch in batches:
             blocks, low = batch["block"].to_numpy(), 0
-            for portion in in_portions(batch["text"]):
+            for portion in in_portions(batch["text"], 1 << 20):
                 words, ends = seams.words(_spaced(portion))
                 number, distinct = numbered(words)
                 block, place = np.unique(blocks[low : low + len(portion)], return_inverse=True)
@@ -213,7 +213,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         ids, known = words.column("ids").combine_chunks(), words.column("word").combine_chunks().cast(pa.large_string())
         starts, flat, unpack = ids.offsets.to_numpy(), ids.values.to_numpy(), zstandard.ZstdDecompressor()
         found, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for portion in in_portions(rows.column("packed").combine_chunks(), 1 << 20):
+        for portion in in_portions(rows.column("packed").combine_chunks(), 1 << 18):
             own = pa.array([None if t is None else unpack.decompress(t).decode() for t in portion.to_pylist()], pa.large_string())
             parts, ends = seams.words(_spaced(own))
             number, distinct = numbered(parts)
@@ -249,13 +249,13 @@ def decode(token_ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def joined(column: pa.Array) -> pa.Array:
         out = []
-        for low in range(0, len(column), 500):
-            ids = column.slice(low, 500)
+        for low in range(0, len(column), 200):
+            ids = column.slice(low, 200)
             offsets = ids.offsets.to_numpy().astype(np.int64)
             parts = spelled.take(ids.values.slice(offsets[0], offsets[-1] - offsets[0]))
             texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets - offsets[0]), parts), pa.scalar(b"", pa.large_binary()))
-            out += [t[1:].decode("utf-8", "replace") if own else None for t, own in zip(texts.to_pylist(), ids.is_valid().to_pylist(), strict=True)]
-        return pa.array(out, pa.string())
+            out.append(pa.array([t[1:].decode("utf-8", "replace") if own else None for t, own in zip(texts.to_pylist(), ids.is_valid().to_pylist(), strict=True)], pa.string()))
+        return pa.chunked_array(out, pa.string()).combine_chunks()
 
     return joined(token_ids)
 

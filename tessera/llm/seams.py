@@ -44,7 +44,10 @@ class Seams:
         data, ends = joined_bytes(texts)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         places = np.zeros(len(points) + 1, np.int64)
-        np.cumsum(1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000), out=places[1:])
+        widths = np.ones(len(points), np.uint8)
+        for least in (0x80, 0x800, 0x10000):
+            widths += points >= least
+        np.cumsum(widths, out=places[1:])
         kinds = self._kinds[np.minimum(points, len(self._kinds) - 1)]
         new = np.zeros(len(places), bool)
         new[1:-1] = self._apart[kinds[:-1], kinds[1:]]
