@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,14 @@ def small_batches(spark: SparkSession, rows: int = 300) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def give_back_memory() -> None:
+    """Hand freed memory back to the system. A Python worker would keep it while it waits for its next
+    task, next to the workers that are busy."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # only the GNU C library has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer name if ``df`` has such a column already."""
     taken = {c.lower() for c in df.columns}

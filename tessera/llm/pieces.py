@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_documents
+from tessera.llm.common import give_back_memory, read_documents
 from tessera.llm.seams import Seams
 from tessera.llm.words import in_portions, numbered
 
@@ -173,6 +173,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
                 pairs = pairs[short[pairs % len(distinct)]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(block[pairs // len(distinct)], pa.int32()), distinct.take(pa.array(pairs % len(distinct))).cast(pa.string())], ["block", "word"])
+            give_back_memory()
 
     pairs = texts.where("text != ''").select("block", "text").mapInArrow(listed, "block int, word string")
     # A bit for each block that has the word; 64 blocks share one row.
@@ -232,6 +233,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
         missing = pc.is_null(rows.column("packed")).combine_chunks()
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)), mask=missing)
+        give_back_memory()
         return pa.table({"id": rows.column("id"), "token_ids": lists})
 
     rows = texts.select("block", "id", packed(F.col("text").cast("binary")).alias("packed"))
@@ -255,6 +257,7 @@ def decode(token_ids: Column, model_file: str) -> Column:
             parts = spelled.take(ids.values.slice(offsets[0], offsets[-1] - offsets[0]))
             texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets - offsets[0]), parts), pa.scalar(b"", pa.large_binary()))
             out.append(pa.array([t[1:].decode("utf-8", "replace") if own else None for t, own in zip(texts.to_pylist(), ids.is_valid().to_pylist(), strict=True)], pa.string()))
+        give_back_memory()
         return pa.chunked_array(out, pa.string()).combine_chunks()
 
     return joined(token_ids)
