@@ -159,12 +159,12 @@ def event_type_counts(match_events: DataFrame, event_id: int) -> DataFrame:
     )
 
 
-def event_counters(match_events: DataFrame) -> DataFrame:
-    """All counters per (matchId, playerId) in a single pass over the counted event types."""
+def event_counters(match_events: DataFrame, *keys: str) -> DataFrame:
+    """All counters per (matchId, playerId) and ``keys`` in a single pass over the counted event types."""
     exprs = counter_expressions()
     return (
         match_events.filter(F.col("eventId").isin(*COUNTED_EVENTS))
-        .groupBy("matchId", "playerId")
+        .groupBy("matchId", "playerId", *keys)
         .agg(*[F.count_if(e).alias(c) for c, e in exprs.items()])
     )
 

@@ -142,12 +142,13 @@ def playmaker_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def incremental_player_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge every arrival day into a new stored fact table (running the last day twice, which
-    changes nothing) and read the table back."""
+    """Merge all arrival days into a new stored fact table and read it back: the later half first, then
+    the days that were missed, then the last day once more, which changes nothing."""
     matches, events = load(spark, sf_dir, "matches"), load(spark, sf_dir, "match_events")
     store = new_run_dir(spark, "daily-facts")
     days = dm.arrival_days(matches, events)
-    dm.merge_days(spark, store, matches, events, days + days[-1:])
+    for run in (days[len(days) // 2 :], days[: len(days) // 2], days[-1:]):
+        dm.merge_days(spark, store, matches, events, run)
     return dm.read_merged_facts(spark, store)
 
 

@@ -72,7 +72,8 @@ def test_queries_read_the_tables_as_streams(spark, folder):
 def test_daily_merges_in_any_order_and_again(spark, small, scratch):
     matches, events = small
     days = dm.arrival_days(matches, events)
-    dm.merge_days(spark, scratch, matches, events, [*reversed(days), *days[:2]])
+    for run in (days[-1:], days[1:-1], days[:1], days[:2]):
+        dm.merge_days(spark, scratch, matches, events, run)
     same(dm.read_merged_facts(spark, scratch), ev.player_match_stats(matches, events))
 
 
