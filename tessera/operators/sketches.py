@@ -149,6 +149,13 @@ def valid_drawings(lines: DataFrame) -> DataFrame:
     return _parsed(lines).filter("valid").drop("valid", "broken", "line")
 
 
+def whole_drawings(rows: DataFrame) -> DataFrame:
+    """Key and strokes of the valid drawings of :func:`sorted_out`, in doubles, which also hold
+    coordinates beyond 64 bits."""
+    stored = F.col("drawing").cast("array<array<array<double>>>")
+    return rows.where("valid").select("key_id", F.when(F.col("set_aside"), _strokes("line", "double")).otherwise(stored).alias("drawing"))
+
+
 def sorted_out(lines: DataFrame) -> DataFrame:
     """Every line once, parsed, with ``set_aside``: true where a rule is broken. Only such rows keep
     the text of their ``line``."""

@@ -23,6 +23,8 @@ from tessera.operators.football import forecasts as fc
 from tessera.operators.football import metrics as mt
 from tessera.operators.football import models as md
 from tessera.operators.football import possession as ps
+from tessera.operators.football import selection as sl
+from tessera.operators.football import shots as st
 from tessera.plans.common import input_state, load, materialize
 from tessera.session import new_run_dir
 from tessera.sources.schemas import FACT_COLUMNS, PLAYER_MATCH
@@ -201,6 +203,10 @@ def on_pitch_goal_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ps.on_pitch_goal_difference(load(spark, sf_dir, "matches"), load(spark, sf_dir, "match_events"))
 
 
+def expected_goals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return st.expected_goals(materialize(spark, st.shots(load(spark, sf_dir, "match_events")), "shots"))
+
+
 def career_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mt.career_totals(facts(spark, sf_dir))
 
@@ -343,6 +349,13 @@ def best_pairs_per_team(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ch.best_pairs_per_team(facts(spark, sf_dir), chemistry(spark, sf_dir))
 
 
+def strongest_lineups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sl.strongest_lineups(
+        match_lineups(spark, sf_dir), load(spark, sf_dir, "players"), profiles(spark, sf_dir),
+        chemistry(spark, sf_dir), load(spark, sf_dir, "teams"),
+    )
+
+
 def age_features(spark: SparkSession, sf_dir: str, on: dt.date = MODEL_DATE) -> DataFrame:
     return md.age_features(load(spark, sf_dir, "players"), on)
 

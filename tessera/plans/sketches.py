@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.operators import drawing_shapes as ds
 from tessera.operators import shapes as sh
 from tessera.operators import sketches as sk
 from tessera.plans.common import input_state, load, materialize
@@ -125,6 +126,11 @@ def sketch_stroke_length_by_word(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sk.stroke_lengths(parsed_drawings(spark, sf_dir))
 
 
+def similar_drawings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    shapes = ds.shapes(sk.whole_drawings(parsed_drawings(spark, sf_dir)))
+    return ds.similar_drawings(materialize(spark, shapes, "drawing-shapes"))
+
+
 def drawing_key_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sk.key_duplicates(parsed_drawings(spark, sf_dir))
 
