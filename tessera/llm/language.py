@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.adam import Weights, fit
-from tessera.llm.common import read_documents
+from tessera.llm.common import read_documents, store
 
 #: Bytes read in one go, and units in each direction.
 PIECE, UNITS = 64, 8
@@ -134,16 +134,19 @@ def language(text: Column, languages: list[str], weights: Weights) -> Column:
 def with_language(docs: DataFrame, learn_from: Column, each: int = 300, longest: int = 1 << 13, most_read: int = 1 << 28) -> DataFrame:
     """``docs`` with the column ``language`` (struct of ``lang_pred`` and ``score``), learned from
     the rows for which ``learn_from`` holds: for every value of ``lang`` that has a text, ``each``
-    texts, picked by a hash of the text. Of long texts, the first ``longest`` characters are read, or
-    fewer if all would be more than ``most_read``. An existing column ``language`` is replaced.
-    Without anything to learn from, all rows are ``und``."""
-    known = docs.where(learn_from).where("lang is not null and text != ''")
-    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
+    different texts, picked by a hash of the text. Of long texts, the first ``longest`` characters are read, or
+    fewer if all would be more than ``most_read``. An existing column ``language`` is replaced. Repeated rows
+    teach once and are each predicted. Without anything to learn from, all rows are ``und``."""
+    known = docs.where(learn_from).where("lang is not null and text != ''").select("lang", "text", F.xxhash64("text").alias("picked"))
+    # Only hashes meet in one place for each language; the texts of the few that are picked follow.
+    order = Window.partitionBy("lang").orderBy("picked")
+    few = known.select("lang", "picked").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= each)
+    few = store(few.select("lang", "picked"), "picked-texts")
+    languages = sorted(r.lang for r in few.select("lang").distinct().collect())
     place, texts, labels = {lang: i for i, lang in enumerate(languages)}, [], []
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     passage = F.left("text", F.lit(max(PIECE, min(longest, most_read // (each * max(len(languages), 1))))))
-    rows = known.select("lang", "text", F.row_number().over(picked).alias("place")).where(F.col("place") <= each)
-    for r in rows.select("lang", passage.alias("text"), "place").orderBy("lang", "place").collect():
+    rows = known.join(few, ["lang", "picked"], "left_semi").select("lang", "picked", passage.alias("text")).groupBy("lang", "picked").agg(F.min("text").alias("text"))
+    for r in rows.orderBy("lang", "picked").collect():
         texts.append(r.text.encode())
         labels.append(place[r.lang])
     weights = learn(texts, labels, len(languages)) if texts else {}

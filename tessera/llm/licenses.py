@@ -1,9 +1,9 @@
 """License notices in texts, found by conditional compression.
 
 The text around each word that notices use is compressed twice for each known notice: alone, and
-with the notice as a raw dictionary. The notice that saves most is the likely one. It is confirmed
-by comparing the wording: the words that are missing or added are reported, and too many of them
-rule the notice out. The text before and after a notice is searched for further ones. Full license
+with the notice as a raw dictionary. Notices are tried in the order of the size that they save. The first
+is taken whose wording is confirmed: the words that are missing or added are reported, and too many of
+them rule a notice out. Of notices that save about as much, the one with the fewest such words wins. The text before and after a notice is searched for further ones. Full license
 texts are found in the same way, around the words that they begin with.
 """
 
@@ -24,12 +24,15 @@ from tessera.llm.common import read_documents
 #: Common short notices by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
 }
@@ -44,17 +47,31 @@ _CONDITIONS = """Redistribution and use in source and binary forms, with or with
 the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
 conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
 list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
-#: Full texts of licenses that are copied whole, without the copyright line.
+_FREE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published
+by the Free Software Foundation, either version {} of the License, or (at your option) any later version. This program is
+distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} for more details."""
+#: Full texts of licenses that are copied whole, and the usual file headers of longer ones, without the copyright line.
 TEXTS = {
+    "AGPL-3.0": _FREE.format("Affero General Public License", "3", "Affero General Public License"),
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+permissions and limitations under the License.""",
     "BSD-2-Clause": f"{_CONDITIONS} {_WARRANTY}",
     "BSD-3-Clause": f"""{_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used
 to endorse or promote products derived from this software without specific prior written permission. {_WARRANTY}""",
+    "GPL-2.0": _FREE.format("General Public License", "2", "General Public License"),
+    "GPL-3.0": _FREE.format("General Public License", "3", "General Public License"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED
 "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
 MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
 DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
 OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "LGPL-2.1": _FREE.format("Lesser General Public License", "2.1", "Lesser General Public License"),
+    "LGPL-3.0": _FREE.format("Lesser General Public License", "3", "Lesser General Public License"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
@@ -67,7 +84,9 @@ OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
 }
 _HINT = r"(?i)licen[cs]e"
 #: Line breaks and comment marks may stand between the words.
-_TEXT_HINT = r"(?i)permission\W+(?:is\W+hereby|to\W+use)|redistribution\W+and\W+use"
+_TEXT_HINT = r"(?i)permission\W+(?:is\W+hereby|to\W+use)|redistribution\W+and\W+use|free\W+software\W+you\W+can|version\W+2\.0\W+the\W+license"
+#: Notices that save at least this share of what the best one saves are compared with it word by word.
+_CLOSE = 0.9
 _WORD = re.compile(r"[\w-]+(?:\.\w+)*")
 FOUND = "struct<license: string, start: int, end: int, saved: double, missing: array<string>, added: array<string>>"
 
@@ -85,8 +104,10 @@ def _search(text: str, low: int, high: int, notices: dict[str, str], most_differ
     if not words:
         return
     alone, *given = (len(c.compress(block.lower().encode("utf-8", "replace"))) for c in _compressors(tuple(notices.values())))
-    best = None
+    best, least = None, 0
     for size, (name, notice) in sorted(zip(given, notices.items(), strict=True), key=lambda x: x[0]):
+        if alone - size <= least:
+            break
         wanted = [m[0].lower() for m in _WORD.finditer(notice)]
         most = most_differing * len(wanted)
         longest = SequenceMatcher(None, wanted, [w[2] for w in words], autojunk=False).find_longest_match()
@@ -102,6 +123,7 @@ def _search(text: str, low: int, high: int, notices: dict[str, str], most_differ
         added = [near[i][2] for i in range(first, last) if i not in hit[1]]
         differing = len(missing) + len(added)
         if differing <= most and (best is None or differing < best[0]):
+            least = least or _CLOSE * (alone - size)
             best = differing, {"license": name, "start": low + near[first][0], "end": low + near[last - 1][1], "saved": 1 - size / alone, "missing": missing, "added": added}
     if best:
         yield from _search(text, low, best[1]["start"], notices, most_differing)

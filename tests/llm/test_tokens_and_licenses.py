@@ -75,12 +75,25 @@ def test_all_notices_and_full_texts_are_found(spark):
     mit, apache = licenses.NOTICES["MIT"], licenses.NOTICES["Apache-2.0"]
     comment = lambda text: "/*\n * " + "\n * ".join(textwrap.wrap(text, 60)) + "\n */\nint x;\n"
     rows = [(0, f"{mit} {apache}"), (1, f"{apache} {mit} {mit} Or: {licenses.NOTICES['GPL-3.0']} {licenses.NOTICES['GPL-2.0']}"), (2, comment(apache))]
-    rows += [(i, comment("Copyright A. Nobody. " + text)) for i, text in enumerate(licenses.TEXTS.values(), 3)] + [(9, comment(licenses.TEXTS["ISC"]) + mit)]
+    rows += [(i, comment("Copyright A. Nobody. " + text)) for i, text in enumerate(licenses.TEXTS.values(), 3)] + [(99, comment(licenses.TEXTS["ISC"]) + mit)]
     got = {}
     for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
         got.setdefault(r.doc_id, []).append(r.license)
     assert got == {0: ["MIT", "Apache-2.0"], 1: ["Apache-2.0", "MIT", "MIT", "GPL-3.0", "GPL-2.0"], 2: ["Apache-2.0"],
-                   **{i: [name] for i, name in enumerate(licenses.TEXTS, 3)}, 9: ["ISC", "MIT"]}
+                   **{i: [name] for i, name in enumerate(licenses.TEXTS, 3)}, 99: ["ISC", "MIT"]}
+
+
+def test_the_size_saved_decides_which_notice_is_tried(monkeypatch):
+    texts = [f"Some words before. {n} Some words after." for n in licenses.NOTICES.values()]
+    find = lambda text: [n["license"] for n in licenses.find_notices(text, licenses.NOTICES)]
+    assert [find(t) for t in texts] == [[name] for name in licenses.NOTICES]
+
+    class Constant:
+        def compress(self, data):
+            return b"x" * 10
+
+    monkeypatch.setattr(licenses, "_compressors", lambda notices: [Constant()] * (len(notices) + 1))
+    assert [find(t) for t in texts] == [[]] * len(texts)
 
 
 def docs_clash():
