@@ -8,7 +8,7 @@ import pytest
 
 from tessera.llm import lengths
 
-SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def brute(rows):
@@ -30,7 +30,7 @@ def test_documents(spark, data_root, name):
 
 
 def test_odd_rows(spark):
-    texts = [None, "", "  ", "a", "a\x1cb 　c\x85d", " x\xa0y​z ", "w " * 300_000, "w " * 300_000, "v" * 3_000_000]
+    texts = [None, "", " \u2003", "a", "a\x1cb \u3000c\x85d", " x\xa0y\u200bz ", "w " * 300_000, "w " * 300_000, "v" * 3_000_000]
     rows = [(t, lang, " s", 1) for t in texts for lang in ("en", None, "En ")]
     docs = spark.createDataFrame(rows, "text string, lang string, source string, n int")
     assert set(map(tuple, lengths.word_quantiles(docs).collect())) == brute(docs.collect())
