@@ -50,3 +50,23 @@ def test_place_and_size_do_not_matter(spark):
     shapes = ds.shapes(spark.createDataFrame(rows, "key_id string, drawing array<array<array<bigint>>>"))
     assert [(r.key_1, r.key_2, round(r.distance, 9)) for r in ds.similar_drawings(shapes).collect()] == [("a", "b", 0)]
     assert ds.similar_drawings(shapes.limit(0)).count() == 0
+
+
+def test_cells_lose_no_pair_and_compare_few(spark, monkeypatch):
+    """Random shapes and many copies of one, in small cells that are held in parts."""
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(700, 2, 4)) @ np.cos(np.pi * np.outer(np.arange(1, 5), np.arange(32) + 0.5) / 32)
+    points = np.concatenate([points, points[:300] + rng.normal(size=(300, 2, 32)) * 0.1, np.repeat(points[:1], 60, 0)])
+    flat = (points - points.mean(2, keepdims=True)).reshape(len(points), -1)
+    flat /= np.linalg.norm(flat, axis=1, keepdims=True)
+    rows = [(f"{i:04}", i, s.tobytes()) for i, s in enumerate(flat)]
+    apart = np.sqrt(((flat[:, None] - flat) ** 2).sum(2))
+    want = {(f"{i:04}", f"{j:04}"): apart[i, j] for i, j in zip(*np.nonzero(apart <= 0.15)) if i < j}
+    for name, value in {"PER_CELL": 20, "HELD": 15, "PRODUCTS": 500, "DISTANCES": 7}.items():
+        monkeypatch.setattr(ds, name, value)
+    shapes = spark.createDataFrame(rows, "key_id string, id bigint, shape binary")
+    got = {(r.key_1, r.key_2): r.distance for r in ds.similar_drawings(shapes).collect()}
+    assert len(want) > 1900 and got == pytest.approx(want, abs=1e-9)
+    waves = ds.slow_waves(flat[:700])
+    row, cell, own = ds._cells(waves, *ds._cuts(waves, 5), 0.15)
+    assert own.sum() == 700 and (np.bincount(cell) * np.bincount(cell[own], minlength=cell.max() + 1)).sum() < 700 * 700 / 4
