@@ -35,6 +35,7 @@ class Links(NamedTuple):
 
 
 class Blocks(NamedTuple):
+    count: int
     names: DataFrame  # (node, id, block, place), id = block * 2**32 + place
     links: DataFrame  # (block, node, source, ahead, ids), kept by block
     asked: DataFrame  # (block, to, places), kept by block: what other blocks need from it
@@ -95,20 +96,31 @@ def in_blocks(edges: DataFrame) -> Blocks:
     written = materialize(spark, both.groupBy("block").applyInArrow(
         _block_links, "block int, to int, node binary, source binary, ahead binary, ids binary"), "link-blocks")
     keep = lambda df: df.repartition(blocks, "block").sortWithinPartitions("block").persist(StorageLevel.MEMORY_AND_DISK)
-    return Blocks(names, keep(written.where("to is null").drop("to")),
+    return Blocks(blocks, names, keep(written.where("to is null").drop("to")),
                   keep(written.where("to is not null").select("block", "to", F.col("node").alias("places"))))
 
 
-def same_number(blocks: Blocks, number: int) -> DataFrame:
-    """A state in which every node has this number."""
+def first_state(blocks: Blocks, numbers: Callable[[int, int], np.ndarray]) -> DataFrame:
+    """A state made from each block's number and its count of nodes."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [pack(np.full(n, number)) for n in batch["n"].to_pylist()]
+            packed = [pack(numbers(block, n)) for block, n in zip(batch["block"].to_pylist(), batch["n"].to_pylist())]
             yield pa.record_batch({"block": batch["block"], "numbers": packed, "changed": pa.array([0] * len(packed), pa.int64())})
 
     return blocks.names.groupBy("block").agg(F.count("*").alias("n")).mapInArrow(fill, STATE)
 
 
+def both_states(one: DataFrame, other: DataFrame, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """A state made from each node's numbers in two others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [pack(merge(unpack(a.as_py()), unpack(b.as_py()))) for a, b in zip(batch["numbers"], batch["others"])]
+            yield pa.record_batch({"block": batch["block"], "numbers": packed, "changed": pa.array([0] * len(packed), pa.int64())})
+
+    pairs = one.select("block", "numbers").join(other.select("block", F.col("numbers").alias("others")), "block")
+    return materialize(one.sparkSession, pairs.mapInArrow(run, STATE), "node-numbers")
+
+
 def _send(asked: pa.Table, state: pa.Table) -> pa.Table:
     own = state["numbers"][0].as_py()
     numbers, block = unpack(own), state["block"][0].as_py()

@@ -25,3 +25,15 @@ def test_a_number_goes_once_to_each_block(spark, monkeypatch):
 def test_packed_numbers_come_back():
     for numbers in ([], [0, 255], [256, 3], [2**32 - 1, 0], [2**40]):
         assert lb.unpack(lb.pack(np.array(numbers, "i8"))).tolist() == numbers
+
+
+def test_few_links_are_left_beside_large_groups(spark):
+    """Links within the groups of the best linked nodes, and those into and out of them, are not looked at again."""
+    def ring(name, n):
+        around = [(f"{name}{i}", f"{name}{(i + 1) % n}") for i in range(n)]
+        return around + [(f"{name}0", f"{name}{i}") for i in range(2, n)] + [(f"{name}{i}", f"{name}0") for i in range(1, n - 1)]
+
+    beside = [("r3", "x"), ("x", "y"), ("y", "x"), ("in", "r5"), ("q", "r1")]
+    found, left = ls._large_groups(spark.createDataFrame(ring("r", 40) + ring("s", 30) + beside, "src string, dst string"))
+    assert {tuple(r) for r in found.collect()} == {(f"{g}{i}", f"{g}0") for g, n in (("r", 40), ("s", 30)) for i in range(n)}
+    assert {tuple(r) for r in left.collect()} == {("x", "y"), ("y", "x")}
