@@ -17,7 +17,8 @@ def test_a_number_goes_once_to_each_block(spark, monkeypatch):
     hub = made[0].names.where("node = 'hub'").first()
     asked = [np.frombuffer(r.places, "u4") for r in made[0].asked.where(f"block = {hub.block}").collect()]
     blocks = made[0].names.select("block").distinct().count()
-    assert blocks == 8 and sum(hub.place in places for places in asked) == blocks
+    assert blocks == min(int(spark.conf.get("spark.sql.shuffle.partitions")), len(star) // 100) > 1
+    assert sum(hub.place in places for places in asked) == blocks
     # The hub asks for each of the others once, these all ask for the hub.
     assert sum(len(np.frombuffer(r.places, "u4")) for r in made[0].asked.collect()) == 900 + blocks
 
