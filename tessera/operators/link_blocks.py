@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.plans.common import materialize
@@ -76,17 +76,30 @@ def _block_links(key: tuple, table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([("block", pa.int32()), ("to", pa.int32()), *[(c, pa.binary()) for c in ("node", "source", "ahead", "ids")]]))
 
 
+def block_count(spark: SparkSession, links: int) -> int:
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(parts, links // FEW_LINKS), 2 * links // MOST_LINKS)
+
+
+def with_places(nodes: DataFrame, blocks: int) -> DataFrame:
+    """Give each ``node`` its block, its place there and its id."""
+    block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
+    return nodes.withColumn("block", block).withColumn("place", place).withColumn(
+        "id", F.shiftleft(F.col("block").cast("bigint"), 32) + F.col("place"))
+
+
+def by_block(df: DataFrame, blocks: int) -> DataFrame:
+    """Keep ``df`` by block, so that no round moves it again."""
+    return df.repartition(blocks, "block").sortWithinPartitions("block").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def in_blocks(edges: DataFrame) -> Blocks:
     """Put a graph of links ``src``, ``dst`` in blocks. Each link is kept at both ends; repeated links count
     once, links from a node to itself not at all."""
     spark = edges.sparkSession
-    parts, size = int(spark.conf.get("spark.sql.shuffle.partitions")), edges.count()
-    blocks = max(1, min(parts, size // FEW_LINKS), 2 * size // MOST_LINKS)
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")
-    place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
-    names = materialize(spark, nodes.withColumn("block", block).withColumn("place", place).withColumn(
-        "id", F.shiftleft(F.col("block").cast("bigint"), 32) + F.col("place")), "node-places")
+    blocks = block_count(spark, edges.count())
+    names = materialize(spark, with_places(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), blocks), "node-places")
     links = edges.where("src != dst")
     for end in ("src", "dst"):
         links = links.join(names.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")), end).drop(end)
@@ -95,9 +108,8 @@ def in_blocks(edges: DataFrame) -> Blocks:
     both = links.select(F.inline(ends)).withColumn("block", F.shiftright("node", 32).cast("int"))
     written = materialize(spark, both.groupBy("block").applyInArrow(
         _block_links, "block int, to int, node binary, source binary, ahead binary, ids binary"), "link-blocks")
-    keep = lambda df: df.repartition(blocks, "block").sortWithinPartitions("block").persist(StorageLevel.MEMORY_AND_DISK)
-    return Blocks(blocks, names, keep(written.where("to is null").drop("to")),
-                  keep(written.where("to is not null").select("block", "to", F.col("node").alias("places"))))
+    return Blocks(blocks, names, by_block(written.where("to is null").drop("to"), blocks),
+                  by_block(written.where("to is not null").select("block", "to", F.col("node").alias("places")), blocks))
 
 
 def first_state(blocks: Blocks, numbers: Callable[[int, int], np.ndarray]) -> DataFrame:
@@ -140,8 +152,9 @@ def _received(links: pa.Table, sent: pa.Table) -> tuple[np.ndarray, np.ndarray,
     return unpack(own[1]), near, Links(_array(links, "node", "u4"), _array(links, "source", "u4"), _array(links, "ahead", "?"))
 
 
-def _sent(blocks: Blocks, state: DataFrame) -> DataFrame:
-    return blocks.asked.groupBy("block").cogroup(state.groupBy("block")).applyInArrow(_send, "block int, sender int, numbers binary")
+def sent(asked: DataFrame, state: DataFrame) -> DataFrame:
+    """What each block gets: its own numbers (``sender`` -1) and those that it asked other blocks for."""
+    return asked.groupBy("block").cogroup(state.groupBy("block")).applyInArrow(_send, "block int, sender int, numbers binary")
 
 
 def next_state(blocks: Blocks, state: DataFrame, step: Callable[[np.ndarray, np.ndarray, Links], np.ndarray]) -> tuple[DataFrame, int]:
@@ -153,7 +166,7 @@ def next_state(blocks: Blocks, state: DataFrame, step: Callable[[np.ndarray, np.
         return pa.table({"block": pa.array([sent["block"][0].as_py()], pa.int32()), "numbers": pa.array([pack(new)], pa.binary()),
                          "changed": pa.array([int((new != own).sum())], pa.int64())})
 
-    after = blocks.links.groupBy("block").cogroup(_sent(blocks, state).groupBy("block")).applyInArrow(run, STATE)
+    after = blocks.links.groupBy("block").cogroup(sent(blocks.asked, state).groupBy("block")).applyInArrow(run, STATE)
     after = materialize(state.sparkSession, after, "node-numbers")
     return after, after.agg(F.sum("changed")).first()[0] or 0
 
@@ -167,7 +180,7 @@ def chosen_links(blocks: Blocks, state: DataFrame, choose: Callable[[np.ndarray,
         block = sent["block"][0].as_py() << 32
         return pa.table({"src": ends.node[kept].astype("i8") + block, "dst": ids[ends.source[kept]]})
 
-    return blocks.links.groupBy("block").cogroup(_sent(blocks, state).groupBy("block")).applyInArrow(run, "src bigint, dst bigint")
+    return blocks.links.groupBy("block").cogroup(sent(blocks.asked, state).groupBy("block")).applyInArrow(run, "src bigint, dst bigint")
 
 
 def named_numbers(blocks: Blocks, state: DataFrame, column: str) -> DataFrame:

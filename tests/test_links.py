@@ -2,8 +2,10 @@
 
 import os
 
+import numpy as np
 import pytest
 
+from tessera.operators import link_blocks as lb
 from tessera.operators import links as lk
 from tessera.operators import rank_iteration as ri
 from tessera.plans import links as plans
@@ -172,3 +174,18 @@ def test_changes_are_counted_for_each_round(spark):
     assert [c[0] for c in run.changes] == [1, 2, 3, 4, 5]
     assert {c[1] for c in run.changes} == {run.ranks.count()}
     assert all(c[2] > 0 for c in run.changes[:-1]) and run.changes[-1][2] == 0
+
+
+def test_a_rank_goes_once_to_each_block(spark, monkeypatch):
+    """However many links start at a node, each block asks for its rank once, and links are not sent again."""
+    monkeypatch.setattr(lb, "FEW_LINKS", 100)
+    star = [("hub", str(i)) for i in range(900)] * 2 + [(str(i), "hub") for i in range(900)] + [("hub", "hub")]
+    graph = ri.prepare_graph(spark, spark.createDataFrame(star, "src string, dst string"), new_run_dir(spark, "t-star"), slot_edges=300)
+    assert [tuple(r) for r in graph.hot.collect()] == [("hub", 4)]
+    hub = graph.blocks.names.where("node = 'hub'").first()
+    asked = [np.frombuffer(r.places, "u4") for r in graph.blocks.asked.where(f"block = {hub.block}").collect()]
+    blocks = graph.blocks.names.select("block").distinct().count()
+    assert len(asked) == blocks > 1 and all((places == hub.place).sum() == 1 for places in asked)
+    # The links into the hub are added up in several places.
+    assert graph.spread.links.count() > 1
+    graph.close()
