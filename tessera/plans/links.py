@@ -104,12 +104,15 @@ def approx_node_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pagerank_resumed(spark: SparkSession, sf_dir: str, stop_after: int = RESUME_AFTER) -> DataFrame:
     """A run stopped after ``stop_after`` rounds, then resumed by a new run from its saved
-    vector; the result equals an uninterrupted run."""
+    vector; the result equals an uninterrupted run. Both use the graph that the first one wrote."""
     e = edges(spark, sf_dir)
     first_dir = new_run_dir(spark, "rank-interrupted")
-    ri.pagerank(spark, e, first_dir, stop_after=stop_after)
-    resumed = ri.resume(spark, e, first_dir, new_run_dir(spark, "rank-resumed"))
-    return resumed.ranks
+    graph = ri.prepare_graph(spark, e, first_dir)
+    try:
+        ri.pagerank(spark, e, first_dir, stop_after=stop_after, graph=graph)
+        return ri.resume(spark, e, first_dir, new_run_dir(spark, "rank-resumed"), graph=graph).ranks
+    finally:
+        graph.close()
 
 
 def stored_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
