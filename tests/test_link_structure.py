@@ -125,3 +125,11 @@ def test_empty_graph(spark):
     empty = spark.createDataFrame([], "src string, dst string")
     for job in (ls.link_reach, ls.link_triangles, ls.link_cores, ls.link_cycle_groups):
         assert job(empty).count() == 0
+
+
+def test_sketches_of_three_links_are_not_stored(spark, monkeypatch):
+    """They are only counted; no later step reads them."""
+    tables = {}
+    monkeypatch.setattr(ls, "_stored", lambda df, label, keep=ls._stored: tables.setdefault(label, keep(df, label)))
+    ls.link_reach(frame(spark, graphs()["hub"]))
+    assert tables["within_3"].columns == ["node", "within_1", "within_2", "within_3"]
