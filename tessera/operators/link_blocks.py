@@ -46,13 +46,16 @@ class Blocks(NamedTuple):
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers from 0, in as few bytes each as the largest needs."""
+    """Whole numbers from 0, in as few bytes each as the largest needs. The lowest bytes of all numbers come first,
+    then the next ones and so on: the high ones are much alike, and take little room side by side."""
     kind = np.min_scalar_type(int(numbers.max())) if len(numbers) else np.dtype("u1")
-    return bytes([kind.itemsize]) + zlib.compress(numbers.astype(kind).tobytes(), 1)
+    by_byte = numbers.astype(kind).view("u1").reshape(-1, kind.itemsize).T
+    return bytes([kind.itemsize]) + zlib.compress(by_byte.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(memoryview(data)[1:]), f"u{data[0]}").astype("i8")
+    by_byte = np.frombuffer(zlib.decompress(memoryview(data)[1:]), "u1").reshape(data[0], -1)
+    return np.frombuffer(by_byte.T.tobytes(), f"u{data[0]}").astype("i8")
 
 
 def _array(table: pa.Table, column: str, kind: str) -> np.ndarray:

@@ -98,7 +98,7 @@ def prepare_graph(
     # Blocks from ``count`` on add up the links of nodes with several slots.
     slot = F.pmod(F.xxhash64("dst_id", F.pmod(F.xxhash64("src_id"), F.col("slots"))), F.lit(count)) + count
     block = F.when(F.col("slots") > 1, slot).otherwise(F.shiftright("dst_id", 32)).cast("int")
-    written = stored(linked.withColumn("block", block).groupBy("block").applyInArrow(_links_into, LINKS), "blocks")
+    written = stored(linked.select(block.alias("block"), "dst_id", "src_id", "edges", "out_degree").groupBy("block").applyInArrow(_links_into, LINKS), "blocks")
 
     kept = lb.by_block(names.select("node", "block", "place", "out_degree"), count)
 

@@ -28,6 +28,14 @@ def test_packed_numbers_come_back():
         assert lb.unpack(lb.pack(np.array(numbers, "i8"))).tolist() == numbers
 
 
+def test_packed_numbers_leave_out_high_bytes():
+    """One large number does not make all others take as much room."""
+    numbers = np.random.default_rng(1).integers(0, 2**16, 50_000)
+    numbers[7] = 2**31
+    assert len(lb.pack(numbers)) < 2.1 * len(numbers)
+    assert lb.unpack(lb.pack(numbers)).tolist() == numbers.tolist()
+
+
 def test_few_links_are_left_beside_large_groups(spark):
     """Links within the groups of the best linked nodes, and those into and out of them, are not looked at again."""
     def ring(name, n):
