@@ -3,7 +3,7 @@
 The graph is parsed once and kept in blocks of nodes, each with the links into its nodes. In a round,
 every block sends the others just the ranks that they need, as packed whole numbers (ranks have five
 decimals), and adds up what its own nodes receive. Only these numbers are shuffled, never links or names.
-Each round's vector is written and read back, which cuts the lineage (a lost executor
+Each round's vector is written (its lines with gzip) and read back, which cuts the lineage (a lost executor
 recomputes one round, not the whole history) and lets a stopped run resume from the newest saved round.
 """
 
@@ -179,7 +179,7 @@ def _next_vector(graph: Graph, vector: DataFrame, path: str, tol: float) -> tupl
 
 def _write_vector(graph: Graph, vector: DataFrame, path: str) -> None:
     named = lb.named_numbers(graph.blocks, vector, "number").where("number > 0")
-    write_ranks(named.select("node", (F.col("number") / ONE).alias("rank")), path)
+    write_ranks(named.select("node", (F.col("number") / ONE).alias("rank")), path, compression="gzip")
 
 
 def pagerank(

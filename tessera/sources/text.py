@@ -33,9 +33,9 @@ def read_csv_table(
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields.fields])
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a one-column string DataFrame as text lines."""
-    lines.write.mode("errorifexists").text(path)
+    lines.write.mode("errorifexists").text(path, compression=compression)
 
 
 def rank_lines(ranks: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def rank_lines(ranks: DataFrame) -> DataFrame:
     return ranks.select(F.format_string("%s,%.5f", "node", "rank").alias("value"))
 
 
-def write_ranks(ranks: DataFrame, path: str, ordered: bool = False) -> None:
+def write_ranks(ranks: DataFrame, path: str, ordered: bool = False, compression: str | None = None) -> None:
     src = ranks.orderBy("node") if ordered else ranks
-    write_lines(rank_lines(src), path)
+    write_lines(rank_lines(src), path, compression)
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tessera.operators import links as lk
 from tessera.operators import rank_iteration as ri
 from tessera.plans import links as plans
 from tessera.session import new_run_dir
-from tessera.sources.text import adjacency_lines, read_ranks, write_ranks
+from tessera.sources.text import adjacency_lines, rank_lines, read_ranks, write_ranks
 
 # Small made-up graphs.
 SAMPLE = ["1\t2", "1\t3", "1\t4", "2\t3", "2\t4", "3\t1", "4\t1", "4\t3"]
@@ -116,6 +116,14 @@ def test_saved_vector_round_trip(spark):
     assert ranks_dict(read_ranks(spark, path)) == {"a": 1.14167, "b,": 0.15, '"q': 1.0, "": 2.0, " x\r": 3.0}
 
 
+def test_saved_rounds_take_less_room_than_their_lines(spark, data_root):
+    saved = new_run_dir(spark, "t-room")
+    run = ri.pagerank(spark, plans.edges(spark, os.path.join(data_root, "sf0.01")), saved, stop_after=1)
+    files = spark.read.format("binaryFile").load(run.path).agg({"length": "sum"}).first()[0]
+    plain = rank_lines(read_ranks(spark, run.path)).selectExpr("sum(octet_length(value) + 1)").first()[0]
+    assert 0 < files < 0.7 * plain
+
+
 def test_top_ranked_is_prefix_of_sorted_ranks(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     ranks = sorted(ranks_dict(plans.pagerank_converged(spark, folder)).items(), key=lambda kv: (-kv[1], kv[0]))
