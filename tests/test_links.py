@@ -116,9 +116,9 @@ def test_saved_vector_round_trip(spark):
     assert ranks_dict(read_ranks(spark, path)) == {"a": 1.14167, "b,": 0.15, '"q': 1.0, "": 2.0, " x\r": 3.0}
 
 
-def test_saved_rounds_take_less_room_than_their_lines(spark, data_root):
-    saved = new_run_dir(spark, "t-room")
-    run = ri.pagerank(spark, plans.edges(spark, os.path.join(data_root, "sf0.01")), saved, stop_after=1)
+def test_saved_rounds_take_less_room_than_their_lines(spark):
+    links = edges_of(spark, [f"{i}\t{i * i % 3000}" for i in range(3000)])
+    run = ri.pagerank(spark, links, new_run_dir(spark, "t-room"), stop_after=1)
     files = spark.read.format("binaryFile").load(run.path).agg({"length": "sum"}).first()[0]
     plain = rank_lines(read_ranks(spark, run.path)).selectExpr("sum(octet_length(value) + 1)").first()[0]
     assert 0 < files < 0.7 * plain
